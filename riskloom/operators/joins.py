@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.filters import filter_books, filter_valuation_date
 from riskloom.operators.versioning import rebuild_history, snapshot_at
 from riskloom.functions.validity import started_at, valid_between
-from riskloom.schema import OPEN, TRADE_ID, VALID_TO
+from riskloom.schema import OPEN, RECORD_FIELDS, TRADE_ID, VALID_TO
 
 
 def book_trade_ids(trades: DataFrame, book_ids: Sequence[str], trade_path: str = "index.tradeId",
@@ -117,3 +117,24 @@ def trades_with_measures(trades: DataFrame, risk: DataFrame, book_ids: Sequence[
         F.size(measures).alias("n_measures"),
         measures.alias("measures"),
     )
+
+
+def trades_with_documents(trades: DataFrame, risk: DataFrame, day: int, at: int,
+                          book_ids: Sequence[str] | None = None) -> DataFrame:
+    """Each trade document nested with the whole documents published at ``at`` on ``day``.
+
+    One row per trade document (all trades, or those of ``book_ids``), with
+    its own columns plus ``measures``: an array of the published risk
+    documents of its trade id (``[]`` when there are none).  Documents are
+    selected and semi-joined to the trades before they are nested, so one
+    trade's array holds only its own published documents.
+    """
+    if book_ids is not None:
+        trades = filter_books(trades, book_ids)
+    ids = trades.select(F.col("index.tradeId").alias("_tid"))
+    docs = restrict_to_trades(published_documents(risk, day, at), ids)
+    record = F.struct(*[F.col(c) for c in RECORD_FIELDS])
+    nested = docs.groupBy(F.col(TRADE_ID).alias("_nest_trade_id")).agg(F.collect_list(record).alias("measures"))
+    joined = trades.join(nested, F.col("index.tradeId") == nested["_nest_trade_id"], "left")
+    empty = F.array().cast(nested.schema["measures"].dataType)
+    return joined.select(*[trades[c] for c in trades.columns], F.coalesce(F.col("measures"), empty).alias("measures"))

@@ -331,3 +331,33 @@ SELECT tb.book_id, s.measure.stateStatus AS status, s.measure.name AS measure_na
 FROM s LEFT JOIN tb ON s.riskSource.tradeId = tb.trade_id
 WHERE s.measure.stateStatus IS DISTINCT FROM 'SUCCESS'
 GROUP BY 1, 2, 3"""
+
+
+def trade_measures_payload(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS,
+                           day: int = D.DAY, at: int = D.PUBLISHED_AT) -> DataFrame:
+    """Total JSON size of the books' trades nested with their documents published at ``at``.
+
+    One row: trades, nested documents, total UTF-8 bytes and MiB.  The size
+    is of plain JSON (nulls omitted), so it sizes a client transfer rather
+    than any store's internal encoding.
+    """
+    nested = joins.trades_with_documents(trade_index(spark, base), risk_drops(spark, base), day, at, book_ids)
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in nested.columns])))
+    return nested.agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.coalesce(F.sum(F.size("measures")), F.lit(0)).cast("long").alias("n_documents"),
+        F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total_bytes"),
+    ).withColumn("total_mib", F.col("total_bytes") / F.lit(1024.0 * 1024.0))
+
+
+def trade_payload_sizes(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.PUBLISHED_AT) -> DataFrame:
+    """Per trade document: its published documents and the JSON size of the nested trade."""
+    nested = joins.trades_with_documents(trade_index(spark, base), risk_drops(spark, base), day, at)
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in nested.columns])))
+    return nested.select(
+        "doc_id",
+        F.col("index.tradeId").alias("trade_id"),
+        F.col("index.bookId").alias("book_id"),
+        F.size("measures").alias("n_measures"),
+        size.cast("long").alias("payload_bytes"),
+    )
