@@ -17,7 +17,7 @@ from riskloom.operators import filters, joins, versioning
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import BOOK_MEMBERS_CTE, HISTORY_CTE, SUMMARY_COLUMNS
 from riskloom.schema import TRADE_ID, summary_columns
-from riskloom.sources.tables import books, risk_drops, trade_index
+from riskloom.sources.tables import books, risk_drops, risk_leaves, trade_index
 
 
 def filter_books(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS) -> DataFrame:
@@ -44,7 +44,7 @@ def book_risk_as_of(spark: SparkSession, base: str, book_ids: Sequence[str] = D.
                     from_before: int = D.AT, to_after: int = D.AT) -> DataFrame:
     """History rows of the books' trades valid strictly across the bounds, all days."""
     return joins.book_risk_as_of(
-        risk_drops(spark, base), trade_index(spark, base), book_ids, from_before, to_after
+        risk_leaves(spark, base), trade_index(spark, base), book_ids, from_before, to_after
     ).select(*summary_columns())
 
 
@@ -60,7 +60,7 @@ def book_risk_on_date(spark: SparkSession, base: str, book_ids: Sequence[str] =
                       day: int = D.DAY) -> DataFrame:
     """Every delivered row of the books' trades on one day, superseded versions included."""
     return joins.book_risk_on_date(
-        risk_drops(spark, base), trade_index(spark, base), book_ids, day
+        risk_leaves(spark, base), trade_index(spark, base), book_ids, day
     ).select(*summary_columns())
 
 
@@ -74,7 +74,7 @@ WHERE valuationDate = 20240315 AND riskSource.tradeId IN (SELECT member_trade_id
 def book_day_risk_count(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS,
                         day: int = D.DAY) -> DataFrame:
     """Number of delivered rows of the books' trades on one day (one row, 0 if none)."""
-    docs = joins.book_risk_on_date(risk_drops(spark, base), trade_index(spark, base), book_ids, day)
+    docs = joins.book_risk_on_date(risk_leaves(spark, base), trade_index(spark, base), book_ids, day)
     return docs.agg(F.count(F.lit(1)).alias("n_documents"))
 
 
@@ -87,7 +87,7 @@ WHERE valuationDate = 20240315 AND riskSource.tradeId IN (SELECT member_trade_id
 def trades_with_measures(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS,
                          day: int = D.DAY, at: int = D.PUBLISHED_AT) -> DataFrame:
     """Each book trade with the sorted source ids of its documents published at ``at``."""
-    return joins.trades_with_measures(trade_index(spark, base), risk_drops(spark, base), book_ids, day, at)
+    return joins.trades_with_measures(trade_index(spark, base), risk_leaves(spark, base), book_ids, day, at)
 
 
 TRADES_WITH_MEASURES_SQL = f"""
@@ -110,7 +110,7 @@ def trades_without_risk(spark: SparkSession, base: str, book_ids: Sequence[str]
     """Trades of the books with no document in the day's snapshot at ``at``."""
     trades = trade_index(spark, base)
     members = A.distinct_trade_ids(trades, book_ids)
-    known = joins.snapshot_for_trade_ids(risk_drops(spark, base), members, day, at, "trade_id")
+    known = joins.snapshot_for_trade_ids(risk_leaves(spark, base), members, day, at, "trade_id")
     return members.join(known, members["trade_id"] == known[TRADE_ID], "left_anti")
 
 
@@ -125,7 +125,7 @@ WHERE member_trade_id NOT IN (
 
 def risk_without_trade(spark: SparkSession, base: str) -> DataFrame:
     """Per day, current documents whose trade id is null or unknown to the trade store."""
-    current = versioning.current_versions(risk_drops(spark, base))
+    current = versioning.current_versions(risk_leaves(spark, base))
     known = trade_index(spark, base).select(F.col("index.tradeId").alias("known_trade_id"))
     orphans = current.join(known, F.col(TRADE_ID) == known["known_trade_id"], "left_anti")
     null_trade = F.col(TRADE_ID).isNull()
@@ -190,7 +190,7 @@ WHERE rn = 1"""
 def book_risk_date_range(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS,
                          first_day: int = D.RANGE_FIRST_DAY, last_day: int = D.RANGE_LAST_DAY) -> DataFrame:
     """Delivered rows of the books' trades for each calendar day of a range (0 when none)."""
-    risk = filters.filter_valuation_days(risk_drops(spark, base), first_day, last_day)
+    risk = filters.filter_valuation_days(risk_leaves(spark, base), first_day, last_day)
     docs = joins.restrict_to_trades(risk, joins.book_trade_ids(trade_index(spark, base), book_ids))
     counts = docs.groupBy(F.col("valuationDate").alias("valuation_date")).agg(
         F.count(F.lit(1)).alias("n_documents")
@@ -223,8 +223,9 @@ FROM days LEFT JOIN (
 GROUP BY 1"""
 
 
-def _snapshot(spark: SparkSession, base: str, day: int, at: int) -> DataFrame:
-    return versioning.snapshot_at(filters.filter_valuation_date(risk_drops(spark, base), day), at)
+def _snapshot(spark: SparkSession, base: str, day: int, at: int, extra=(), points=("measureValue",)) -> DataFrame:
+    risk = risk_leaves(spark, base, extra, points)
+    return versioning.snapshot_at(filters.filter_valuation_date(risk, day), at)
 
 
 _SNAPSHOT_CTE = f"""{HISTORY_CTE},
@@ -313,7 +314,7 @@ def failed_measure_report(spark: SparkSession, base: str, day: int = D.DAY, at:
 
     Trades in no book are reported under a null book.
     """
-    snap = _snapshot(spark, base, day, at).where(
+    snap = _snapshot(spark, base, day, at, ["measure.stateStatus"], ()).where(
         F.col("measure.stateStatus").isNull() | (F.col("measure.stateStatus") != F.lit("SUCCESS"))
     )
     pairs = A.trade_books(trade_index(spark, base))

@@ -17,7 +17,7 @@ from riskloom.operators.grouped import count_newer_earlier
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE
 from riskloom.schema import KEY_NAMES, OPEN, TRADE_ID, VALID_FROM, VALID_TO, key_columns, summary_columns
-from riskloom.sources.tables import risk_drops
+from riskloom.sources.tables import risk_drops, risk_leaves
 
 
 def day_coverage_report(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +27,7 @@ def day_coverage_report(spark: SparkSession, base: str) -> DataFrame:
     day), each a partial-then-final aggregation, instead of several distinct
     counts over the raw rows.
     """
-    risk = risk_drops(spark, base)
+    risk = risk_leaves(spark, base)
     per_version = risk.groupBy(*key_columns(), F.col(VALID_FROM).alias("valid_from")).agg(
         F.count(F.lit(1)).alias("docs")
     )
@@ -205,7 +205,7 @@ def approx_distinct_trades_per_day(spark: SparkSession, base: str, rsd: float =
 
 def approx_measure_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Estimated 1%, 50% and 99% quantiles of current point values per measure."""
-    current = versioning.current_versions(risk_drops(spark, base))
+    current = versioning.current_versions(risk_leaves(spark, base, points=["measureValue"]))
     points = A.explode_points(current, F.col("measure.name").alias("measure_name"))
     values = points.select("measure_name", F.col("point.measureValue").alias("v")).where(F.col("v").isNotNull())
     q = F.percentile_approx("v", [0.01, 0.5, 0.99], accuracy)

@@ -14,7 +14,7 @@ from riskloom.operators import anomalies, filters, versioning
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE
 from riskloom.schema import DESCRIPTION, TRADE_ID
-from riskloom.sources.tables import risk_drops
+from riskloom.sources.tables import risk_leaves
 
 _CURVE_SQL = (
     "CASE WHEN riskFactor1.curveName IS NULL THEN NULL ELSE "
@@ -22,13 +22,18 @@ _CURVE_SQL = (
 )
 
 
-def _day_snapshot(spark: SparkSession, base: str, day: int, at: int) -> DataFrame:
-    return versioning.snapshot_at(filters.filter_valuation_date(risk_drops(spark, base), day), at)
+CURVE = "riskFactor1.curveName"
+TENOR_POINTS = ("xAxisPoints.label", "measureValue")
+
+
+def _day_snapshot(spark: SparkSession, base: str, day: int, at: int, extra=(), points=()) -> DataFrame:
+    risk = risk_leaves(spark, base, extra, points)
+    return versioning.snapshot_at(filters.filter_valuation_date(risk, day), at)
 
 
 def sum_by_curve_tenor(spark: SparkSession, base: str) -> DataFrame:
     """Current sensitivities per curve, measure and tenor, over all business days."""
-    return A.sum_by_curve_tenor(versioning.current_versions(risk_drops(spark, base)))
+    return A.sum_by_curve_tenor(versioning.current_versions(risk_leaves(spark, base, [CURVE], TENOR_POINTS)))
 
 
 def _curve_tenor_sql(where: str) -> str:
@@ -50,7 +55,7 @@ SUM_BY_CURVE_TENOR_SQL = _curve_tenor_sql("h_valid_to = 99991231235959")
 
 def snapshot_curve_tenor_totals(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.AT) -> DataFrame:
     """One day's sensitivities as known at ``at`` per curve, measure and tenor."""
-    return A.sum_by_curve_tenor(_day_snapshot(spark, base, day, at))
+    return A.sum_by_curve_tenor(_day_snapshot(spark, base, day, at, [CURVE], TENOR_POINTS))
 
 
 SNAPSHOT_CURVE_TENOR_TOTALS_SQL = _curve_tenor_sql(
@@ -60,7 +65,7 @@ SNAPSHOT_CURVE_TENOR_TOTALS_SQL = _curve_tenor_sql(
 
 def scenario_day_report(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.AT) -> DataFrame:
     """Per scenario and measure: documents, valued points and total, for one day as known at ``at``."""
-    return A.group_by_scenario(_day_snapshot(spark, base, day, at))
+    return A.group_by_scenario(_day_snapshot(spark, base, day, at, points=["measureValue"]))
 
 
 _DOC_VALUES = "list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), lambda v: v IS NOT NULL)"
@@ -77,7 +82,7 @@ GROUP BY 1, 2"""
 
 def flatten_sensitivity_grid(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.AT) -> DataFrame:
     """One row per grid point of each document known at ``at`` on ``day``."""
-    snap = _day_snapshot(spark, base, day, at)
+    snap = _day_snapshot(spark, base, day, at, points=["xAxisPoints.label", "yAxisPoint.label", "measureValue"])
     points = A.explode_points(
         snap,
         F.col("riskSource.sourceIdentifier").alias("source_id"),
@@ -121,7 +126,7 @@ def eod_intraday_reconciliation(spark: SparkSession, base: str, day: int = D.DAY
     Descriptions match exactly; the description is a key column, so the two
     runs are selected before the snapshot is taken.
     """
-    day_risk = filters.filter_valuation_date(risk_drops(spark, base), day).where(
+    day_risk = filters.filter_valuation_date(risk_leaves(spark, base, points=["measureValue"]), day).where(
         F.col(DESCRIPTION).isin("EOD", "INTRADAY")
     )
     snap = versioning.snapshot_at(day_risk, at)
@@ -152,7 +157,7 @@ def measure_value_changes(spark: SparkSession, base: str, day: int = D.DAY, t1:
     Both snapshots are tagged and exploded together, then one aggregation
     totals each side; groups whose totals are equal (null-safely) are dropped.
     """
-    day_risk = filters.filter_valuation_date(risk_drops(spark, base), day)
+    day_risk = filters.filter_valuation_date(risk_leaves(spark, base, points=TENOR_POINTS), day)
     both = versioning.snapshot_at(day_risk, t1).withColumn("_side", F.lit(1)).unionByName(
         versioning.snapshot_at(day_risk, t2).withColumn("_side", F.lit(2))
     )
@@ -199,7 +204,7 @@ SELECT *, value_t2 - value_t1 AS change FROM g WHERE value_t1 IS DISTINCT FROM v
 def snapshot_changes(spark: SparkSession, base: str, day: int = D.DAY, t1: int = D.T1,
                      t2: int = D.T2) -> DataFrame:
     """Documents (source id and start) that entered or left the day's known picture."""
-    day_risk = filters.filter_valuation_date(risk_drops(spark, base), day)
+    day_risk = filters.filter_valuation_date(risk_leaves(spark, base), day)
 
     def ids(at: int, side: int) -> DataFrame:
         return versioning.snapshot_at(day_risk, at).select(
@@ -231,7 +236,7 @@ FROM s WHERE in1 <> in2"""
 
 def known_at_all_days(spark: SparkSession, base: str, at: int = D.ALL_DAYS_AT) -> DataFrame:
     """Documents and keys known at one instant, per business day and measure."""
-    snap = versioning.snapshot_at(risk_drops(spark, base), at)
+    snap = versioning.snapshot_at(risk_leaves(spark, base), at)
     return snap.groupBy(F.col("valuationDate").alias("valuation_date"), F.col("measure.name").alias("measure_name")).agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.count_distinct(F.struct(F.col(TRADE_ID), F.col(DESCRIPTION))).alias("n_keys"),
@@ -248,4 +253,4 @@ GROUP BY 1, 2"""
 
 def measure_value_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
     """Day-over-day moves of each trade's end-of-day sensitivities that break its usual pattern."""
-    return anomalies.flag_day_over_day_anomalies(risk_drops(spark, base))
+    return anomalies.flag_day_over_day_anomalies(risk_leaves(spark, base, points=["measureValue"]))

@@ -42,3 +42,15 @@ def raw_lines(spark: SparkSession, base: str) -> DataFrame:
 def books(spark: SparkSession, base: str) -> DataFrame:
     """The book reference table (a few dozen rows)."""
     return read_table(spark, base, "books")
+
+
+def risk_leaves(spark: SparkSession, base: str, extra=(), points=(), keep=()) -> DataFrame:
+    """Delivered documents reduced to the summary leaves plus ``extra`` leaves.
+
+    ``points`` lists the grid-point fields to keep (none by default); ``keep``
+    lists top-level delivery columns such as ``drop_day``.  Reports read
+    through this view so the scan reads only the leaf columns they use.
+    """
+    from riskloom.functions.projection import SUMMARY_LEAVES, slim
+
+    return slim(risk_drops(spark, base), (*SUMMARY_LEAVES, *extra), points, keep)
