@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.maps import sorted_map_json
+from riskloom.functions.maps import comparable_columns, sorted_map_json
+from riskloom.operators.grouped import count_newer_earlier
 from riskloom.operators.filters import filter_books
 from riskloom.schema import KEY_NAMES, TRADE_ID, VALID_FROM, key_columns
 
@@ -131,3 +132,39 @@ def count_by_key(records: DataFrame) -> DataFrame:
 def trade_document_counts(risk: DataFrame) -> DataFrame:
     """Documents per trade id (null trade id included as a value)."""
     return risk.groupBy(F.col(TRADE_ID).alias("trade_id")).agg(F.count(F.lit(1)).alias("n_documents"))
+
+
+def late_versions(risk: DataFrame) -> DataFrame:
+    """Versions that arrived after a newer version of the same key, with how many.
+
+    Documents are first reduced to one row per version (its earliest
+    arrival).  Counting, for every version, the newer versions that arrived
+    earlier is a dominance count that no built-in aggregate expresses without
+    pairing every version with every other, so versions are hash-partitioned
+    by key, sorted by start within each partition, and scored by one pandas
+    pass per partition that streams the keys in order.
+    """
+    versions = (
+        risk.where(F.col(VALID_FROM).isNotNull())
+        .groupBy(*key_columns(), F.col(VALID_FROM).alias("valid_from"))
+        .agg(F.min("arrived_at").alias("arrived_at"))
+    )
+    schema = (
+        "trade_id string, valuation_date int, description string, measure_name string, "
+        "valid_from bigint, arrived_at timestamp, newer_count bigint"
+    )
+    ordered = versions.repartition(*KEY_NAMES).sortWithinPartitions(*KEY_NAMES, F.col("valid_from").desc())
+    return ordered.mapInPandas(count_newer_earlier, schema).where(F.col("newer_count") > 0)
+
+
+def distinct_deliveries(df: DataFrame) -> DataFrame:
+    """One copy of each identical row, comparing every column.
+
+    Maps compare as sets of entries and arrays in order; nulls are equal.
+    Spark cannot group on maps, so rows are de-duplicated on a canonical
+    copy of every column (maps as key-sorted entry arrays) and the original
+    columns of one row per group are kept.
+    """
+    canon = [c.alias(f"_cmp_{i}") for i, c in enumerate(comparable_columns(df))]
+    names = [f"_cmp_{i}" for i in range(len(canon))]
+    return df.select("*", *canon).dropDuplicates(names).drop(*names)

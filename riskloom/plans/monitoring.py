@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.validity import is_full_instant
 from riskloom.operators import aggregates as A
 from riskloom.operators import versioning
-from riskloom.operators.grouped import count_newer_earlier
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE
 from riskloom.schema import KEY_NAMES, OPEN, TRADE_ID, VALID_FROM, VALID_TO, key_columns, summary_columns
@@ -75,30 +74,8 @@ FROM risk_drops GROUP BY 1, 2, 3, 4"""
 
 
 def late_version_report(spark: SparkSession, base: str) -> DataFrame:
-    """Versions that arrived after a newer version of the same key.
-
-    Documents are first reduced to one row per version (its earliest
-    arrival).  Counting, for every version, the newer versions that arrived
-    earlier is a dominance count that no built-in aggregate expresses without
-    pairing every version with every other, so versions are hash-partitioned
-    by key, sorted by start within each partition, and scored by one pandas
-    pass per partition that streams the keys in order.
-    """
-    versions = (
-        risk_drops(spark, base)
-        .where(F.col(VALID_FROM).isNotNull())
-        .groupBy(*key_columns(), F.col(VALID_FROM).alias("valid_from"))
-        .agg(F.min("arrived_at").alias("arrived_at"))
-    )
-    schema = (
-        "trade_id string, valuation_date int, description string, measure_name string, "
-        "valid_from bigint, arrived_at timestamp, newer_count bigint"
-    )
-    ordered = versions.repartition(*KEY_NAMES).sortWithinPartitions(
-        *KEY_NAMES, F.col("valid_from").desc()
-    )
-    scored = ordered.mapInPandas(count_newer_earlier, schema)
-    return scored.where(F.col("newer_count") > 0)
+    """Versions that arrived after a newer version of the same key."""
+    return A.late_versions(risk_drops(spark, base))
 
 
 LATE_VERSION_REPORT_SQL = """
