@@ -72,6 +72,21 @@ def drop_versioned_load(spark: SparkSession, base: str, target: str | None = Non
     return sinks.read_history(spark, target).select(*summary_columns(), DROP_DAY)
 
 
+def drop_replay_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The history a day-by-day last-load-wins load leaves, built in one pass.
+
+    Gives the same rows as :func:`drop_versioned_load` without a write per
+    drop day: each row delivered open is closed by the smallest start of its
+    key in the earliest later drop day holding the key.  Suited to backfills
+    of many days, where the sequential load would rewrite each day once per
+    batch that touches it.
+    """
+    target = target or work_path(spark, "drop_replay_load")
+    replayed = versioning.replay_batches(conform(risk_drops(spark, base), extra=[DROP_DAY]), DROP_DAY)
+    sinks.replace_collection(replayed, target)
+    return sinks.read_history(spark, target).select(*summary_columns(), DROP_DAY)
+
+
 def history_backfill(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Rebuild the whole versioned history in one pass and store it by business day.
 
@@ -136,7 +151,7 @@ ACCESS_PATH_LAYOUT_SQL = delivered_report("true")
 
 # A row delivered open ends at the smallest start of its key in the earliest
 # later drop day that holds the key; every other row keeps its delivered end.
-DROP_VERSIONED_LOAD_SQL = f"""
+DROP_VERSIONED_LOAD_SQL = DROP_REPLAY_LOAD_SQL = f"""
 WITH b AS (
   SELECT riskSource.tradeId AS t, valuationDate AS d, valuationContext.description AS c,
          measure.name AS m, drop_day, min(validFrom) AS bf

@@ -44,12 +44,25 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
     return df.withColumn(PARTITION, F.col(PARTITION).cast("int"))
 
 
+def cluster_by_day(df: DataFrame) -> DataFrame:
+    """Range-partition rows by business day and trade id, sorted within each task.
+
+    Each task then writes few files (one per day it covers), a large day is
+    split over several tasks, and every file is ordered by trade id, so
+    Parquet row-group statistics let trade-id lookups skip most of a day.
+    """
+    cols = [F.col(PARTITION)]
+    if "riskSource" in df.columns:
+        cols.append(F.col(TRADE_ID))
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
 def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Append every row, partitioned by business day, with no expiry or de-duplication."""
-    writer = df.write.mode("append").format(fmt).options(**(options or {}))
     if fmt == "parquet":
-        writer = writer.partitionBy(PARTITION)
-    writer.save(target)
+        df.write.mode("append").options(**(options or {})).partitionBy(PARTITION).parquet(target)
+    else:
+        df.write.mode("append").format(fmt).options(**(options or {})).save(target)
 
 
 def replace_collection(df: DataFrame, target: str) -> None:
@@ -57,7 +70,7 @@ def replace_collection(df: DataFrame, target: str) -> None:
 
     Static overwrite: partitions the new data does not touch are removed too.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (cluster_by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(PARTITION).parquet(target))
 
 
@@ -74,7 +87,7 @@ def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str) -> No
     in between leaves a complete copy of the new days to recover from.
     """
     staging = f"{checkpoint_root(spark)}/riskloom/staging/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
+    cluster_by_day(df).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
     overwrite_days(read_history(spark, staging).select(*df.columns), target)
     remove_own_folder(spark, staging)
 
