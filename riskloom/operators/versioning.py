@@ -25,10 +25,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.maps import contains_map
 from riskloom.schema import KEY_NAMES, KEY_PATHS, OPEN, VALID_FROM, VALID_TO, key_columns
 
 _K = tuple(f"_k_{n}" for n in KEY_NAMES)
 
+# Ways a hot key is split in joins keyed by the version key alone.
+SALT_BUCKETS = 16
+
+
+def row_salt(df: DataFrame, buckets: int = SALT_BUCKETS) -> Column:
+    """A deterministic bucket in ``[0, buckets)`` from the row's own (map-free) columns.
+
+    Deterministic so that a recomputed task (after a lost executor) puts each
+    row in the same bucket; rows of one hot key spread over the buckets.
+    """
+    cols = [F.col(f.name) for f in df.schema.fields if not contains_map(f.dataType)]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def _replicate(df: DataFrame, buckets: int) -> DataFrame:
+    """Each row once per salt bucket (the small side of a salted join)."""
+    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt"))
+
 
 def _with_flat_key(records: DataFrame) -> DataFrame:
     """Records with the version key lifted into private top-level columns."""
@@ -148,22 +167,30 @@ def batch_start_per_key(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*key_columns()).agg(F.min(VALID_FROM).alias("batch_from"))
 
 
-def expire_superseded(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def expire_superseded(stored: DataFrame, batch: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Close stored open versions of every key present in ``batch``.
 
     Each stored row whose key occurs in the batch and whose ``validTo`` is
     exactly ``OPEN`` gets the batch's smallest ``validFrom`` for that key.
     Other rows (closed, null or 8-digit ``validTo``, keys not in the batch)
     are unchanged; the row count is unchanged.  Keys compare null-safely.
+
+    Only open rows can change, so only they take part in the join; the
+    rest pass straight through.  The join is on the key alone, so the open
+    rows carry a deterministic salt and the per-key batch starts are
+    replicated once per salt bucket: a hot key is spread over ``buckets``
+    tasks instead of one.
     """
     cols = stored.columns
-    starts = batch_start_per_key(batch).withColumn("in_batch", F.lit(True))
-    left = _with_flat_key(stored)
-    joined = left.join(starts, _key_eq(left, starts), "left")
-    new_to = F.when(
-        F.col("in_batch") & (left[VALID_TO] == F.lit(OPEN)), starts["batch_from"]
-    ).otherwise(left[VALID_TO])
-    return joined.select(*[new_to.alias(VALID_TO) if c == VALID_TO else left[c] for c in cols])
+    is_open = F.col(VALID_TO) == F.lit(OPEN)
+    untouched = stored.where(~F.coalesce(is_open, F.lit(False)))
+    open_rows = stored.where(is_open)
+    starts = _replicate(batch_start_per_key(batch).withColumn("in_batch", F.lit(True)), buckets)
+    left = _with_flat_key(open_rows).withColumn("_row_salt", row_salt(open_rows, buckets))
+    joined = left.join(starts, _key_eq(left, starts) & (left["_row_salt"] == starts["_salt"]), "left")
+    new_to = F.when(F.col("in_batch"), starts["batch_from"]).otherwise(left[VALID_TO])
+    closed = joined.select(*[new_to.alias(VALID_TO) if c == VALID_TO else left[c] for c in cols])
+    return untouched.unionByName(closed)
 
 
 def stamp_validity(records: DataFrame, at: int) -> DataFrame:
@@ -176,7 +203,7 @@ def stamp_validity(records: DataFrame, at: int) -> DataFrame:
     )
 
 
-def replay_batches(records: DataFrame, batch_col: str) -> DataFrame:
+def replay_batches(records: DataFrame, batch_col: str, buckets: int = SALT_BUCKETS) -> DataFrame:
     """The history a last-load-wins loader leaves after loading every batch in order.
 
     Equivalent to applying :func:`expire_superseded` then appending, once per
@@ -195,10 +222,14 @@ def replay_batches(records: DataFrame, batch_col: str) -> DataFrame:
         "batch",
         F.lead("batch").over(w).alias("next_batch"),
         F.lead("batch_from").over(w).alias("next_batch_from"),
-    )
-    left = _with_flat_key(records)
-    joined = left.join(nxt, _key_eq(left, nxt) & left[batch_col].eqNullSafe(nxt["batch"]), "left")
-    new_to = F.when(
-        nxt["next_batch"].isNotNull() & (left[VALID_TO] == F.lit(OPEN)), nxt["next_batch_from"]
-    ).otherwise(left[VALID_TO])
-    return joined.select(*[new_to.alias(VALID_TO) if c == VALID_TO else left[c] for c in cols])
+    ).where(F.col("next_batch").isNotNull())
+    # Only rows delivered open can change; they join on (key, batch, salt).
+    is_open = F.col(VALID_TO) == F.lit(OPEN)
+    untouched = records.where(~F.coalesce(is_open, F.lit(False)))
+    open_rows = records.where(is_open)
+    nxt = _replicate(nxt, buckets)
+    left = _with_flat_key(open_rows).withColumn("_row_salt", row_salt(open_rows, buckets))
+    cond = _key_eq(left, nxt) & left[batch_col].eqNullSafe(nxt["batch"]) & (left["_row_salt"] == nxt["_salt"])
+    joined = left.join(nxt, cond, "left")
+    new_to = F.when(nxt["next_batch"].isNotNull(), nxt["next_batch_from"]).otherwise(left[VALID_TO])
+    return untouched.unionByName(joined.select(*[new_to.alias(VALID_TO) if c == VALID_TO else left[c] for c in cols]))

@@ -149,3 +149,13 @@ def test_replay_batches_equals_sequential_expiry(spark, small):
 def test_stamp_validity(spark):
     out = versioning.stamp_validity(frame(spark, [doc("x", vf=None, vt=None), doc("y", vf=5, vt=99991231)]), 20240501000000)
     assert {(r["validFrom"], r["validTo"]) for r in out.collect()} == {(20240501000000, OPEN)}
+
+
+def test_hot_key_is_spread_and_fully_closed(spark):
+    # One made-up key holding thousands of open rows (one per scenario), then a new version.
+    stored = frame(spark, [doc(f"s{i}", vf=at("09:00"), scenario=f"SC{i}") for i in range(3000)])
+    out = versioning.expire_superseded(stored, frame(spark, [doc("new", vf=at("10:00"))]))
+    assert out.count() == 3000
+    assert out.where(F.col("validTo") != at("10:00")).count() == 0
+    salts = stored.select(versioning.row_salt(stored).alias("b")).groupBy("b").count().collect()
+    assert len(salts) == versioning.SALT_BUCKETS and max(r["count"] for r in salts) < 400
