@@ -42,10 +42,15 @@ def versioned_load(spark: SparkSession, batch: DataFrame, target: str) -> None:
     if not sinks.path_exists(spark, target):
         sinks.bulk_append(batch, target)
         return
-    days = [r[0] for r in batch.select(VALUATION_DATE).distinct().collect()]
-    stored = sinks.read_history(spark, target).where(_days_filter(days)).select(*batch.columns)
-    updated = versioning.expire_superseded(stored, batch).unionByName(batch)
-    sinks.staged_overwrite_days(spark, updated, target)
+    # The batch is read three times (its days, its key starts, the append).
+    batch = batch.persist()
+    try:
+        days = [r[0] for r in batch.select(VALUATION_DATE).distinct().collect()]
+        stored = sinks.read_history(spark, target).where(_days_filter(days)).select(*batch.columns)
+        updated = versioning.expire_superseded(stored, batch).unionByName(batch)
+        sinks.staged_overwrite_days(spark, updated, target)
+    finally:
+        batch.unpersist()
 
 
 def drop_bulk_load(spark: SparkSession, base: str, target: str | None = None,

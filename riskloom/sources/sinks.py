@@ -45,16 +45,18 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
 
 
 def cluster_by_day(df: DataFrame) -> DataFrame:
-    """Range-partition rows by business day and trade id, sorted within each task.
+    """Group rows by business day into evenly sized tasks, sorted by trade id within each.
 
-    Each task then writes few files (one per day it covers), a large day is
-    split over several tasks, and every file is ordered by trade id, so
-    Parquet row-group statistics let trade-id lookups skip most of a day.
+    The ``rebalance`` hint shuffles by day and lets adaptive execution split
+    a day that is too large for one task and merge small ones, with no
+    sampling pass.  Each task then writes one file per day it holds, and
+    every file is ordered by trade id, so Parquet row-group statistics let
+    trade-id lookups skip most of a day.
     """
     cols = [F.col(PARTITION)]
     if "riskSource" in df.columns:
         cols.append(F.col(TRADE_ID))
-    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    return df.hint("rebalance", PARTITION).sortWithinPartitions(*cols)
 
 
 def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -119,12 +121,10 @@ def write_clustered(df: DataFrame, target: str, sort_by: Sequence[Column | str]
                     partition_by: str = PARTITION) -> None:
     """Rewrite a table clustered for one access path.
 
-    Range-partitioning on the day and the first sort column spreads a large
-    day over many tasks; each task sorts its rows, so every written file is
+    Rows are rebalanced by day (adaptive execution splits a large day over
+    several tasks) and each task sorts its rows, so every written file is
     ordered by ``sort_by`` inside its day partition.
     """
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in sort_by]
-    clustered = df.repartitionByRange(F.col(partition_by), sort_cols[0]).sortWithinPartitions(
-        F.col(partition_by), *sort_cols
-    )
+    clustered = df.hint("rebalance", partition_by).sortWithinPartitions(F.col(partition_by), *sort_cols)
     clustered.write.mode("overwrite").partitionBy(partition_by).parquet(target)
