@@ -125,3 +125,32 @@ def filter_batch_timestamp(risk: DataFrame, start: int, end: int) -> DataFrame:
     """Documents whose producing batch ran in ``[start, end)`` (encoded instants)."""
     ts = F.col("valuationContext.batcTimestamp")
     return risk.where((ts >= F.lit(start)) & (ts < F.lit(end)))
+
+
+def day_snapshot(risk: DataFrame, day: int, at: int) -> DataFrame:
+    """One business day as it was known at ``at`` (``validFrom <= at < validTo``).
+
+    ``risk`` holds delivered documents; their validity is rebuilt for the day
+    (:func:`riskloom.operators.versioning.snapshot_at`) before the rule is applied.
+    """
+    from riskloom.operators.versioning import snapshot_at
+
+    return snapshot_at(filter_valuation_date(risk, day), at)
+
+
+def versions_started_at(risk: DataFrame, day: int, at: int) -> DataFrame:
+    """Documents of ``day`` whose version was published exactly at ``at`` and outlives it."""
+    from riskloom.operators.versioning import rebuild_history
+
+    return filter_started_at(rebuild_history(filter_valuation_date(risk, day)), at)
+
+
+def latest_measures(risk: DataFrame, day: int, at: int, name: str | None = None,
+                    snapshot_code: str | None = None, context: str | None = None) -> DataFrame:
+    """:func:`day_snapshot` narrowed by measure name, snapshot code and run description.
+
+    Name and description are parts of the version key and narrow the input
+    before versioning; the snapshot code is applied to the snapshot.
+    """
+    narrowed = filter_measures(risk, name=name, description=context)
+    return filter_measures(day_snapshot(narrowed, day, at), snapshot_code=snapshot_code)

@@ -138,3 +138,8 @@ def trades_with_documents(trades: DataFrame, risk: DataFrame, day: int, at: int,
     joined = trades.join(nested, F.col("index.tradeId") == nested["_nest_trade_id"], "left")
     empty = F.array().cast(nested.schema["measures"].dataType)
     return joined.select(*[trades[c] for c in trades.columns], F.coalesce(F.col("measures"), empty).alias("measures"))
+
+
+def count_book_risk(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int) -> DataFrame:
+    """Number of documents :func:`book_risk_on_date` returns (one row, 0 when none)."""
+    return book_risk_on_date(risk, trades, book_ids, day).agg(F.count(F.lit(1)).alias("n_documents"))

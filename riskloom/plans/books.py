@@ -74,8 +74,7 @@ WHERE valuationDate = 20240315 AND riskSource.tradeId IN (SELECT member_trade_id
 def book_day_risk_count(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS,
                         day: int = D.DAY) -> DataFrame:
     """Number of delivered rows of the books' trades on one day (one row, 0 if none)."""
-    docs = joins.book_risk_on_date(risk_leaves(spark, base), trade_index(spark, base), book_ids, day)
-    return docs.agg(F.count(F.lit(1)).alias("n_documents"))
+    return joins.count_book_risk(risk_leaves(spark, base), trade_index(spark, base), book_ids, day)
 
 
 BOOK_DAY_RISK_COUNT_SQL = f"""
