@@ -38,17 +38,17 @@ def _newer_earlier_counts(arrivals: np.ndarray) -> np.ndarray:
 
 
 def _group_starts(pdf: pd.DataFrame, key_cols) -> np.ndarray:
-    """Boolean mask of rows that start a new key (null-safe comparison)."""
+    """Boolean mask of rows that start a new key; nulls compare equal to nulls."""
     change = np.zeros(len(pdf), dtype=bool)
     if len(pdf):
         change[0] = True
     for c in key_cols:
-        v = pdf[c].astype(object).where(pdf[c].notna(), None).to_numpy()
-        prev = np.empty_like(v)
-        prev[1:] = v[:-1]
-        if len(v):
-            prev[0] = object()
-        change |= np.array([a != b for a, b in zip(v, prev)], dtype=bool)
+        col = pdf[c]
+        null = col.isna()
+        differs = (col != col.shift()) & ~null & ~null.shift(fill_value=False)
+        change |= ((null != null.shift(fill_value=False)) | differs).to_numpy()
+    if len(pdf):
+        change[0] = True
     return change
 
 
