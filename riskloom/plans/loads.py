@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import versioning
+from riskloom.functions.validity import known_at
 from riskloom.operators.joins import book_risk_as_of
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE, OPEN_SQL, SUMMARY_COLUMNS, delivered_report
@@ -104,6 +105,27 @@ def history_backfill(spark: SparkSession, base: str, target: str | None = None)
     return sinks.read_history(spark, target).select(*summary_columns())
 
 
+def stored_day_snapshot(spark: SparkSession, base: str, target: str | None = None, day: int = D.DAY,
+                        at: int = D.AT) -> DataFrame:
+    """One business day as known at ``at``, answered from the stored history.
+
+    The history is rebuilt and stored by business day (when ``target`` holds
+    none yet); the question is then a partition-pruned read of one day and a
+    validity filter, with no versioning at query time.  This is how report
+    clients would query a maintained history.
+    """
+    target = target or work_path(spark, "stored_day_snapshot")
+    if not sinks.path_exists(spark, target):
+        sinks.replace_collection(versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY])), target)
+    return history_day_snapshot(spark, target, day, at)
+
+
+def history_day_snapshot(spark: SparkSession, history: str, day: int, at: int) -> DataFrame:
+    """Rows of a stored history for ``day`` known at ``at`` (one pruned partition)."""
+    stored = sinks.read_history(spark, history).where(F.col(VALUATION_DATE) == F.lit(day))
+    return stored.where(known_at(at)).select(*summary_columns())
+
+
 def collection_reset_reload(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Discard the stored history entirely and reload every delivered document."""
     target = target or work_path(spark, "collection_reset_reload")
@@ -143,6 +165,10 @@ def book_risk_export(spark: SparkSession, base: str, path: str | None = None,
 
 
 # Reference statements of the stored results.
+STORED_DAY_SNAPSHOT_SQL = (
+    f"WITH {HISTORY_CTE}\nSELECT {SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h\n"
+    "WHERE valuationDate = 20240315 AND validFrom <= 20240315200000 AND h_valid_to > 20240315200000"
+)
 
 DROP_BULK_LOAD_SQL = delivered_report("drop_day BETWEEN 20240329 AND 20240402", ", drop_day")
 
