@@ -164,7 +164,7 @@ def book_risk_export(spark: SparkSession, base: str, path: str | None = None,
     return spark.read.text(path).select(F.col("value").alias("json"))
 
 
-# Reference statements of the stored results.
+# Equivalent SQL of the stored results.
 STORED_DAY_SNAPSHOT_SQL = (
     f"WITH {HISTORY_CTE}\nSELECT {SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h\n"
     "WHERE valuationDate = 20240315 AND validFrom <= 20240315200000 AND h_valid_to > 20240315200000"

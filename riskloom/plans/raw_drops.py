@@ -31,7 +31,7 @@ def parse_raw_lines(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference statement: DuckDB's JSON functions with explicit type checks
+# Equivalent SQL: DuckDB's JSON functions with explicit type checks
 # standing in for schema-driven parsing (wrong JSON types give null).
 _RAW_CTE = """
 q AS (

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs.
+"""SQL fragments shared by the equivalent SQL statements of the jobs.
 
 Each job module keeps, beside the job, a SQL statement stating the same
 result over the stored tables (registered as views under their table

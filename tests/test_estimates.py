@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against brute force or their error bounds."""
+"""Jobs without an equivalent SQL statement, checked against brute force or their error bounds."""
 
 from __future__ import annotations
 

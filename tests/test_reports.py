@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns what the statement returns.
+"""Every job with an equivalent SQL statement returns what the statement returns.
 
 Each ``NAME_SQL`` constant of a job module states, for DuckDB over the same
 tables, what the job ``NAME`` returns; both run on the small and odd tables.
@@ -28,7 +28,7 @@ def _pairs():
 
 @pytest.mark.parametrize("mod,name", list(_pairs()))
 @pytest.mark.parametrize("tables", ["small", "odd"])
-def test_job_matches_reference_sql(request, spark, mod, name, tables):
+def test_job_matches_equivalent_sql(request, spark, mod, name, tables):
     base = request.getfixturevalue(tables)
     if name in SLOW and tables == "odd":
         pytest.skip("covered on the small tables")
