@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import at, doc, frame
 from riskloom.operators import versioning
