@@ -32,22 +32,30 @@ def _days_filter(days: list) -> "F.Column":
     return cond
 
 
-def versioned_load(spark: SparkSession, batch: DataFrame, target: str) -> None:
+def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None) -> None:
     """Close the stored open versions of the batch's keys, then append the batch.
 
     Only the business days the batch touches are read and rewritten (the day
     is part of the version key, so no other day can change); the update is
     staged and then replaces those days.  Keys absent from the batch stay
     open.  A late batch still closes newer stored versions: last load wins.
+
+    ``load_col`` names a column identifying the batch (one value per batch,
+    such as its drop day).  Stored rows carrying the batch's value are
+    dropped first, so applying a batch again after a failure replaces its own
+    rows instead of duplicating them; closing is idempotent.
     """
     if not sinks.path_exists(spark, target):
         sinks.bulk_append(batch, target)
         return
-    # The batch is read three times (its days, its key starts, the append).
+    # The batch is read several times (its days, its key starts, the append).
     batch = batch.persist()
     try:
         days = [r[0] for r in batch.select(VALUATION_DATE).distinct().collect()]
         stored = sinks.read_history(spark, target).where(_days_filter(days)).select(*batch.columns)
+        if load_col is not None:
+            own = batch.select(load_col).distinct().withColumn("_own_load", F.lit(True))
+            stored = stored.join(own, stored[load_col].eqNullSafe(own[load_col]), "left_anti")
         updated = versioning.expire_superseded(stored, batch).unionByName(batch)
         sinks.staged_overwrite_days(spark, updated, target)
     finally:
@@ -69,12 +77,22 @@ def drop_bulk_load(spark: SparkSession, base: str, target: str | None = None,
 
 
 def drop_versioned_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Load every drop day, oldest first, each with expiry before append."""
+    """Load every drop day, oldest first, each with expiry before append.
+
+    Resumable: when ``target`` already holds loaded days, loading restarts at
+    the latest drop day found there (re-applied, replacing its own rows, in
+    case it was cut short) and continues with the later ones.
+    """
     target = target or work_path(spark, "drop_versioned_load")
     drops = risk_drops(spark, base)
     days = sorted(r[0] for r in drops.select(DROP_DAY).distinct().collect())
+    if sinks.path_exists(spark, target):
+        loaded = sinks.read_history(spark, target).agg(F.max(DROP_DAY)).first()[0]
+        if loaded is not None:
+            days = [d for d in days if d >= loaded]
     for day in days:
-        versioned_load(spark, conform(drops.where(F.col(DROP_DAY) == day), extra=[DROP_DAY]), target)
+        batch = conform(drops.where(F.col(DROP_DAY) == day), extra=[DROP_DAY])
+        versioned_load(spark, batch, target, load_col=DROP_DAY)
     return sinks.read_history(spark, target).select(*summary_columns(), DROP_DAY)
 
 

@@ -162,3 +162,25 @@ def test_history_backfill_is_idempotent(spark, scratch, small):
     key = ["riskSource.sourceIdentifier", "validFrom", "validTo"]
     stored = sinks.read_history(spark, target)
     assert sorted(map(tuple, again.select(*key).collect()), key=str) == sorted(map(tuple, stored.select(*key).collect()), key=str)
+
+
+def test_versioned_load_resumes_after_an_interrupted_day(spark, scratch, small):
+    from pyspark.sql import functions as F
+
+    from riskloom.sources.drops import conform
+
+    drops = risk_drops(spark, small)
+    days = sorted(r[0] for r in drops.select("drop_day").distinct().collect())[:6]
+    subset = drops.where(F.col("drop_day").isin(days))
+    target = f"{scratch}/history"
+    for d in days[:4]:
+        loads.versioned_load(spark, conform(subset.where(F.col("drop_day") == d), extra=["drop_day"]), target,
+                             load_col="drop_day")
+    # The fourth day is applied again, as after a failure, then loading goes on.
+    for d in days[3:]:
+        loads.versioned_load(spark, conform(subset.where(F.col("drop_day") == d), extra=["drop_day"]), target,
+                             load_col="drop_day")
+    key = ["riskSource.sourceIdentifier", "validFrom", "validTo", "drop_day"]
+    got = sorted(map(tuple, sinks.read_history(spark, target).select(*key).collect()), key=str)
+    want = sorted(map(tuple, versioning.replay_batches(subset, "drop_day").select(*key).collect()), key=str)
+    assert got == want
