@@ -184,3 +184,35 @@ def test_versioned_load_resumes_after_an_interrupted_day(spark, scratch, small):
     got = sorted(map(tuple, sinks.read_history(spark, target).select(*key).collect()), key=str)
     want = sorted(map(tuple, versioning.replay_batches(subset, "drop_day").select(*key).collect()), key=str)
     assert got == want
+
+
+def _filled(dtype, path):
+    """A made-up value for every leaf of ``dtype`` (maps and arrays non-empty)."""
+    from pyspark.sql import types as T
+
+    if isinstance(dtype, T.StructType):
+        return {f.name: _filled(f.dataType, f"{path}.{f.name}") for f in dtype.fields}
+    if isinstance(dtype, T.ArrayType):
+        return [_filled(dtype.elementType, f"{path}[{i}]") for i in range(2)]
+    if isinstance(dtype, T.MapType):
+        return {f"{path}-b": "2", f"{path}-a": "1"}
+    if isinstance(dtype, T.IntegerType):
+        return 20240131
+    if isinstance(dtype, T.LongType):
+        return 20240131120000
+    if isinstance(dtype, T.DoubleType):
+        return 1.25
+    return f"v:{path}:é"
+
+
+def test_record_with_every_leaf_set_round_trips(spark, scratch):
+    from riskloom.schema import RECORD_DDL, record_schema
+
+    schema = record_schema()
+    row = {f.name: _filled(f.dataType, f.name) for f in schema.fields}
+    df = spark.createDataFrame([row], RECORD_DDL)
+    sinks.export_json_lines(df, f"{scratch}/json")
+    parsed = drops.parse_documents(spark.read.text(f"{scratch}/json"), "value")
+    sinks.bulk_append(parsed, f"{scratch}/pq")
+    back = sinks.read_history(spark, f"{scratch}/pq").select(*RECORD_FIELDS).collect()[0].asDict(recursive=True)
+    assert back == row
