@@ -38,14 +38,35 @@ def book_trade_ids(trades: DataFrame, book_ids: Sequence[str], trade_path: str =
     )
 
 
-def restrict_to_trades(risk: DataFrame, trade_ids: DataFrame, id_col: str | None = None) -> DataFrame:
+# Largest id set broadcast to every task (about 64 MB of ids); beyond it the
+# semi-join shuffles both sides.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    The count is one small job over ``df`` only; larger inputs are returned
+    unmarked, so the join falls back to a shuffle instead of overloading
+    every executor.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def restrict_to_trades(risk: DataFrame, trade_ids: DataFrame, id_col: str | None = None,
+                       broadcast_limit: int | None = BROADCAST_ID_LIMIT) -> DataFrame:
     """Risk documents whose trade id equals (exactly) one of ``trade_ids``.
 
     A left semi-join: each document appears once however often its trade is
-    listed, and a null trade id never matches.
+    listed, and a null trade id never matches.  The distinct ids are
+    broadcast when their count is at most ``broadcast_limit``, so the risk
+    side is filtered where it is read and never shuffled; a larger id set is
+    shuffle-joined.
     """
     id_col = id_col or trade_ids.columns[0]
-    ids = trade_ids.select(F.col(id_col).alias("_member_id")).where(F.col("_member_id").isNotNull())
+    ids = trade_ids.select(F.col(id_col).alias("_member_id")).where(F.col("_member_id").isNotNull()).distinct()
+    if broadcast_limit is not None:
+        ids = broadcast_if_small(ids, broadcast_limit)
     return risk.join(ids, F.col(TRADE_ID) == ids["_member_id"], "left_semi")
 
 

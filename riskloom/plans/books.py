@@ -125,7 +125,8 @@ WHERE member_trade_id NOT IN (
 def risk_without_trade(spark: SparkSession, base: str) -> DataFrame:
     """Per day, current documents whose trade id is null or unknown to the trade store."""
     current = versioning.current_versions(risk_leaves(spark, base))
-    known = trade_index(spark, base).select(F.col("index.tradeId").alias("known_trade_id"))
+    known = trade_index(spark, base).select(F.col("index.tradeId").alias("known_trade_id")).distinct()
+    known = joins.broadcast_if_small(known, joins.BROADCAST_ID_LIMIT)
     orphans = current.join(known, F.col(TRADE_ID) == known["known_trade_id"], "left_anti")
     null_trade = F.col(TRADE_ID).isNull()
     return orphans.groupBy(F.col("valuationDate").alias("valuation_date")).agg(
@@ -240,7 +241,7 @@ _DOC_TOTAL_SQL = "list_sum(list_filter(list_transform(axisDetails.axisPoints, la
 def book_measure_totals(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.AT) -> DataFrame:
     """A day's known risk per book and measure; a trade in two books counts in both."""
     snap = _snapshot(spark, base, day, at)
-    pairs = A.trade_books(trade_index(spark, base))
+    pairs = joins.broadcast_if_small(A.trade_books(trade_index(spark, base)), joins.BROADCAST_ID_LIMIT)
     docs = snap.join(pairs, snap[TRADE_ID] == pairs["trade_id"], "inner")
     return A.totals_by(docs, F.col("book_id"), F.col("measure.name").alias("measure_name")).select(
         "book_id", "measure_name", "n_documents", "total_value"
@@ -260,7 +261,7 @@ GROUP BY 1, 2"""
 def scenario_book_totals(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.AT) -> DataFrame:
     """A day's known risk per book, scenario and measure."""
     snap = _snapshot(spark, base, day, at)
-    pairs = A.trade_books(trade_index(spark, base))
+    pairs = joins.broadcast_if_small(A.trade_books(trade_index(spark, base)), joins.BROADCAST_ID_LIMIT)
     docs = snap.join(pairs, snap[TRADE_ID] == pairs["trade_id"], "inner")
     return A.totals_by(
         docs,
@@ -292,6 +293,7 @@ def desk_risk_totals(spark: SparkSession, base: str, day: int = D.DAY, at: int =
         .select("trade_id", "desk")
         .distinct()
     )
+    trade_desks = joins.broadcast_if_small(trade_desks, joins.BROADCAST_ID_LIMIT)
     docs = snap.join(trade_desks, snap[TRADE_ID] == trade_desks["trade_id"], "inner")
     return A.totals_by(docs, F.col("desk"), F.col("measure.name").alias("measure_name")).select(
         "desk", "measure_name", "n_documents", "total_value"
@@ -316,7 +318,7 @@ def failed_measure_report(spark: SparkSession, base: str, day: int = D.DAY, at:
     snap = _snapshot(spark, base, day, at, ["measure.stateStatus"], ()).where(
         F.col("measure.stateStatus").isNull() | (F.col("measure.stateStatus") != F.lit("SUCCESS"))
     )
-    pairs = A.trade_books(trade_index(spark, base))
+    pairs = joins.broadcast_if_small(A.trade_books(trade_index(spark, base)), joins.BROADCAST_ID_LIMIT)
     docs = snap.join(pairs, snap[TRADE_ID] == pairs["trade_id"], "left")
     return docs.groupBy(
         F.col("book_id"), F.col("measure.stateStatus").alias("status"), F.col("measure.name").alias("measure_name")

@@ -62,3 +62,19 @@ def test_stored_history_is_partition_pruned(spark, scratch, small):
     day = sinks.read_history(spark, target).where("valuationDate = 20240315")
     plan = plan_of(spark, day)
     assert re.search(r"PartitionFilters: \[[^\n]*valuationDate[^\n]*20240315", plan)
+
+
+def test_id_semi_join_broadcasts_only_under_the_limit(spark, small):
+    from riskloom.operators import joins
+    from riskloom.sources.tables import risk_drops, trade_id_lists
+
+    ids = trade_id_lists(spark, small)
+    small_plan = plan_of(spark, joins.restrict_to_trades(risk_drops(spark, small), ids, "tradeId"))
+    assert "BroadcastHashJoin" in small_plan and "LeftSemi" in small_plan
+    # Over the limit nothing is hinted; the session's own size threshold is disabled here to see the fallback.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big_plan = plan_of(spark, joins.restrict_to_trades(risk_drops(spark, small), ids, "tradeId", broadcast_limit=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in big_plan
