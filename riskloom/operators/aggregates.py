@@ -21,6 +21,15 @@ from riskloom.schema import KEY_NAMES, TRADE_ID, VALID_FROM, key_columns
 
 POINTS = "axisDetails.axisPoints"
 
+# Sensitivities are summed as exact decimals and reported as doubles, so a
+# total does not depend on the order in which partitions are added up.
+EXACT = "decimal(28,6)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of ``c`` as an exact decimal, returned as a double (null when all are null)."""
+    return F.sum(c.cast(EXACT)).cast("double")
+
 
 def valued_points(points: Column | str = POINTS) -> Column:
     """The grid points that carry a non-null ``measureValue``."""
@@ -29,11 +38,11 @@ def valued_points(points: Column | str = POINTS) -> Column:
 
 
 def document_point_total(points: Column | str = POINTS) -> Column:
-    """Sum of a document's non-null point values; null when it has none."""
+    """Exact (decimal) sum of a document's non-null point values; null when it has none."""
     return F.aggregate(
         valued_points(points),
-        F.lit(None).cast("double"),
-        lambda acc, p: F.coalesce(acc, F.lit(0.0)) + p["measureValue"],
+        F.lit(None).cast(EXACT),
+        lambda acc, p: (F.coalesce(acc, F.lit(0).cast(EXACT)) + p["measureValue"].cast(EXACT)).cast(EXACT),
     )
 
 
@@ -77,7 +86,7 @@ def totals_by(docs: DataFrame, *groups: Column | str) -> DataFrame:
     return docs.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum(document_point_count()).cast("long").alias("n_points"),
-        F.sum(document_point_total()).alias("total_value"),
+        exact_sum(document_point_total()).alias("total_value"),
     )
 
 
@@ -105,7 +114,7 @@ def sum_by_curve_tenor(docs: DataFrame) -> DataFrame:
     )
     value = F.col("point.measureValue")
     return points.groupBy("curve", "measure_name", F.col("point.xAxisPoints.label").alias("tenor")).agg(
-        F.sum(value).alias("total_value"),
+        exact_sum(value).alias("total_value"),
         F.count(value).alias("n_points"),
     )
 

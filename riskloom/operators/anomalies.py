@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.aggregates import document_point_total
+from riskloom.operators.aggregates import document_point_total, exact_sum
 from riskloom.operators.versioning import current_versions
 from riskloom.schema import DESCRIPTION, TRADE_ID
 
@@ -34,7 +34,7 @@ def daily_series(risk: DataFrame) -> DataFrame:
         F.col("measure.name").alias("measure_name"),
         F.col("scenario.name").alias("scenario_name"),
         F.col("valuationDate").alias("valuation_date"),
-    ).agg(F.sum(document_point_total()).alias("value")).where(F.col("value").isNotNull())
+    ).agg(exact_sum(document_point_total()).alias("value")).where(F.col("value").isNotNull())
 
 
 def score_moves(series: DataFrame, threshold: float = 3.5, min_moves: int = 5) -> DataFrame:

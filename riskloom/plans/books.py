@@ -235,7 +235,10 @@ s AS (
 )"""
 
 # Sum of the non-null point values of a document; null when there are none.
-_DOC_TOTAL_SQL = "list_sum(list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), lambda v: v IS NOT NULL))"
+_DOC_TOTAL_SQL = (
+    "list_sum(list_filter(list_transform(axisDetails.axisPoints, lambda p: CAST(p.measureValue AS DECIMAL(28,6))), "
+    "lambda v: v IS NOT NULL))"
+)
 
 
 def book_measure_totals(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.AT) -> DataFrame:
@@ -253,7 +256,7 @@ WITH {_SNAPSHOT_CTE},
 tb AS (SELECT DISTINCT "index".tradeId AS trade_id, "index".bookId AS book_id FROM trade_index
        WHERE "index".tradeId IS NOT NULL AND "index".bookId IS NOT NULL)
 SELECT tb.book_id, s.measure.name AS measure_name, count(*) AS n_documents,
-       sum({_DOC_TOTAL_SQL}) AS total_value
+       CAST(sum({_DOC_TOTAL_SQL}) AS DOUBLE) AS total_value
 FROM s JOIN tb ON s.riskSource.tradeId = tb.trade_id
 GROUP BY 1, 2"""
 
@@ -276,7 +279,7 @@ WITH {_SNAPSHOT_CTE},
 tb AS (SELECT DISTINCT "index".tradeId AS trade_id, "index".bookId AS book_id FROM trade_index
        WHERE "index".tradeId IS NOT NULL AND "index".bookId IS NOT NULL)
 SELECT tb.book_id, s.scenario.name AS scenario_name, s.measure.name AS measure_name,
-       count(*) AS n_documents, sum({_DOC_TOTAL_SQL}) AS total_value
+       count(*) AS n_documents, CAST(sum({_DOC_TOTAL_SQL}) AS DOUBLE) AS total_value
 FROM s JOIN tb ON s.riskSource.tradeId = tb.trade_id
 GROUP BY 1, 2, 3"""
 
@@ -305,7 +308,7 @@ WITH {_SNAPSHOT_CTE},
 td AS (SELECT DISTINCT t."index".tradeId AS trade_id, b.desk FROM trade_index t
        JOIN books b ON b.book_id = t."index".bookId WHERE t."index".tradeId IS NOT NULL)
 SELECT td.desk, s.measure.name AS measure_name, count(*) AS n_documents,
-       sum({_DOC_TOTAL_SQL}) AS total_value
+       CAST(sum({_DOC_TOTAL_SQL}) AS DOUBLE) AS total_value
 FROM s JOIN td ON s.riskSource.tradeId = td.trade_id
 GROUP BY 1, 2"""
 

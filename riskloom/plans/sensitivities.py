@@ -45,7 +45,8 @@ p AS (
   FROM h WHERE {where}
 )
 SELECT curve, measure_name, pt.xAxisPoints.label AS tenor,
-       sum(pt.measureValue) AS total_value, count(pt.measureValue) AS n_points
+       CAST(sum(CAST(pt.measureValue AS DECIMAL(28,6))) AS DOUBLE) AS total_value,
+       count(pt.measureValue) AS n_points
 FROM p WHERE pt IS NOT NULL
 GROUP BY 1, 2, 3"""
 
@@ -68,13 +69,16 @@ def scenario_day_report(spark: SparkSession, base: str, day: int = D.DAY, at: in
     return A.group_by_scenario(_day_snapshot(spark, base, day, at, points=["measureValue"]))
 
 
-_DOC_VALUES = "list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), lambda v: v IS NOT NULL)"
+_DOC_VALUES = (
+    "list_filter(list_transform(axisDetails.axisPoints, lambda p: CAST(p.measureValue AS DECIMAL(28,6))), "
+    "lambda v: v IS NOT NULL)"
+)
 
 SCENARIO_DAY_REPORT_SQL = f"""
 WITH {HISTORY_CTE}
 SELECT scenario.name AS scenario_name, measure.name AS measure_name, count(*) AS n_documents,
        CAST(sum(coalesce(len({_DOC_VALUES}), 0)) AS BIGINT) AS n_points,
-       sum(list_sum({_DOC_VALUES})) AS total_value
+       CAST(sum(list_sum({_DOC_VALUES})) AS DOUBLE) AS total_value
 FROM h
 WHERE valuationDate = 20240315 AND validFrom <= 20240315200000 AND h_valid_to > 20240315200000
 GROUP BY 1, 2"""
@@ -132,8 +136,8 @@ def eod_intraday_reconciliation(spark: SparkSession, base: str, day: int = D.DAY
     snap = versioning.snapshot_at(day_risk, at)
     total = A.document_point_total()
     out = snap.groupBy(F.col(TRADE_ID).alias("trade_id"), F.col("measure.name").alias("measure_name")).agg(
-        F.sum(F.when(F.col(DESCRIPTION) == "EOD", total)).alias("eod_value"),
-        F.sum(F.when(F.col(DESCRIPTION) == "INTRADAY", total)).alias("intraday_value"),
+        A.exact_sum(F.when(F.col(DESCRIPTION) == "EOD", total)).alias("eod_value"),
+        A.exact_sum(F.when(F.col(DESCRIPTION) == "INTRADAY", total)).alias("intraday_value"),
     )
     return out.withColumn("difference", F.col("eod_value") - F.col("intraday_value"))
 
@@ -141,8 +145,9 @@ def eod_intraday_reconciliation(spark: SparkSession, base: str, day: int = D.DAY
 EOD_INTRADAY_RECONCILIATION_SQL = f"""
 WITH {HISTORY_CTE}
 SELECT riskSource.tradeId AS trade_id, measure.name AS measure_name,
-       sum(list_sum({_DOC_VALUES})) FILTER (WHERE valuationContext.description = 'EOD') AS eod_value,
-       sum(list_sum({_DOC_VALUES})) FILTER (WHERE valuationContext.description = 'INTRADAY') AS intraday_value,
+       CAST(sum(list_sum({_DOC_VALUES})) FILTER (WHERE valuationContext.description = 'EOD') AS DOUBLE) AS eod_value,
+       CAST(sum(list_sum({_DOC_VALUES})) FILTER (WHERE valuationContext.description = 'INTRADAY') AS DOUBLE)
+         AS intraday_value,
        eod_value - intraday_value AS difference
 FROM h
 WHERE valuationDate = 20240315 AND validFrom <= 20240315235959 AND h_valid_to > 20240315235959
@@ -173,8 +178,8 @@ def measure_value_changes(spark: SparkSession, base: str, day: int = D.DAY, t1:
     out = points.groupBy(
         "trade_id", "description", "measure_name", "scenario_name", F.col("point.xAxisPoints.label").alias("tenor")
     ).agg(
-        F.sum(F.when(F.col("_side") == 1, value)).alias("value_t1"),
-        F.sum(F.when(F.col("_side") == 2, value)).alias("value_t2"),
+        A.exact_sum(F.when(F.col("_side") == 1, value)).alias("value_t1"),
+        A.exact_sum(F.when(F.col("_side") == 2, value)).alias("value_t2"),
     )
     return out.where(~F.col("value_t1").eqNullSafe(F.col("value_t2"))).withColumn(
         "change", F.col("value_t2") - F.col("value_t1")
@@ -193,8 +198,8 @@ p AS (
 ),
 g AS (
   SELECT trade_id, description, measure_name, scenario_name, pt.xAxisPoints.label AS tenor,
-         sum(pt.measureValue) FILTER (WHERE in1) AS value_t1,
-         sum(pt.measureValue) FILTER (WHERE in2) AS value_t2
+         CAST(sum(CAST(pt.measureValue AS DECIMAL(28,6))) FILTER (WHERE in1) AS DOUBLE) AS value_t1,
+         CAST(sum(CAST(pt.measureValue AS DECIMAL(28,6))) FILTER (WHERE in2) AS DOUBLE) AS value_t2
   FROM p WHERE pt IS NOT NULL AND (in1 OR in2)
   GROUP BY 1, 2, 3, 4, 5
 )

@@ -136,7 +136,7 @@ class ScenarioTotalsUpdater(VersionedLoader):
             F.col("measure.name").alias("measure_name"),
         ).agg(
             F.count(F.lit(1)).alias("n_documents"),
-            F.sum(A.document_point_total()).alias("total_value"),
+            A.exact_sum(A.document_point_total()).alias("total_value"),
         )
         markers = spark.createDataFrame([(d,) for d in days], f"{VALUATION_DATE} int").select(
             VALUATION_DATE,
