@@ -69,19 +69,18 @@ def test_scenario_totals_stream(spark, scratch, small):
     S.scenario_totals_stream(spark, landing, f"{scratch}/h", f"{scratch}/t", ckpt, available_now=True,
                              max_files_per_trigger=1).awaitTermination()
     got = S.read_scenario_totals(spark, f"{scratch}/t")
-    from riskloom.operators.aggregates import document_point_total
+    from riskloom.operators.aggregates import document_point_total, exact_sum
     current = versioning.current_versions(drops)
     want = current.groupBy(
         F.col("valuationDate").alias("valuation_date"), F.col("scenario.name").alias("scenario_name"),
         F.col("measure.name").alias("measure_name"),
-    ).agg(F.count(F.lit(1)).alias("n_documents"), F.sum(document_point_total()).alias("total_value"))
+    ).agg(F.count(F.lit(1)).alias("n_documents"), exact_sum(document_point_total()).alias("total_value"))
     cols = ["valuation_date", "scenario_name", "measure_name", "n_documents"]
     assert rows(got, cols) == rows(want, cols)
     t_got = {tuple(r[:3]): r[3] for r in got.select(*cols[:3], "total_value").collect()}
     t_want = {tuple(r[:3]): r[3] for r in want.select(*cols[:3], "total_value").collect()}
     assert t_got.keys() == t_want.keys()
-    assert all((t_got[k] is None) == (t_want[k] is None) and (t_got[k] is None or abs(t_got[k] - t_want[k]) < 1e-6)
-               for k in t_got)
+    assert t_got == t_want
 
 
 def test_raw_triage_stream(spark, scratch, small):
