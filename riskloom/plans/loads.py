@@ -24,14 +24,6 @@ from riskloom.sources.drops import conform, select_drop_days
 from riskloom.sources.tables import risk_drops, trade_index
 
 
-def _days_filter(days: list) -> "F.Column":
-    known = [d for d in days if d is not None]
-    cond = F.col(VALUATION_DATE).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(VALUATION_DATE).isNull()
-    return cond
-
-
 def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None) -> None:
     """Close the stored open versions of the batch's keys, then append the batch.
 
@@ -52,9 +44,9 @@ def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col:
     batch = batch.persist()
     try:
         days = [r[0] for r in batch.select(VALUATION_DATE).distinct().collect()]
-        stored = sinks.read_history(spark, target).where(_days_filter(days)).select(*batch.columns)
+        stored = sinks.read_history(spark, target).where(sinks.days_filter(days)).select(*batch.columns)
         if load_col is not None:
-            own = batch.select(load_col).distinct().withColumn("_own_load", F.lit(True))
+            own = batch.select(load_col).distinct()
             stored = stored.join(own, stored[load_col].eqNullSafe(own[load_col]), "left_anti")
         updated = versioning.expire_superseded(stored, batch).unionByName(batch)
         sinks.staged_overwrite_days(spark, updated, target)

@@ -44,6 +44,15 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
     return df.withColumn(PARTITION, F.col(PARTITION).cast("int"))
 
 
+def days_filter(days: list) -> Column:
+    """Rows of the listed business days; a ``None`` in the list selects the null day."""
+    known = [d for d in days if d is not None]
+    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(PARTITION).isNull()
+    return cond
+
+
 def cluster_by_day(df: DataFrame) -> DataFrame:
     """Group rows by business day into evenly sized tasks, sorted by trade id within each.
 

@@ -61,14 +61,6 @@ def load_id(checkpoint: str, batch_id: int) -> str:
     return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:09d}"
 
 
-def _days_filter(days: list) -> F.Column:
-    known = [d for d in days if d is not None]
-    cond = F.col(VALUATION_DATE).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(VALUATION_DATE).isNull()
-    return cond
-
-
 class AppendLoader:
     """``foreachBatch`` writer appending each micro-batch as delivered."""
 
@@ -97,7 +89,7 @@ class VersionedLoader:
         if sinks.path_exists(spark, self.target):
             stored = (
                 sinks.read_history(spark, self.target)
-                .where(_days_filter(days))
+                .where(sinks.days_filter(days))
                 .where(~F.col(LOAD_ID).eqNullSafe(F.lit(lid)))
                 .select(*rows.columns)
             )
@@ -128,7 +120,7 @@ class ScenarioTotalsUpdater(VersionedLoader):
         days = self.merge(spark, batch, batch_id)
         if not days:
             return
-        current = sinks.read_history(spark, self.target).where(_days_filter(days))
+        current = sinks.read_history(spark, self.target).where(sinks.days_filter(days))
         current = current.where(is_open())
         totals = current.groupBy(
             F.col(VALUATION_DATE),
