@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from builders import at, doc, frame
 from riskloom.operators import versioning
 from riskloom.plans import loads
@@ -216,3 +218,15 @@ def test_record_with_every_leaf_set_round_trips(spark, scratch):
     sinks.bulk_append(parsed, f"{scratch}/pq")
     back = sinks.read_history(spark, f"{scratch}/pq").select(*RECORD_FIELDS).collect()[0].asDict(recursive=True)
     assert back == row
+
+
+def test_instants_decode_as_utc_whatever_the_session_zone(spark):
+    from riskloom.functions.validity import instant_to_timestamp
+
+    df = spark.createDataFrame([(20240315200000,), (20240231000000,), (99991231,), (None,)], "v long")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = [r[0] for r in df.select(F.unix_timestamp(instant_to_timestamp("v"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1710532800, None, None, None]
