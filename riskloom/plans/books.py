@@ -366,3 +366,30 @@ def trade_payload_sizes(spark: SparkSession, base: str, day: int = D.DAY, at: in
         F.size("measures").alias("n_measures"),
         size.cast("long").alias("payload_bytes"),
     )
+
+
+def book_measure_day_series(spark: SparkSession, base: str, first_day: int = D.RANGE_FIRST_DAY,
+                            last_day: int = D.RANGE_LAST_DAY) -> DataFrame:
+    """Per book, measure and business day of a range, the day's final (current) risk.
+
+    Days are key columns, so the range narrows the input before versioning;
+    a trade in two books counts in both, a trade in none is left out.
+    """
+    risk = filters.filter_valuation_days(risk_leaves(spark, base, points=("measureValue",)), first_day, last_day)
+    current = versioning.current_versions(risk)
+    pairs = joins.broadcast_if_small(A.trade_books(trade_index(spark, base)), joins.BROADCAST_ID_LIMIT)
+    docs = current.join(pairs, current[TRADE_ID] == pairs["trade_id"], "inner")
+    return A.totals_by(
+        docs, F.col("book_id"), F.col("measure.name").alias("measure_name"), F.col("valuationDate").alias("valuation_date")
+    ).select("book_id", "measure_name", "valuation_date", "n_documents", "total_value")
+
+
+BOOK_MEASURE_DAY_SERIES_SQL = f"""
+WITH {HISTORY_CTE},
+tb AS (SELECT DISTINCT "index".tradeId AS trade_id, "index".bookId AS book_id FROM trade_index
+       WHERE "index".tradeId IS NOT NULL AND "index".bookId IS NOT NULL)
+SELECT tb.book_id, h.measure.name AS measure_name, h.valuationDate AS valuation_date, count(*) AS n_documents,
+       CAST(sum({_DOC_TOTAL_SQL}) AS DOUBLE) AS total_value
+FROM h JOIN tb ON h.riskSource.tradeId = tb.trade_id
+WHERE h.h_valid_to = 99991231235959 AND h.valuationDate BETWEEN 20240328 AND 20240402
+GROUP BY 1, 2, 3"""
