@@ -23,9 +23,15 @@ from riskloom.operators.versioning import rebuild_history, snapshot_at
 from riskloom.functions.validity import started_at, valid_between
 from riskloom.schema import OPEN, RECORD_FIELDS, TRADE_ID, VALID_TO
 
+# Where a trade document keeps its ids.  Some trade stores spell them
+# differently (``index.booktradeId``/``index.tradetradeId``); every join
+# takes the paths as parameters.
+TRADE_PATH = "index.tradeId"
+BOOK_PATH = "index.bookId"
 
-def book_trade_ids(trades: DataFrame, book_ids: Sequence[str], trade_path: str = "index.tradeId",
-                   book_path: str = "index.bookId") -> DataFrame:
+
+def book_trade_ids(trades: DataFrame, book_ids: Sequence[str], trade_path: str = TRADE_PATH,
+                   book_path: str = BOOK_PATH) -> DataFrame:
     """Non-null trade ids of the trade documents held in the listed books.
 
     Repeats are kept; callers use the result as the right side of a semi-join,
@@ -71,7 +77,8 @@ def restrict_to_trades(risk: DataFrame, trade_ids: DataFrame, id_col: str | None
 
 
 def book_risk_as_of(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str],
-                    from_before: int, to_after: int) -> DataFrame:
+                    from_before: int, to_after: int, trade_path: str = TRADE_PATH,
+                    book_path: str = BOOK_PATH) -> DataFrame:
     """Whole risk documents of the books' trades valid strictly across the bounds.
 
     Documents of member trades are selected first; because the trade id is
@@ -79,13 +86,15 @@ def book_risk_as_of(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str],
     instants as versioning everything.  Then ``validFrom < from_before`` and
     ``validTo > to_after`` are applied, across all business days.
     """
-    members = restrict_to_trades(risk, book_trade_ids(trades, book_ids))
+    members = restrict_to_trades(risk, book_trade_ids(trades, book_ids, trade_path, book_path))
     return rebuild_history(members).where(valid_between(from_before, to_after))
 
 
-def book_risk_on_date(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int) -> DataFrame:
+def book_risk_on_date(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int,
+                      trade_path: str = TRADE_PATH, book_path: str = BOOK_PATH) -> DataFrame:
     """Every document (all versions and deliveries) of the books' trades on one day."""
-    return restrict_to_trades(filter_valuation_date(risk, day), book_trade_ids(trades, book_ids))
+    ids = book_trade_ids(trades, book_ids, trade_path, book_path)
+    return restrict_to_trades(filter_valuation_date(risk, day), ids)
 
 
 def snapshot_for_trade_ids(risk: DataFrame, trade_ids: DataFrame, day: int, at: int,
@@ -117,7 +126,8 @@ def nest_documents(docs: DataFrame, value: Column, name: str = "measures") -> Da
     )
 
 
-def trades_with_measures(trades: DataFrame, risk: DataFrame, book_ids: Sequence[str], day: int, at: int) -> DataFrame:
+def trades_with_measures(trades: DataFrame, risk: DataFrame, book_ids: Sequence[str], day: int, at: int,
+                         trade_path: str = TRADE_PATH, book_path: str = BOOK_PATH) -> DataFrame:
     """Left nest join: each book trade with the source ids of its published documents.
 
     One row per trade document in the books (a repeated trade id gives several
@@ -126,22 +136,24 @@ def trades_with_measures(trades: DataFrame, risk: DataFrame, book_ids: Sequence[
     version was published at ``at`` on ``day``, sorted, repeats kept; a trade
     with none, or with a null id, gets ``[]``.
     """
-    book_trades = filter_books(trades, book_ids)
-    docs = restrict_to_trades(published_documents(risk, day, at), book_trade_ids(trades, book_ids))
+    book_trades = filter_books(trades, book_ids, book_path)
+    ids = book_trade_ids(trades, book_ids, trade_path, book_path)
+    docs = restrict_to_trades(published_documents(risk, day, at), ids)
     nested = nest_documents(docs, F.col("riskSource.sourceIdentifier"))
-    joined = book_trades.join(nested, F.col("index.tradeId") == nested["_nest_trade_id"], "left")
+    joined = book_trades.join(nested, F.col(trade_path) == nested["_nest_trade_id"], "left")
     measures = F.coalesce(F.col("measures"), F.array().cast("array<string>"))
     return joined.select(
         "doc_id",
-        F.col("index.tradeId").alias("trade_id"),
-        F.col("index.bookId").alias("book_id"),
+        F.col(trade_path).alias("trade_id"),
+        F.col(book_path).alias("book_id"),
         F.size(measures).alias("n_measures"),
         measures.alias("measures"),
     )
 
 
 def trades_with_documents(trades: DataFrame, risk: DataFrame, day: int, at: int,
-                          book_ids: Sequence[str] | None = None) -> DataFrame:
+                          book_ids: Sequence[str] | None = None, trade_path: str = TRADE_PATH,
+                          book_path: str = BOOK_PATH) -> DataFrame:
     """Each trade document nested with the whole documents published at ``at`` on ``day``.
 
     One row per trade document (all trades, or those of ``book_ids``), with
@@ -151,16 +163,18 @@ def trades_with_documents(trades: DataFrame, risk: DataFrame, day: int, at: int,
     trade's array holds only its own published documents.
     """
     if book_ids is not None:
-        trades = filter_books(trades, book_ids)
-    ids = trades.select(F.col("index.tradeId").alias("_tid"))
+        trades = filter_books(trades, book_ids, book_path)
+    ids = trades.select(F.col(trade_path).alias("_tid"))
     docs = restrict_to_trades(published_documents(risk, day, at), ids)
     record = F.struct(*[F.col(c) for c in RECORD_FIELDS])
     nested = docs.groupBy(F.col(TRADE_ID).alias("_nest_trade_id")).agg(F.collect_list(record).alias("measures"))
-    joined = trades.join(nested, F.col("index.tradeId") == nested["_nest_trade_id"], "left")
+    joined = trades.join(nested, F.col(trade_path) == nested["_nest_trade_id"], "left")
     empty = F.array().cast(nested.schema["measures"].dataType)
     return joined.select(*[trades[c] for c in trades.columns], F.coalesce(F.col("measures"), empty).alias("measures"))
 
 
-def count_book_risk(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int) -> DataFrame:
+def count_book_risk(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int,
+                    trade_path: str = TRADE_PATH, book_path: str = BOOK_PATH) -> DataFrame:
     """Number of documents :func:`book_risk_on_date` returns (one row, 0 when none)."""
-    return book_risk_on_date(risk, trades, book_ids, day).agg(F.count(F.lit(1)).alias("n_documents"))
+    docs = book_risk_on_date(risk, trades, book_ids, day, trade_path, book_path)
+    return docs.agg(F.count(F.lit(1)).alias("n_documents"))

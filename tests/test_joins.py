@@ -64,3 +64,15 @@ def test_named_snapshot_operators(spark):
     assert ids(filters.latest_measures(risk, 20240110, at("12:00"), name="DELTA", context="EOD")) == ["g", "n"]
     assert ids(filters.latest_measures(risk, 20240110, at("12:00"), snapshot_code="S1")) == []
     assert ids(versioning.current_versions(risk)) == ["c", "e", "f", "g", "h", "n"]
+
+
+def test_other_trade_id_spellings(spark):
+    # Made-up trade store that spells the ids booktradeId / tradetradeId.
+    rows = [(1, ("0100", "T1")), (2, ("100", "T9"))]
+    other = spark.createDataFrame(rows, "doc_id long, index struct<booktradeId:string, tradetradeId:string>")
+    out = joins.book_risk_on_date(frame(spark, DOCS), other, ["0100"], 20240110,
+                                  trade_path="index.tradetradeId", book_path="index.booktradeId")
+    assert ids(out) == ["a", "b", "c", "g"]
+    nested = joins.trades_with_measures(other, frame(spark, DOCS), ["0100"], 20240110, at("12:00"),
+                                        trade_path="index.tradetradeId", book_path="index.booktradeId")
+    assert [(r["trade_id"], r["measures"]) for r in nested.collect()] == [("T1", ["g"])]
