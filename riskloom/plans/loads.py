@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import versioning
 from riskloom.functions.validity import known_at
-from riskloom.operators.joins import book_risk_as_of
+from riskloom.operators.joins import BROADCAST_ID_LIMIT, book_risk_as_of, broadcast_if_small
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE, OPEN_SQL, SUMMARY_COLUMNS, delivered_report
 from riskloom.schema import DROP_DAY, MEASURE_NAME, TRADE_ID, VALUATION_DATE, summary_columns
 from riskloom.session import work_path
 from riskloom.sources import sinks
 from riskloom.sources.drops import conform, select_drop_days
-from riskloom.sources.tables import risk_drops, trade_index
+from riskloom.sources.tables import risk_drops, trade_id_lists, trade_index
 
 
 def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None) -> None:
@@ -152,6 +152,23 @@ def trade_bucketed_layout(spark: SparkSession, base: str, path: str | None = Non
     return spark.table(table).select(*summary_columns())
 
 
+def bucketed_trade_lookup(spark: SparkSession, base: str, path: str | None = None, table: str | None = None,
+                          buckets: int = 64, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """Every stored document of the requested trade ids, read from the trade-bucketed layout.
+
+    The layout is written first (a catalog table bucketed and sorted by
+    trade id).  The requested ids are semi-joined on ``trade_id``: a small id
+    set is broadcast after a count; a large one is shuffled into the table's
+    buckets while the stored side is read bucket by bucket, unshuffled.
+    """
+    path = path or work_path(spark, "bucketed_trade_lookup")
+    table = table or "risk_by_trade_" + path.rstrip("/").rsplit("/", 1)[-1]
+    sinks.write_bucketed_by_trade(conform(risk_drops(spark, base), extra=[DROP_DAY]), table, path, buckets)
+    ids = trade_id_lists(spark, base).select(F.col("tradeId").alias("trade_id")).where(F.col("trade_id").isNotNull())
+    ids = broadcast_if_small(ids.distinct(), broadcast_limit)
+    return spark.table(table).join(ids, "trade_id", "left_semi").select(*summary_columns())
+
+
 def access_path_layout(spark: SparkSession, base: str, target: str | None = None,
                        sort_by: Sequence[str] = (TRADE_ID, MEASURE_NAME)) -> DataFrame:
     """Rewrite every document partitioned by day and ordered by trade id and measure.
@@ -188,6 +205,10 @@ HISTORY_BACKFILL_SQL = f"WITH {HISTORY_CTE}\nSELECT {SUMMARY_COLUMNS},\n  h_vali
 
 TRADE_BUCKETED_LAYOUT_SQL = delivered_report("true")
 
+BUCKETED_TRADE_LOOKUP_SQL = delivered_report(
+    "riskSource.tradeId IN (SELECT tradeId FROM trade_id_lists WHERE tradeId IS NOT NULL)"
+)
+
 ACCESS_PATH_LAYOUT_SQL = delivered_report("true")
 
 # A row delivered open ends at the smallest start of its key in the earliest

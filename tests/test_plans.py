@@ -78,3 +78,21 @@ def test_id_semi_join_broadcasts_only_under_the_limit(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in big_plan
+
+
+def test_bucketed_lookup_does_not_shuffle_the_stored_side(spark, scratch, small):
+    from riskloom.plans import loads
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = loads.bucketed_trade_lookup(spark, small, path=f"{scratch}/b", table="bucketed_lookup_test",
+                                         broadcast_limit=0)
+        lines = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+        assert df.count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS bucketed_lookup_test")
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line and "LeftSemi" in line)
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "bucketed_lookup_test" in line)
+    assert join < scan and "Bucketed: true" in lines[scan]
+    assert not any("Exchange" in line for line in lines[join + 1:scan])
