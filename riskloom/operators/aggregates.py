@@ -119,11 +119,16 @@ def sum_by_curve_tenor(docs: DataFrame) -> DataFrame:
     )
 
 
-def payload_size(nested: DataFrame) -> DataFrame:
-    """Total UTF-8 JSON size of every row of ``nested``, in bytes and MiB."""
+def payload_size(nested: DataFrame, *extra: Column) -> DataFrame:
+    """Total UTF-8 JSON size of every row of ``nested``, in bytes and MiB (one row).
+
+    The size is of plain JSON with nulls omitted, as the rows would be sent
+    to a client; ``extra`` aggregates are computed in the same pass.
+    """
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in nested.columns])))
     return nested.agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_trades"),
+        *extra,
         F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total_bytes"),
     ).withColumn("total_mib", F.col("total_bytes") / F.lit(1024.0 * 1024.0))
 

@@ -347,12 +347,7 @@ def trade_measures_payload(spark: SparkSession, base: str, book_ids: Sequence[st
     than any store's internal encoding.
     """
     nested = joins.trades_with_documents(trade_index(spark, base), risk_drops(spark, base), day, at, book_ids)
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in nested.columns])))
-    return nested.agg(
-        F.count(F.lit(1)).alias("n_trades"),
-        F.coalesce(F.sum(F.size("measures")), F.lit(0)).cast("long").alias("n_documents"),
-        F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total_bytes"),
-    ).withColumn("total_mib", F.col("total_bytes") / F.lit(1024.0 * 1024.0))
+    return A.payload_size(nested, F.coalesce(F.sum(F.size("measures")), F.lit(0)).cast("long").alias("n_documents"))
 
 
 def trade_payload_sizes(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.PUBLISHED_AT) -> DataFrame:

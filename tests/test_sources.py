@@ -230,3 +230,18 @@ def test_instants_decode_as_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [1710532800, None, None, None]
+
+
+def test_instant_encoding_round_trip(spark):
+    from riskloom.functions.validity import instant_to_timestamp, timestamp_to_instant
+
+    df = spark.createDataFrame([(20240229235959,), (20240101000000,)], "v long")
+    back = [r[0] for r in df.select(timestamp_to_instant(instant_to_timestamp("v"))).collect()]
+    assert back == [20240229235959, 20240101000000]
+
+
+def test_scan_collection_reads_other_formats(spark, scratch):
+    docs = frame(spark, [doc("x", vf=1)])
+    docs.write.json(f"{scratch}/j")
+    back = drops.scan_collection(spark, f"{scratch}/j", "json", {"mode": "PERMISSIVE"})
+    assert [r["riskSource"]["sourceIdentifier"] for r in back.collect()] == ["x"]
