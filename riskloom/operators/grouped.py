@@ -1,8 +1,9 @@
-"""Per-group pandas steps for the few results built-in aggregates cannot express.
+"""Per-partition pandas steps for the few results built-in aggregates cannot express.
 
-Functions here run inside Python workers through ``applyInPandas``.  The
-module is registered with cloudpickle to travel by value, so executors need
-not have the package installed for these steps to run.
+Functions here run inside Python workers through ``mapInPandas`` over
+partitions that Spark has already clustered and sorted.  The module is
+registered with cloudpickle to travel by value, so executors need not have
+the package installed for these steps to run.
 """
 
 from __future__ import annotations
@@ -40,8 +41,6 @@ def _newer_earlier_counts(arrivals: np.ndarray) -> np.ndarray:
 def _group_starts(pdf: pd.DataFrame, key_cols) -> np.ndarray:
     """Boolean mask of rows that start a new key; nulls compare equal to nulls."""
     change = np.zeros(len(pdf), dtype=bool)
-    if len(pdf):
-        change[0] = True
     for c in key_cols:
         col = pdf[c]
         null = col.isna()
@@ -69,17 +68,26 @@ def count_newer_earlier(batches, key_cols=("trade_id", "valuation_date", "descri
         last = starts[-1]
         ready, pending = pdf.iloc[:last], pdf.iloc[last:].reset_index(drop=True)
         if len(ready):
-            yield _score(ready, starts[starts < last], key_cols)
+            yield _score(ready, starts[starts < last])
     if pending is not None and len(pending):
-        yield _score(pending, np.array([0]), key_cols)
+        yield _score(pending, np.array([0]))
 
 
-def _score(pdf: pd.DataFrame, starts: np.ndarray, key_cols) -> pd.DataFrame:
-    arrivals = pdf["arrived_at"].astype("int64").to_numpy() if len(pdf) else np.zeros(0, dtype=np.int64)
+def _score(pdf: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """``newer_count`` for each key block starting at the given row positions.
+
+    A version without an arrival time is never counted as earlier than
+    another and is not scored itself.
+    """
+    arrived = pdf["arrived_at"]
+    known = arrived.notna().to_numpy()
+    arrivals = np.full(len(pdf), np.iinfo(np.int64).max, dtype=np.int64)
+    arrivals[known] = arrived[known].astype("int64").to_numpy()
     counts = np.zeros(len(pdf), dtype=np.int64)
     bounds = list(starts) + [len(pdf)]
     for a, b in zip(bounds[:-1], bounds[1:]):
         counts[a:b] = _newer_earlier_counts(arrivals[a:b])
+    counts[~known] = 0
     out = pdf.copy()
     out["newer_count"] = counts
     return out

@@ -149,3 +149,10 @@ def test_distinct_deliveries_ignores_map_entry_order(spark):
     b = doc("m", vf=1, curve={"family": "OIS", "name": "C1"})
     c = doc("m", vf=1, curve={"family": "OIS", "name": "C2"})
     assert aggregates.distinct_deliveries(frame(spark, [a, b, c])).count() == 2
+
+
+def test_late_versions_tolerate_unknown_arrival(spark):
+    # Made-up versions, one with no arrival time.
+    docs = [doc("v1", vf=1, arrived_at=_hour(5)), doc("v2", vf=2, arrived_at=None), doc("v3", vf=3, arrived_at=_hour(4))]
+    got = {r["valid_from"]: r["newer_count"] for r in aggregates.late_versions(frame(spark, docs)).collect()}
+    assert got == {1: 1}
