@@ -233,3 +233,22 @@ def replay_batches(records: DataFrame, batch_col: str, buckets: int = SALT_BUCKE
     joined = left.join(nxt, cond, "left")
     new_to = F.when(nxt["next_batch"].isNotNull(), nxt["next_batch_from"]).otherwise(left[VALID_TO])
     return untouched.unionByName(joined.select(*[new_to.alias(VALID_TO) if c == VALID_TO else left[c] for c in cols]))
+
+
+def version_timeline(records: DataFrame) -> DataFrame:
+    """Each version of each key: its start, its closing instant and its document count.
+
+    One row per ``(key, validFrom)`` with a non-null start.  ``valid_to`` is
+    the next start of the key (null for the latest version); documents are
+    counted in the same partial aggregation that finds the versions, so the
+    window runs over one row per version.
+    """
+    per_version = (
+        records.where(F.col(VALID_FROM).isNotNull())
+        .groupBy(*key_columns(), F.col(VALID_FROM).alias("valid_from"))
+        .agg(F.count(F.lit(1)).alias("n_documents"))
+    )
+    w = Window.partitionBy(*KEY_NAMES).orderBy("valid_from")
+    return per_version.select(
+        *KEY_NAMES, "valid_from", F.lead("valid_from").over(w).alias("valid_to"), "n_documents"
+    )
