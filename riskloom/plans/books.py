@@ -388,3 +388,48 @@ SELECT tb.book_id, h.measure.name AS measure_name, h.valuationDate AS valuation_
 FROM h JOIN tb ON h.riskSource.tradeId = tb.trade_id
 WHERE h.h_valid_to = 99991231235959 AND h.valuationDate BETWEEN 20240328 AND 20240402
 GROUP BY 1, 2, 3"""
+
+
+def desk_day_over_day_changes(spark: SparkSession, base: str, first_day: int = D.RANGE_FIRST_DAY,
+                              last_day: int = D.RANGE_LAST_DAY) -> DataFrame:
+    """Per desk and measure, each business day's final total and its move from the previous one.
+
+    The total is over the day's current documents of trades in the desk's
+    books (a trade counts once per desk).  ``previous_value`` is the desk's
+    total on the latest earlier day of the range that has one; the window runs
+    over one row per desk, measure and day.
+    """
+    risk = filters.filter_valuation_days(risk_leaves(spark, base, points=("measureValue",)), first_day, last_day)
+    current = versioning.current_versions(risk)
+    trade_desks = (
+        A.trade_books(trade_index(spark, base))
+        .join(books(spark, base).select("book_id", "desk"), "book_id", "inner")
+        .select("trade_id", "desk")
+        .distinct()
+    )
+    trade_desks = joins.broadcast_if_small(trade_desks, joins.BROADCAST_ID_LIMIT)
+    docs = current.join(trade_desks, current[TRADE_ID] == trade_desks["trade_id"], "inner")
+    daily = docs.groupBy(
+        "desk", F.col("measure.name").alias("measure_name"), F.col("valuationDate").alias("valuation_date")
+    ).agg(A.exact_sum(A.document_point_total()).alias("total_value"))
+    w = Window.partitionBy("desk", "measure_name").orderBy("valuation_date")
+    return daily.withColumn("previous_value", F.lag("total_value").over(w)).withColumn(
+        "change", F.col("total_value") - F.col("previous_value")
+    )
+
+
+DESK_DAY_OVER_DAY_CHANGES_SQL = f"""
+WITH {HISTORY_CTE},
+td AS (SELECT DISTINCT t."index".tradeId AS trade_id, b.desk FROM trade_index t
+       JOIN books b ON b.book_id = t."index".bookId WHERE t."index".tradeId IS NOT NULL),
+d AS (
+  SELECT td.desk, h.measure.name AS measure_name, h.valuationDate AS valuation_date,
+         CAST(sum({_DOC_TOTAL_SQL}) AS DOUBLE) AS total_value
+  FROM h JOIN td ON h.riskSource.tradeId = td.trade_id
+  WHERE h.h_valid_to = 99991231235959 AND h.valuationDate BETWEEN 20240328 AND 20240402
+  GROUP BY 1, 2, 3
+)
+SELECT desk, measure_name, valuation_date, total_value,
+       lag(total_value) OVER (PARTITION BY desk, measure_name ORDER BY valuation_date) AS previous_value,
+       total_value - previous_value AS change
+FROM d"""
