@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.validity import is_open, known_at, started_at, valid_between
-from riskloom.operators.versioning import rebuild_history, snapshot_at
+from riskloom.operators.versioning import snapshot_at
 from riskloom.schema import DESCRIPTION, MEASURE_NAME, TRADE_ID, VALUATION_DATE
 
 
@@ -138,8 +138,13 @@ def day_snapshot(risk: DataFrame, day: int, at: int) -> DataFrame:
 
 
 def versions_started_at(risk: DataFrame, day: int, at: int) -> DataFrame:
-    """Documents of ``day`` whose version was published exactly at ``at`` and outlives it."""
-    return filter_started_at(rebuild_history(filter_valuation_date(risk, day)), at)
+    """Documents of ``day`` whose version was published exactly at ``at`` and outlives it.
+
+    Such a version is the one known at ``at`` whenever it exists, so this is
+    the snapshot at ``at`` narrowed to ``validFrom == at``: one aggregation
+    per key, no window.
+    """
+    return day_snapshot(risk, day, at).where(F.col("validFrom") == F.lit(at))
 
 
 def latest_measures(risk: DataFrame, day: int, at: int, name: str | None = None,

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from builders import doc, frame
-from riskloom.operators import versioning
+from riskloom.operators import filters, versioning
 from riskloom.operators.filters import filter_known_at
 from riskloom.schema import OPEN
 
@@ -48,6 +48,9 @@ def test_rebuild_matches_definition_and_snapshots(spark, rows):
     assert rows_of(versioning.snapshot_at(docs, t)) == rows_of(filter_known_at(history, t))
     assert rows_of(versioning.current_versions(docs)) == rows_of(history.where(F.col("validTo") == OPEN))
     assert rows_of(versioning.rebuild_history(history)) == rows_of(history)
+    for start in (20240110020000, t):
+        published = filters.versions_started_at(docs, 20240110, start)
+        assert rows_of(published) == rows_of(filters.filter_started_at(history, start))
 
 
 @SETTINGS
