@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.filters import filter_books, filter_valuation_date
-from riskloom.operators.versioning import rebuild_history, snapshot_at
-from riskloom.functions.validity import started_at, valid_between
+from riskloom.operators.versioning import snapshot_at, valid_across
+from riskloom.functions.validity import started_at
 from riskloom.schema import OPEN, RECORD_FIELDS, TRADE_ID, VALID_TO
 
 # Where a trade document keeps its ids.  Some trade stores spell them
@@ -87,7 +87,7 @@ def book_risk_as_of(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str],
     ``validTo > to_after`` are applied, across all business days.
     """
     members = restrict_to_trades(risk, book_trade_ids(trades, book_ids, trade_path, book_path))
-    return rebuild_history(members).where(valid_between(from_before, to_after))
+    return valid_across(members, from_before, to_after)
 
 
 def book_risk_on_date(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int,

@@ -134,6 +134,21 @@ def snapshot_at(records: DataFrame, at: int) -> DataFrame:
     return joined.select(*[closed.alias(VALID_TO) if c == VALID_TO else candidates[c] for c in cols])
 
 
+def valid_across(records: DataFrame, from_before: int, to_after: int) -> DataFrame:
+    """Rebuilt history rows with ``validFrom < from_before`` and ``validTo > to_after``.
+
+    When the bounds leave no gap (``from_before - 1 <= to_after``) only the
+    latest version started before ``from_before`` can still be valid after
+    ``to_after``: the result is the snapshot at ``from_before - 1`` kept where
+    it ends after ``to_after``, one aggregation per key and no window.  A
+    true window between the bounds needs the full rebuild.
+    """
+    if from_before - 1 <= to_after:
+        return snapshot_at(records, from_before - 1).where(F.col(VALID_TO) > F.lit(to_after))
+    rebuilt = rebuild_history(records)
+    return rebuilt.where((F.col(VALID_FROM) < F.lit(from_before)) & (F.col(VALID_TO) > F.lit(to_after)))
+
+
 def current_versions(records: DataFrame) -> DataFrame:
     """Documents of each key's current version, with ``validTo = OPEN``.
 

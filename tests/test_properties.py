@@ -48,6 +48,9 @@ def test_rebuild_matches_definition_and_snapshots(spark, rows):
     assert rows_of(versioning.snapshot_at(docs, t)) == rows_of(filter_known_at(history, t))
     assert rows_of(versioning.current_versions(docs)) == rows_of(history.where(F.col("validTo") == OPEN))
     assert rows_of(versioning.rebuild_history(history)) == rows_of(history)
+    for fb, ta in ((t, t), (t + 10000, t), (20240110020000, 20240110050000), (t, 20240110010000)):
+        want = history.where((F.col("validFrom") < fb) & (F.col("validTo") > ta))
+        assert rows_of(versioning.valid_across(docs, fb, ta)) == rows_of(want)
     for start in (20240110020000, t):
         published = filters.versions_started_at(docs, 20240110, start)
         assert rows_of(published) == rows_of(filters.filter_started_at(history, start))
