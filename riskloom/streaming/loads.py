@@ -82,20 +82,25 @@ class VersionedLoader:
     def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> list:
         """Rebuild and replace the days the batch touches; return those days."""
         lid = load_id(self.checkpoint, batch_id)
-        rows = conform(batch, extra=[DROP_DAY]).withColumn(LOAD_ID, F.lit(lid))
-        days = [r[0] for r in rows.select(VALUATION_DATE).distinct().collect()]
-        if not days:
+        # The micro-batch is read several times (its days, the rebuild, the write).
+        rows = conform(batch, extra=[DROP_DAY]).withColumn(LOAD_ID, F.lit(lid)).persist()
+        try:
+            days = [r[0] for r in rows.select(VALUATION_DATE).distinct().collect()]
+            if not days:
+                return days
+            merged = rows
+            if sinks.path_exists(spark, self.target):
+                stored = (
+                    sinks.read_history(spark, self.target)
+                    .where(sinks.days_filter(days))
+                    .where(~F.col(LOAD_ID).eqNullSafe(F.lit(lid)))
+                    .select(*rows.columns)
+                )
+                merged = stored.unionByName(rows)
+            sinks.staged_overwrite_days(spark, versioning.rebuild_history(merged), self.target)
             return days
-        if sinks.path_exists(spark, self.target):
-            stored = (
-                sinks.read_history(spark, self.target)
-                .where(sinks.days_filter(days))
-                .where(~F.col(LOAD_ID).eqNullSafe(F.lit(lid)))
-                .select(*rows.columns)
-            )
-            rows = stored.unionByName(rows)
-        sinks.staged_overwrite_days(spark, versioning.rebuild_history(rows), self.target)
-        return days
+        finally:
+            rows.unpersist()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch.sparkSession, batch, batch_id)
