@@ -245,3 +245,17 @@ def test_scan_collection_reads_other_formats(spark, scratch):
     docs.write.json(f"{scratch}/j")
     back = drops.scan_collection(spark, f"{scratch}/j", "json", {"mode": "PERMISSIVE"})
     assert [r["riskSource"]["sourceIdentifier"] for r in back.collect()] == ["x"]
+
+
+def test_book_risk_export_round_trips_the_as_of_rows(spark, scratch, small):
+    from riskloom.plans import books
+
+    lines = [r["json"] for r in loads.book_risk_export(spark, small, path=f"{scratch}/export").collect()]
+    parsed = [json.loads(line) for line in lines]
+    got = sorted(((d["riskSource"].get("sourceIdentifier"), d.get("validFrom"), d.get("validTo")) for d in parsed),
+                 key=str)
+    want = sorted(map(tuple, books.book_risk_as_of(spark, small).select("source_id", "valid_from", "valid_to").collect()),
+                  key=str)
+    assert got == want and got
+    assert all("drop_day" not in d and "arrived_at" not in d and "index" not in d for d in parsed)
+    assert all(None not in d.values() for d in parsed)
