@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import broadcast_within, mix, shingle_hashes, staged, table, utf8
@@ -36,8 +36,8 @@ WORDS, PERCENT = 5, 75
 #: Counters of shingle frequency.
 COUNTERS = 1 << 16
 
-#: Bits in the bitmap of a set.
-BITS = 1024
+#: Fewest bits in the bitmap of a set; larger sets have up to three bits for each shingle.
+LEAST_BITS = 512
 
 #: Most prefix shingles that a document may ask to be shared, and the cost of a candidate in prefix rows.
 MOST_SHARED, CANDIDATE_COST = 8, 2.0
@@ -48,20 +48,48 @@ def _least(percent: int, n: int) -> int:
     return -(-percent * n // 100)
 
 
+def _bitmap(s: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit of a map whose size is a power of two."""
+    size = max(LEAST_BITS, 1 << (3 * len(s) // 2).bit_length())
+    odd = np.bincount((s >> np.uint64(20) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(x: Column, y: Column, percent: int) -> Column:
+    """Whether the bitmaps of two sets (structs of n and bits) allow them to be similar.
+
+    Bits that differ are at most the shingles that the sets don't share, and a similar pair has few of those.
+    Of two sizes, the larger map is folded once; maps that differ by more are not compared.
+    """
+
+    def halved(a: Column) -> Column:
+        half = (F.size(a) / 2).cast("int")
+        return F.zip_with(F.slice(a, F.lit(1), half), F.slice(a, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+
+    def fitted(a: Column, b: Column) -> Column:
+        return F.when(F.size(a) > F.size(b), halved(a)).otherwise(a)
+
+    pairs = F.zip_with(fitted(x["bits"], y["bits"]), fitted(y["bits"], x["bits"]), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(pairs, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    return (100 + percent) * differ <= (100 - percent) * (x["n"] + y["n"])
+
+
 def _survey(words: int):
-    """Each document's set size and two digests of its set; then the task's shingle counts."""
+    """Each document's set size, two digests and a bitmap of its set; then the task's shingle counts."""
 
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int64)
         for rows in batches:
-            out = np.zeros((len(rows), 3), np.int64)
+            out, bits = np.zeros((len(rows), 3), np.int64), []
             for i, text in enumerate(rows["text"]):
                 s = shingle_hashes(text, words)
                 np.add.at(counts, s & np.uint64(COUNTERS - 1), 1)
                 out[i] = len(s), s.sum(dtype=np.uint64).view(np.int64), mix(~s).sum(dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"id": rows["id"], "n": out[:, 0], "a": out[:, 1], "b": out[:, 2], "counter": -1})
+                bits.append(_bitmap(s))
+            yield pd.DataFrame(
+                {"id": rows["id"], "n": out[:, 0], "a": out[:, 1], "b": out[:, 2], "bits": bits, "counter": -1})
         used = np.flatnonzero(counts)
-        yield pd.DataFrame({"id": None, "n": counts[used], "a": 0, "b": 0, "counter": used})
+        yield pd.DataFrame({"id": None, "n": counts[used], "a": 0, "b": 0, "bits": None, "counter": used})
 
     return survey
 
@@ -117,31 +145,6 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int = PERCENT, words: i
     return both.filter(similar("set_a", "set_b")).select("a", "b")
 
 
-def _may_be_similar(docs: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Drop pairs that a small bitmap of each set already tells apart.
-
-    Each shingle flips one bit.  Bits that differ between two sets are at most the shingles that they don't
-    share, and a similar pair has few of those.
-    """
-
-    @F.pandas_udf("n long, bits array<long>")
-    def bitmap(texts: pd.Series) -> pd.DataFrame:
-        def flipped(s: np.ndarray) -> tuple:
-            odd = np.bincount((s >> np.uint64(20) & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
-            return len(s), np.packbits(odd.astype(bool)).view(np.int64)
-
-        return pd.DataFrame([flipped(shingle_hashes(t, words)) for t in texts], columns=range(2))
-
-    ids = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    maps = docs.join(broadcast_within(ids, 16), "id", "left_semi").select("id", bitmap("text").alias("m"))
-    maps = broadcast_within(staged(maps, "jaccard_bitmaps"), BITS // 8 + 32)
-    sides = [maps.select(F.col("id").alias(c), F.col("m").alias(f"m_{c}")) for c in "ab"]
-    differ = F.aggregate(F.zip_with("m_a.bits", "m_b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                         lambda total, x: total + x)
-    both = pairs.join(sides[0], "a").join(sides[1], "b")
-    return both.filter((100 + percent) * differ <= (100 - percent) * (F.col("m_a.n") + F.col("m_b.n"))).select("a", "b")
-
-
 def _first_partners(shared: DataFrame) -> DataFrame:
     """For each document, the typical document that it shares most prefix shingles with."""
     counted = shared.filter(F.col("id") != F.col("pivot")).groupBy("id", "pivot").agg(F.count("*").alias("n"))
@@ -149,7 +152,7 @@ def _first_partners(shared: DataFrame) -> DataFrame:
         F.col("best.pivot").alias("a"), F.col("id").alias("b"))
 
 
-def _open_pairs(shared: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that are not in one component yet.
 
     In a shingle's bucket, most documents belong to the component of its typical document.  Each pair across
@@ -164,13 +167,14 @@ def _open_pairs(shared: DataFrame, joined: DataFrame, percent: int) -> DataFrame
         .filter("mixed").withColumn("guest", F.col("component") != F.col("home"))
         .select("token", "id", "n", "shared", "inner", "component", "guest")
     )
-    rows = staged(rows, "jaccard_open")
+    rows = staged(rows, "jaccard_open").join(sets, "id")
     x, y = rows.filter("guest").alias("x"), rows.alias("y")
     small_first = F.struct("x.n", "x.id") < F.struct("y.n", "y.id")
     pick = lambda c: F.when(small_first, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                    & (~F.col("y.guest") | (F.col("x.id") < F.col("y.id"))) & pick("inner")
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                   & _may_be_similar(F.col("x.set"), F.col("y.set"), percent))
     return (
         pairs.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .agg(F.count("*").alias("found"), F.min(F.least("x.shared", "y.shared")).alias("asked"))
@@ -183,14 +187,16 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percen
     """One row per document: ``id_col``, n_shingles and component_id, the smallest id that links lead to."""
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]
-    survey = staged(texts.mapInPandas(_survey(words), f"id {kind}, n long, a long, b long, counter int"), "jaccard_survey")
+    survey = staged(texts.mapInPandas(_survey(words), f"id {kind}, n long, a long, b long, bits array<long>, counter int"),
+                    "jaccard_survey")
     counts = np.zeros(COUNTERS, np.int64)
     for r in survey.filter("counter >= 0").groupBy("counter").agg(F.sum("n").alias("n")).collect():
         counts[r.counter] = r.n
     sizes = survey.filter("counter < 0")
 
     groups = sizes.filter("n > 0").groupBy("n", "a", "b").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    copies = sizes.join(groups.filter("copies > 1"), ["n", "a", "b"]).filter("id != first")
+    groups = broadcast_within(staged(groups.filter("copies > 1"), "jaccard_groups"), 64)
+    copies = sizes.join(groups, ["n", "a", "b"]).filter("id != first")
     copies = staged(copies.select(F.col("first").alias("a"), F.col("id").alias("b")), "jaccard_copies")
 
     single = texts.join(broadcast_within(copies.select(F.col("b").alias("id")), 16), "id", "left_anti")
@@ -207,13 +213,15 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percen
     )
     shared = staged(shared, "jaccard_shared")
 
-    first = staged(verified(texts, staged(_first_partners(shared), "jaccard_partners"), percent, words), "jaccard_links")
-    joined = connect(first)
-    pairs = staged(_open_pairs(shared, joined, percent), "jaccard_pairs")
-    pairs = staged(_may_be_similar(texts, pairs, percent, words), "jaccard_pairs")
+    sets = sizes.select("id", F.struct("n", "bits").alias("set"))
+    partners = staged(_first_partners(shared), "jaccard_partners")
+    x, y = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
+    partners = partners.join(x, "a").join(y, "b").filter(_may_be_similar(F.col("set_a"), F.col("set_b"), percent))
+    joined = connect(verified(texts, staged(partners.select("a", "b"), "jaccard_partners"), percent, words))
+    pairs = staged(_open_pairs(shared, joined, sets, percent), "jaccard_pairs")
     rest = verified(texts, pairs, percent, words)
     near = joined.select(F.col("component").alias("a"), F.col("id").alias("b"))
-    components = connect(staged(rest, "jaccard_links").union(near).union(copies))
+    components = connect(rest.union(near).union(copies))
     return sizes.join(components, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 

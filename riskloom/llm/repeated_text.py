@@ -8,10 +8,10 @@ next.
 
 A corpus has too many starts to give each a row, so neighbours go together.  The q-gram with the smallest
 hash in a window of ``LENGTH`` bytes is the window's anchor.  It depends on the window's content alone, and
-neighbouring windows share it.  A run of windows with one anchor is one row:
-
-1. runs are bucketed by their anchor, and by their whole text within it; runs of equal text repeat as a whole;
-2. where one anchor has runs of different text, their single windows are bucketed, and equal ones repeat.
+neighbouring windows share it.  A run of windows with one anchor is one row.  Each round buckets the runs by
+anchor, then by their whole text: runs of equal text repeat.  Where one anchor has runs of different text, one
+run of each text goes on to the next round, with longer q-grams, which cut it into shorter runs.  In the last
+round the q-gram is the window itself.
 
 Buckets are numbered by 64-bit hashes and compared within their anchor's bucket, so two hashes must agree.
 Texts are UTF-8 bytes; null texts are empty.  Ids must be unique; a document without an id keeps its text.
@@ -20,6 +20,7 @@ Texts are UTF-8 bytes; null texts are empty.  Ids must be unique; a document wit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common import BROADCAST_BYTES, broadcast_within, mix, staged, table, tables, utf8
 
-#: Length of a repeated string and of the q-grams that open the buckets.
-LENGTH, GRAM = 200, 100
+#: Length of a repeated string, and of the q-grams of each round.
+LENGTH, GRAMS = 200, (50, 130, 180, 200)
 
-#: Windows handled at once, and the bits of a key that hold a position among them.
-_WINDOWS, _AT = 1 << 19, np.uint64((1 << 20) - 1)
+#: Bytes handled at once, and the bits of a key that hold a position among them.
+_PIECE, _AT = 1 << 18, np.uint64((1 << 20) - 1)
 
 
 class Strings:
@@ -47,12 +48,12 @@ class Strings:
         return mix((self.total[end] - self.total[start]) * tables().inverse[start])
 
 
-def _anchors(s: Strings, size: int) -> np.ndarray:
+def _anchors(s: Strings, size: int, gram: int) -> np.ndarray:
     """For each window of a text of ``size`` bytes, where its q-gram of smallest hash starts (leftmost of equals)."""
-    span, n, windows = LENGTH - GRAM + 1, size - GRAM + 1, size - LENGTH + 1
+    span, n, windows = LENGTH - gram + 1, size - gram + 1, size - LENGTH + 1
     starts = np.arange(n)
     keys = np.full(-(-n // span) * span, ~np.uint64(0))
-    keys[:n] = s.hash(starts, starts + GRAM) & ~_AT | starts.astype(np.uint64)
+    keys[:n] = s.hash(starts, starts + gram) & ~_AT | starts.astype(np.uint64)
     blocks = keys.reshape(-1, span)
     # A window's q-grams are the end of one block and the beginning of the next.
     left = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -60,42 +61,65 @@ def _anchors(s: Strings, size: int) -> np.ndarray:
     return (np.minimum(left[:windows], right[span - 1 : span - 1 + windows]) & _AT).astype(np.int64)
 
 
-def runs(text: bytes) -> np.ndarray:
-    """Rows of first start, last start, anchor bucket and whole-text bucket of each run of windows."""
-    out = [np.zeros((0, 4), np.int64)]
-    for at in range(0, len(text) - LENGTH + 1, _WINDOWS):
-        a = np.frombuffer(text, np.uint8, min(_WINDOWS + LENGTH - 1, len(text) - at), at)
-        s = Strings(a)
-        anchor = _anchors(s, len(a))
-        edge = np.flatnonzero(np.diff(anchor)) + 1
-        first, last = np.append(0, edge), np.append(edge, len(anchor)) - 1
-        p = anchor[first]
-        shape = ((p - first) * LENGTH + last - first).astype(np.uint64)
-        whole = mix(s.hash(first, last + LENGTH) + mix(shape))
-        out.append(np.column_stack([first + at, last + at, s.hash(p, p + GRAM).view(np.int64), whole.view(np.int64)]))
+def _before(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
+def runs(text: bytes, first: np.ndarray, last: np.ndarray, gram: int) -> np.ndarray:
+    """Cut runs of windows, given by their first and last starts, where the anchor changes.
+
+    Rows hold first start, last start, anchor bucket and whole-text bucket.
+    """
+    a, out = np.frombuffer(text, np.uint8), [np.zeros((0, 4), np.int64)]
+    piece = np.cumsum(last - first + LENGTH) // _PIECE
+    for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(piece)) + 1):
+        f, count = first[part], last[part] - first[part] + 1
+        if not len(f):
+            continue
+        size = count + LENGTH - 1
+        moved = f - _before(size)  # from a place in the joined runs to its place in the text
+        joined = Strings(a[np.arange(size.sum()) + np.repeat(moved, size)])
+        start = np.arange(count.sum()) + np.repeat(_before(size) - _before(count), count)
+        anchor = _anchors(joined, int(size.sum()), gram)[start]
+        edge = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(start) != 1)) + 1
+        begin, end = np.append(0, edge), np.append(edge, len(start)) - 1
+        p, s, e, back = anchor[begin], start[begin], start[end], np.repeat(moved, count)[begin]
+        shape = ((p - s) * LENGTH + e - s).astype(np.uint64)
+        whole = mix(joined.hash(s, e + LENGTH) + mix(shape))
+        out.append(np.column_stack(
+            [s + back, e + back, joined.hash(p, p + gram).view(np.int64), whole.view(np.int64)]))
     return np.concatenate(out)
 
 
-def _all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        found = [runs(t) for t in rows["text"]]
-        each = np.concatenate([np.zeros((0, 4), np.int64), *found])
-        ids = rows["id"].repeat([len(f) for f in found]).reset_index(drop=True)
-        yield pd.DataFrame({"id": ids, "first": each[:, 0], "last": each[:, 1], "anchor": each[:, 2], "whole": each[:, 3]})
+def _buckets(gram: int):
+    """Runs of every text: of all its windows, or of those listed in the columns first and last."""
+
+    def cut(text: bytes, first: np.ndarray | None, last: np.ndarray | None) -> np.ndarray:
+        if first is None:
+            first = np.arange(0, len(text) - LENGTH + 1, _PIECE)
+            last = np.minimum(first + _PIECE, len(text) - LENGTH + 1) - 1
+        return runs(text, np.asarray(first, np.int64), np.asarray(last, np.int64), gram)
+
+    def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [cut(*x) for x in zip(rows["text"], rows["first"], rows["last"], strict=True)]
+            each = np.concatenate([np.zeros((0, 4), np.int64), *found])
+            out = pd.DataFrame(each, columns=["first", "last", "anchor", "whole"])
+            out.insert(0, "id", rows["id"].repeat([len(f) for f in found]).reset_index(drop=True))
+            yield out
 
+    return buckets
 
-def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for every window of the listed runs."""
-    for rows in batches:
-        for i, text, listed in zip(rows["id"], rows["text"], rows["runs"], strict=True):
-            a = np.frombuffer(text, np.uint8)
-            out = []
-            for r in listed:
-                s = Strings(a[r["first"] : r["last"] + LENGTH])
-                starts = np.arange(r["last"] - r["first"] + 1)
-                out.append(pd.DataFrame({"start": starts + r["first"], "anchor": r["anchor"], "alone": r["alone"],
-                                         "window": s.hash(starts, starts + LENGTH).view(np.int64)}))
-            yield pd.concat(out).assign(id=i)[["id", "start", "anchor", "window", "alone"]]
+
+def _refined(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of one round's runs: those that repeat as a whole, and one of each text that needs another round."""
+    several = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    found = staged(found.join(broadcast_within(staged(several, "text_anchors"), 16), "anchor"), "text_shared")
+    texts = staged(found.groupBy("anchor", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("one")), "text_buckets")
+    equal = found.join(broadcast_within(texts.filter("n > 1").select("anchor", "whole"), 32), ["anchor", "whole"])
+    mixed = texts.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    return equal.select("id", "first", "last"), texts.join(mixed, "anchor").select("one.*")
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,44 +135,37 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).filter(
         F.col("id").isNotNull() & (F.length("text") >= LENGTH))
     kind = dict(texts.dtypes)["id"]
-    found = staged(texts.mapInPandas(_all_runs, f"id {kind}, first int, last int, anchor long, whole long"), "text_runs")
-
-    buckets = found.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("one"))
-    split = buckets.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    buckets = staged(buckets.join(split, "anchor", "left").filter("n > 1 or kinds > 1"), "text_buckets")
-
-    equal = found.join(broadcast_within(buckets.filter("n > 1").select("anchor", "whole"), 32), ["anchor", "whole"])
-
-    listed = buckets.filter("kinds > 1").groupBy("one.id").agg(
-        F.collect_list(F.struct("one.first", "one.last", "anchor", (F.col("n") == 1).alias("alone"))).alias("runs"))
-    listed = staged(listed, "text_listed")
-    count = listed.agg(F.sum(F.size("runs"))).first()[0] or 0
-    listed = F.broadcast(listed) if count * 40 <= BROADCAST_BYTES else listed
-    windows = staged(texts.join(listed, "id").mapInPandas(
-        _single_windows, f"id {kind}, start int, anchor long, window long, alone boolean"), "text_windows")
-    twice = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    single = windows.filter("alone").join(twice, ["anchor", "window"], "left_semi")
+    schema = f"id {kind}, first int, last int, anchor long, whole long"
+    none = F.lit(None).cast("array<int>")
+    listed, spans = texts.select("id", "text", none.alias("first"), none.alias("last")), []
+    for gram in GRAMS:
+        equal, open_runs = _refined(staged(listed.mapInPandas(_buckets(gram), schema), "text_runs"))
+        spans.append(equal)
+        by_id = staged(open_runs.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("r"))
+                       .select("id", F.col("r.first"), F.col("r.last")), "text_open")
+        listed = texts.join(_small(by_id, "first"), "id").select("id", "text", "first", "last")
 
     @F.pandas_udf("starts array<int>, ends array<int>")
     def merged(spans: pd.Series) -> pd.DataFrame:
         def merge(s: list) -> tuple:
-            pairs = np.array([(x["start"], x["end"]) for x in s])
+            pairs = np.array([(x["first"], x["last"] + LENGTH) for x in s])
             return _merged(pairs[:, 0], pairs[:, 1])
 
         return pd.DataFrame([merge(s) for s in spans], columns=range(2))
 
-    spans = equal.select("id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end")).union(
-        single.select("id", "start", (F.col("start") + LENGTH).alias("end")))
-    by_id = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    by_id = reduce(DataFrame.union, spans).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return by_id.select("id", merged("spans").alias("m")).select(F.col("id").alias(id_col), "m.starts", "m.ends")
 
 
+def _small(by_id: DataFrame, of: str) -> DataFrame:
+    """Mark a stored table of two integer arrays for broadcasting if it is small enough."""
+    size = by_id.agg(F.sum(F.size(of) * 8 + 64)).first()[0] or 0
+    return F.broadcast(by_id) if size <= BROADCAST_BYTES else by_id
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every document."""
-    spans = staged(repeated_spans(docs, id_col, text_col), "text_spans")
-    count = spans.agg(F.sum(F.size("starts") * 8 + 64)).first()[0] or 0
-    spans = F.broadcast(spans) if count <= BROADCAST_BYTES else spans
+    spans = _small(staged(repeated_spans(docs, id_col, text_col), "text_spans"), "starts")
 
     @F.pandas_udf("binary")
     def rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
