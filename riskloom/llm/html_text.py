@@ -119,7 +119,7 @@ class Page(HTMLParser):
                 texts.setdefault(path, []).append(text)
                 path = path.rpartition("/")[0]
         for path, parts in texts.items():
-            if path.count("/") > 2:  # below the body
+            if path.rpartition("/")[2].partition(".")[0] not in ("html", "body"):
                 yield path, _digest(" ".join(self.children.get(path, []))), _digest("\n".join(parts))
 
 

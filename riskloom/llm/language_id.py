@@ -88,7 +88,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict
             for text, lang in zip(rows["text"], rows["lang"], strict=True):
                 used, weight = space().weights(text)
                 total[lang][used] += weight / max(np.linalg.norm(weight), 1e-9)
-        yield pd.DataFrame({"lang": list(total), "vector": [(v @ space().trigram).tolist() for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "vector": [(v @ space().trigram).tolist() for v in total.values()]})
 
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     parts = known.mapInPandas(sums, "lang string, vector array<double>")

@@ -109,7 +109,8 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
         for rows in batches:
             for text, lang in zip(rows["text"], rows["lang"], strict=True):
                 total[lang] += np.concatenate(histograms(text, text.split()))
-        yield pd.DataFrame({"lang": list(total), "counts": [v.tolist() for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "counts": [v.tolist() for v in total.values()]})
 
     known = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     parts = known.select(utf8(text_col).alias("text"), F.col(lang_col).alias("lang")).mapInPandas(
