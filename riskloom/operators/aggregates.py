@@ -21,14 +21,15 @@ from riskloom.schema import KEY_NAMES, TRADE_ID, VALID_FROM, key_columns
 
 POINTS = "axisDetails.axisPoints"
 
-# Sensitivities are summed as exact decimals and reported as doubles, so a
-# total does not depend on the order in which partitions are added up.
-EXACT = "decimal(28,6)"
 
+def ordered_sum(c: Column) -> Column:
+    """Sum of ``c`` in ascending order of value, so equal sets of values give the very same double.
 
-def exact_sum(c: Column) -> Column:
-    """Sum of ``c`` as an exact decimal, returned as a double (null when all are null)."""
-    return F.sum(c.cast(EXACT)).cast("double")
+    It gathers the values of a group, so it suits small groups (one key, scenario and tenor); null when
+    all are null.
+    """
+    values = F.array_sort(F.collect_list(c))
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda total, v: total + v))
 
 
 def valued_points(points: Column | str = POINTS) -> Column:
@@ -38,11 +39,11 @@ def valued_points(points: Column | str = POINTS) -> Column:
 
 
 def document_point_total(points: Column | str = POINTS) -> Column:
-    """Exact (decimal) sum of a document's non-null point values; null when it has none."""
+    """Sum of a document's non-null point values; null when it has none."""
     return F.aggregate(
         valued_points(points),
-        F.lit(None).cast(EXACT),
-        lambda acc, p: (F.coalesce(acc, F.lit(0).cast(EXACT)) + p["measureValue"].cast(EXACT)).cast(EXACT),
+        F.lit(None).cast("double"),
+        lambda acc, p: F.coalesce(acc, F.lit(0.0)) + p["measureValue"],
     )
 
 
@@ -86,7 +87,7 @@ def totals_by(docs: DataFrame, *groups: Column | str) -> DataFrame:
     return docs.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum(document_point_count()).cast("long").alias("n_points"),
-        exact_sum(document_point_total()).alias("total_value"),
+        F.sum(document_point_total()).alias("total_value"),
     )
 
 
@@ -114,7 +115,7 @@ def sum_by_curve_tenor(docs: DataFrame) -> DataFrame:
     )
     value = F.col("point.measureValue")
     return points.groupBy("curve", "measure_name", F.col("point.xAxisPoints.label").alias("tenor")).agg(
-        exact_sum(value).alias("total_value"),
+        F.sum(value).alias("total_value"),
         F.count(value).alias("n_points"),
     )
 

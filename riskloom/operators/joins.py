@@ -99,8 +99,12 @@ def book_risk_on_date(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str
 
 def snapshot_for_trade_ids(risk: DataFrame, trade_ids: DataFrame, day: int, at: int,
                            id_col: str | None = None) -> DataFrame:
-    """One day as known at ``at`` for a (possibly very large) DataFrame of trade ids."""
-    return snapshot_at(restrict_to_trades(filter_valuation_date(risk, day), trade_ids, id_col), at)
+    """One day as known at ``at`` for a (possibly very large) DataFrame of trade ids.
+
+    The day is versioned as a whole, by the full key, and then restricted: versioning a side that is
+    already dealt out by trade id would leave all documents of a heavy trade to one task.
+    """
+    return restrict_to_trades(snapshot_at(filter_valuation_date(risk, day), at), trade_ids, id_col)
 
 
 def published_documents(risk: DataFrame, day: int, at: int) -> DataFrame:
@@ -173,6 +177,28 @@ def trades_with_documents(trades: DataFrame, risk: DataFrame, day: int, at: int,
     return joined.select(*[trades[c] for c in trades.columns], F.coalesce(F.col("measures"), empty).alias("measures"))
 
 
+def trade_payloads(trades: DataFrame, risk: DataFrame, day: int, at: int, book_ids: Sequence[str] | None = None,
+                   trade_path: str = TRADE_PATH, book_path: str = BOOK_PATH) -> DataFrame:
+    """Each trade document with n_measures and payload_bytes, the JSON size of what
+    :func:`trades_with_documents` nests.
+
+    Documents are sized one by one and the sizes added per trade, so a heavy trade never becomes one row.
+    The nested text is the trade's own JSON, the field name with brackets, and the documents with commas.
+    """
+    if book_ids is not None:
+        trades = filter_books(trades, book_ids, book_path)
+    docs = restrict_to_trades(published_documents(risk, day, at), trades.select(F.col(trade_path).alias("_tid")))
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in RECORD_FIELDS])))
+    sizes = docs.groupBy(F.col(TRADE_ID).alias("_size_trade_id")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(size.cast("long")).alias("_bytes"))
+    joined = trades.join(sizes, F.col(trade_path) == sizes["_size_trade_id"], "left")
+    own = F.octet_length(F.to_json(F.struct(*[trades[c] for c in trades.columns])))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    nested = F.coalesce(F.col("_bytes"), F.lit(0)) + F.greatest(n - 1, F.lit(0))
+    return joined.select(*[trades[c] for c in trades.columns], n.alias("n_measures"),
+                         (own + len(',"measures":[]') + nested).cast("long").alias("payload_bytes"))
+
+
 def count_book_risk(risk: DataFrame, trades: DataFrame, book_ids: Sequence[str], day: int,
                     trade_path: str = TRADE_PATH, book_path: str = BOOK_PATH) -> DataFrame:
     """Number of documents :func:`book_risk_on_date` returns (one row, 0 when none)."""

@@ -17,7 +17,7 @@ from riskloom.operators import filters, joins, versioning
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import BOOK_MEMBERS_CTE, HISTORY_CTE, SUMMARY_COLUMNS
 from riskloom.schema import TRADE_ID, summary_columns
-from riskloom.sources.tables import books, risk_drops, risk_leaves, trade_index
+from riskloom.sources.tables import books, read_table, risk_drops, risk_leaves, trade_index
 
 
 def filter_books(spark: SparkSession, base: str, book_ids: Sequence[str] = D.BOOKS) -> DataFrame:
@@ -236,7 +236,7 @@ s AS (
 
 # Sum of the non-null point values of a document; null when there are none.
 _DOC_TOTAL_SQL = (
-    "list_sum(list_filter(list_transform(axisDetails.axisPoints, lambda p: CAST(p.measureValue AS DECIMAL(28,6))), "
+    "list_sum(list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), "
     "lambda v: v IS NOT NULL))"
 )
 
@@ -346,20 +346,22 @@ def trade_measures_payload(spark: SparkSession, base: str, book_ids: Sequence[st
     is of plain JSON (nulls omitted), so it sizes a client transfer rather
     than any store's internal encoding.
     """
-    nested = joins.trades_with_documents(trade_index(spark, base), risk_drops(spark, base), day, at, book_ids)
-    return A.payload_size(nested, F.coalesce(F.sum(F.size("measures")), F.lit(0)).cast("long").alias("n_documents"))
+    sized = joins.trade_payloads(trade_index(spark, base), risk_drops(spark, base), day, at, book_ids)
+    return sized.agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.coalesce(F.sum("n_measures"), F.lit(0)).cast("long").alias("n_documents"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).cast("long").alias("total_bytes"),
+    ).withColumn("total_mib", F.col("total_bytes") / F.lit(1024.0 * 1024.0))
 
 
 def trade_payload_sizes(spark: SparkSession, base: str, day: int = D.DAY, at: int = D.PUBLISHED_AT) -> DataFrame:
     """Per trade document: its published documents and the JSON size of the nested trade."""
-    nested = joins.trades_with_documents(trade_index(spark, base), risk_drops(spark, base), day, at)
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in nested.columns])))
-    return nested.select(
+    return joins.trade_payloads(trade_index(spark, base), risk_drops(spark, base), day, at).select(
         "doc_id",
         F.col("index.tradeId").alias("trade_id"),
         F.col("index.bookId").alias("book_id"),
-        F.size("measures").alias("n_measures"),
-        size.cast("long").alias("payload_bytes"),
+        F.col("n_measures").cast("int").alias("n_measures"),
+        "payload_bytes",
     )
 
 
@@ -390,6 +392,40 @@ WHERE h.h_valid_to = 99991231235959 AND h.valuationDate BETWEEN 20240328 AND 202
 GROUP BY 1, 2, 3"""
 
 
+def book_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
+    """Per book and measure, the days whose final known total exceeds the book's limit in size.
+
+    Of several limits for a book and measure the least holds; books without one are left out.  Totals are
+    built per trade first, so a trade held in several books is added up once.
+    """
+    current = versioning.current_versions(risk_leaves(spark, base, points=("measureValue",)))
+    by_trade = current.where(F.col("valuationDate").isNotNull()).groupBy(
+        F.col(TRADE_ID).alias("trade_id"), F.col("measure.name").alias("measure_name"),
+        F.col("valuationDate").alias("valuation_date"),
+    ).agg(F.sum(A.document_point_total()).alias("value"))
+    limits = read_table(spark, base, "book_limits").groupBy("book_id", "measure_name").agg(
+        F.min("limit").alias("limit_value"))
+    totals = by_trade.join(A.trade_books(trade_index(spark, base)), "trade_id").groupBy(
+        "book_id", "measure_name", "valuation_date").agg(F.sum("value").alias("total_value"))
+    return totals.join(limits, ["book_id", "measure_name"]).where(F.abs("total_value") > F.col("limit_value"))
+
+
+BOOK_LIMIT_BREACHES_SQL = f"""
+WITH {HISTORY_CTE},
+tb AS (SELECT DISTINCT "index".tradeId AS trade_id, "index".bookId AS book_id FROM trade_index
+       WHERE "index".tradeId IS NOT NULL AND "index".bookId IS NOT NULL),
+l AS (SELECT book_id, measure_name, min("limit") AS limit_value FROM book_limits GROUP BY 1, 2),
+t AS (
+  SELECT tb.book_id, h.measure.name AS measure_name, h.valuationDate AS valuation_date,
+         sum({_DOC_TOTAL_SQL}) AS total_value
+  FROM h JOIN tb ON h.riskSource.tradeId = tb.trade_id
+  WHERE h.h_valid_to = 99991231235959 AND h.valuationDate IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT t.book_id, t.measure_name, t.valuation_date, t.total_value, l.limit_value
+FROM t JOIN l ON l.book_id = t.book_id AND l.measure_name = t.measure_name
+WHERE abs(t.total_value) > l.limit_value"""
+
+
 def desk_day_over_day_changes(spark: SparkSession, base: str, first_day: int = D.RANGE_FIRST_DAY,
                               last_day: int = D.RANGE_LAST_DAY) -> DataFrame:
     """Per desk and measure, each business day's final total and its move from the previous one.
@@ -411,7 +447,7 @@ def desk_day_over_day_changes(spark: SparkSession, base: str, first_day: int = D
     docs = current.join(trade_desks, current[TRADE_ID] == trade_desks["trade_id"], "inner")
     daily = docs.groupBy(
         "desk", F.col("measure.name").alias("measure_name"), F.col("valuationDate").alias("valuation_date")
-    ).agg(A.exact_sum(A.document_point_total()).alias("total_value"))
+    ).agg(F.sum(A.document_point_total()).alias("total_value"))
     w = Window.partitionBy("desk", "measure_name").orderBy("valuation_date")
     return daily.withColumn("previous_value", F.lag("total_value").over(w)).withColumn(
         "change", F.col("total_value") - F.col("previous_value")

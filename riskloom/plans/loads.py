@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import versioning
 from riskloom.functions.validity import known_at
-from riskloom.operators.joins import BROADCAST_ID_LIMIT, book_risk_as_of, broadcast_if_small
+from riskloom.operators.joins import (
+    BROADCAST_ID_LIMIT,
+    book_risk_as_of,
+    book_trade_ids,
+    broadcast_if_small,
+    restrict_to_trades,
+)
+from riskloom.plans import books
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE, OPEN_SQL, SUMMARY_COLUMNS, delivered_report
-from riskloom.schema import DROP_DAY, MEASURE_NAME, TRADE_ID, VALUATION_DATE, summary_columns
+from riskloom.schema import DROP_DAY, MEASURE_NAME, TRADE_ID, VALID_FROM, VALID_TO, VALUATION_DATE, summary_columns
 from riskloom.session import work_path
 from riskloom.sources import sinks
-from riskloom.sources.drops import conform, select_drop_days
+from riskloom.sources.drops import conform, day_folders, select_drop_days
+from riskloom.sources.raw import parse_lines
 from riskloom.sources.tables import risk_drops, trade_id_lists, trade_index
 
 
@@ -37,13 +45,16 @@ def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col:
     dropped first, so applying a batch again after a failure replaces its own
     rows instead of duplicating them; closing is idempotent.
     """
-    if not sinks.path_exists(spark, target):
+    sinks.finish_replacements(spark, target)
+    if not sinks.has_history(spark, target):
         sinks.bulk_append(batch, target)
         return
     # The batch is read several times (its days, its key starts, the append).
     batch = batch.persist()
     try:
         days = [r[0] for r in batch.select(VALUATION_DATE).distinct().collect()]
+        if not days:
+            return
         stored = sinks.read_history(spark, target).where(sinks.days_filter(days)).select(*batch.columns)
         if load_col is not None:
             own = batch.select(load_col).distinct()
@@ -78,7 +89,8 @@ def drop_versioned_load(spark: SparkSession, base: str, target: str | None = Non
     target = target or work_path(spark, "drop_versioned_load")
     drops = risk_drops(spark, base)
     days = sorted(r[0] for r in drops.select(DROP_DAY).distinct().collect())
-    if sinks.path_exists(spark, target):
+    sinks.finish_replacements(spark, target)
+    if sinks.has_history(spark, target):
         loaded = sinks.read_history(spark, target).agg(F.max(DROP_DAY)).first()[0]
         if loaded is not None:
             days = [d for d in days if d >= loaded]
@@ -125,11 +137,55 @@ def stored_day_snapshot(spark: SparkSession, base: str, target: str | None = Non
     clients would query a maintained history.
     """
     target = target or work_path(spark, "stored_day_snapshot")
-    if not sinks.path_exists(spark, target):
-        sinks.replace_collection(versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY])), target)
+    _ensure_history(spark, base, target)
     return history_day_snapshot(spark, target, day, at)
 
 
+def _ensure_history(spark: SparkSession, base: str, target: str) -> None:
+    """Store the rebuilt history at ``target`` unless it holds one."""
+    if not sinks.has_history(spark, target):
+        sinks.replace_collection(versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY])), target)
+
+
+def stored_book_risk_as_of(spark: SparkSession, base: str, target: str | None = None,
+                           book_ids: Sequence[str] = D.BOOKS, from_before: int = D.AT,
+                           to_after: int = D.AT) -> DataFrame:
+    """Risk of the books' trades valid across the bounds, answered from the stored history.
+
+    The history is stored first when ``target`` holds none; later reports on
+    the same target reuse it.  The report is one filtered scan and a semi-join.
+    """
+    target = target or work_path(spark, "stored_book_risk_as_of")
+    _ensure_history(spark, base, target)
+    stored = sinks.read_history(spark, target).where(
+        (F.col(VALID_FROM) < F.lit(from_before)) & (F.col(VALID_TO) > F.lit(to_after)))
+    ids = book_trade_ids(trade_index(spark, base), book_ids)
+    return restrict_to_trades(stored, ids).select(*summary_columns())
+
+
+def json_folder_load(spark: SparkSession, folder: str, target: str, start_day: int, num_days: int,
+                     expire: bool = True) -> DataFrame:
+    """Load consecutive dated folders of JSON-lines files into the history, one day after the other.
+
+    Each day closes the stored open versions of its keys before it is
+    appended; with ``expire`` off it is only appended.  A missing folder fails
+    before anything is loaded.  Lines that are not one complete JSON object
+    give no document.  Returns the stored history.
+    """
+    paths = [(int(d), f"{folder.rstrip('/')}/{d}") for d in day_folders(start_day, num_days)]
+    missing = [path for _, path in paths if not sinks.path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"drop folders missing: {missing}")
+    for day, path in paths:
+        lines = parse_lines(spark.read.text(path), keep=(), line_col="value").where("well_formed")
+        batch = conform(lines.withColumn(DROP_DAY, F.lit(day)), extra=[DROP_DAY])
+        if expire:
+            versioned_load(spark, batch, target)
+        else:
+            sinks.bulk_append(batch, target)
+    return sinks.read_history(spark, target).select(*summary_columns(), DROP_DAY)
+
+
 def history_day_snapshot(spark: SparkSession, history: str, day: int, at: int) -> DataFrame:
     """Rows of a stored history for ``day`` known at ``at`` (one pruned partition)."""
     stored = sinks.read_history(spark, history).where(F.col(VALUATION_DATE) == F.lit(day))
@@ -156,14 +212,15 @@ def bucketed_trade_lookup(spark: SparkSession, base: str, path: str | None = Non
                           buckets: int = 64, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
     """Every stored document of the requested trade ids, read from the trade-bucketed layout.
 
-    The layout is written first (a catalog table bucketed and sorted by
-    trade id).  The requested ids are semi-joined on ``trade_id``: a small id
+    The layout (a catalog table bucketed and sorted by trade id) is written
+    first unless ``table`` names one that exists.  The requested ids are semi-joined on ``trade_id``: a small id
     set is broadcast after a count; a large one is shuffled into the table's
     buckets while the stored side is read bucket by bucket, unshuffled.
     """
     path = path or work_path(spark, "bucketed_trade_lookup")
     table = table or "risk_by_trade_" + path.rstrip("/").rsplit("/", 1)[-1]
-    sinks.write_bucketed_by_trade(conform(risk_drops(spark, base), extra=[DROP_DAY]), table, path, buckets)
+    if not spark.catalog.tableExists(table):
+        sinks.write_bucketed_by_trade(conform(risk_drops(spark, base), extra=[DROP_DAY]), table, path, buckets)
     ids = trade_id_lists(spark, base).select(F.col("tradeId").alias("trade_id")).where(F.col("trade_id").isNotNull())
     ids = broadcast_if_small(ids.distinct(), broadcast_limit)
     return spark.table(table).join(ids, "trade_id", "left_semi").select(*summary_columns())
@@ -192,6 +249,8 @@ def book_risk_export(spark: SparkSession, base: str, path: str | None = None,
 
 
 # Equivalent SQL of the stored results.
+STORED_BOOK_RISK_AS_OF_SQL = books.BOOK_RISK_AS_OF_SQL
+
 STORED_DAY_SNAPSHOT_SQL = (
     f"WITH {HISTORY_CTE}\nSELECT {SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h\n"
     "WHERE valuationDate = 20240315 AND validFrom <= 20240315200000 AND h_valid_to > 20240315200000"

@@ -211,7 +211,11 @@ FROM risk_drops GROUP BY 1 HAVING count(*) / (SELECT count(*) FROM risk_drops) >
 
 def sample_documents(spark: SparkSession, base: str, fraction: float = D.SAMPLE_FRACTION,
                      seed: int = D.SAMPLE_SEED) -> DataFrame:
-    """A reproducible Bernoulli sample of the delivered documents."""
-    return risk_drops(spark, base).sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        *summary_columns()
-    )
+    """A reproducible Bernoulli sample of the delivered documents.
+
+    Each row is drawn by a hash of its file and its place there, so the sample does not depend on how the
+    files are split into tasks, and identical rows are drawn independently.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.pmod(place, F.lit(1_000_000_000)) < F.lit(round(fraction * 1_000_000_000))
+    return risk_drops(spark, base).where(drawn).select(*summary_columns())

@@ -80,7 +80,7 @@ def raw_lines_quarantine(spark: SparkSession, base: str, target: str | None = No
         bad.write.mode("append").partitionBy("drop_day").parquet(f"{target}/quarantine")
     finally:
         judged.unpersist()
-    return spark.read.parquet(f"{target}/quarantine").select("line_id", "reason")
+    return spark.read.schema("line_id bigint, reason string").parquet(f"{target}/quarantine")
 
 
 RAW_LINES_QUARANTINE_SQL = f"""
@@ -105,7 +105,7 @@ def raw_drop_versioned_load(spark: SparkSession, base: str, target: str | None =
     batch is appended; only the touched business days are rewritten.
     """
     target = target or work_path(spark, "raw_drop_versioned_load")
-    if not sinks.path_exists(spark, target):
+    if not sinks.has_history(spark, target):
         stored = versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY]))
         sinks.replace_collection(stored, target)
     judged = triage(parse_lines(raw_lines(spark, base)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.validity import known_at
 from riskloom.operators import aggregates as A
 from riskloom.operators import anomalies, filters, versioning
 from riskloom.plans import defaults as D
@@ -45,7 +46,7 @@ p AS (
   FROM h WHERE {where}
 )
 SELECT curve, measure_name, pt.xAxisPoints.label AS tenor,
-       CAST(sum(CAST(pt.measureValue AS DECIMAL(28,6))) AS DOUBLE) AS total_value,
+       CAST(sum(pt.measureValue) AS DOUBLE) AS total_value,
        count(pt.measureValue) AS n_points
 FROM p WHERE pt IS NOT NULL
 GROUP BY 1, 2, 3"""
@@ -70,7 +71,7 @@ def scenario_day_report(spark: SparkSession, base: str, day: int = D.DAY, at: in
 
 
 _DOC_VALUES = (
-    "list_filter(list_transform(axisDetails.axisPoints, lambda p: CAST(p.measureValue AS DECIMAL(28,6))), "
+    "list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), "
     "lambda v: v IS NOT NULL)"
 )
 
@@ -136,8 +137,8 @@ def eod_intraday_reconciliation(spark: SparkSession, base: str, day: int = D.DAY
     snap = versioning.snapshot_at(day_risk, at)
     total = A.document_point_total()
     out = snap.groupBy(F.col(TRADE_ID).alias("trade_id"), F.col("measure.name").alias("measure_name")).agg(
-        A.exact_sum(F.when(F.col(DESCRIPTION) == "EOD", total)).alias("eod_value"),
-        A.exact_sum(F.when(F.col(DESCRIPTION) == "INTRADAY", total)).alias("intraday_value"),
+        F.sum(F.when(F.col(DESCRIPTION) == "EOD", total)).alias("eod_value"),
+        F.sum(F.when(F.col(DESCRIPTION) == "INTRADAY", total)).alias("intraday_value"),
     )
     return out.withColumn("difference", F.col("eod_value") - F.col("intraday_value"))
 
@@ -155,31 +156,37 @@ WHERE valuationDate = 20240315 AND validFrom <= 20240315235959 AND h_valid_to >
 GROUP BY 1, 2"""
 
 
+def _known_at_either(day_risk: DataFrame, t1: int, t2: int) -> DataFrame:
+    """Versioned documents known at ``t1`` or ``t2``, with a flag for each instant."""
+    flagged = versioning.rebuild_history(day_risk).withColumns({
+        "_in1": F.coalesce(known_at(t1), F.lit(False)), "_in2": F.coalesce(known_at(t2), F.lit(False))})
+    return flagged.where(F.col("_in1") | F.col("_in2"))
+
+
 def measure_value_changes(spark: SparkSession, base: str, day: int = D.DAY, t1: int = D.T1,
                           t2: int = D.T2) -> DataFrame:
     """Per key, scenario and tenor, how one day's known sensitivity moved from ``t1`` to ``t2``.
 
-    Both snapshots are tagged and exploded together, then one aggregation
-    totals each side; groups whose totals are equal (null-safely) are dropped.
+    The day is versioned once and each document marked as known at either
+    instant; one aggregation totals both sides.  Values are added in order of
+    size, so a group whose values did not change has equal totals and is dropped.
     """
     day_risk = filters.filter_valuation_date(risk_leaves(spark, base, points=TENOR_POINTS), day)
-    both = versioning.snapshot_at(day_risk, t1).withColumn("_side", F.lit(1)).unionByName(
-        versioning.snapshot_at(day_risk, t2).withColumn("_side", F.lit(2))
-    )
     points = A.explode_points(
-        both,
+        _known_at_either(day_risk, t1, t2),
         F.col(TRADE_ID).alias("trade_id"),
         F.col(DESCRIPTION).alias("description"),
         F.col("measure.name").alias("measure_name"),
         F.col("scenario.name").alias("scenario_name"),
-        "_side",
+        "_in1",
+        "_in2",
     ).where(F.col("point").isNotNull())
     value = F.col("point.measureValue")
     out = points.groupBy(
         "trade_id", "description", "measure_name", "scenario_name", F.col("point.xAxisPoints.label").alias("tenor")
     ).agg(
-        A.exact_sum(F.when(F.col("_side") == 1, value)).alias("value_t1"),
-        A.exact_sum(F.when(F.col("_side") == 2, value)).alias("value_t2"),
+        A.ordered_sum(F.when(F.col("_in1"), value)).alias("value_t1"),
+        A.ordered_sum(F.when(F.col("_in2"), value)).alias("value_t2"),
     )
     return out.where(~F.col("value_t1").eqNullSafe(F.col("value_t2"))).withColumn(
         "change", F.col("value_t2") - F.col("value_t1")
@@ -198,8 +205,8 @@ p AS (
 ),
 g AS (
   SELECT trade_id, description, measure_name, scenario_name, pt.xAxisPoints.label AS tenor,
-         CAST(sum(CAST(pt.measureValue AS DECIMAL(28,6))) FILTER (WHERE in1) AS DOUBLE) AS value_t1,
-         CAST(sum(CAST(pt.measureValue AS DECIMAL(28,6))) FILTER (WHERE in2) AS DOUBLE) AS value_t2
+         list_sum(list_sort(list(pt.measureValue) FILTER (WHERE in1 AND pt.measureValue IS NOT NULL))) AS value_t1,
+         list_sum(list_sort(list(pt.measureValue) FILTER (WHERE in2 AND pt.measureValue IS NOT NULL))) AS value_t2
   FROM p WHERE pt IS NOT NULL AND (in1 OR in2)
   GROUP BY 1, 2, 3, 4, 5
 )
@@ -209,18 +216,10 @@ SELECT *, value_t2 - value_t1 AS change FROM g WHERE value_t1 IS DISTINCT FROM v
 def snapshot_changes(spark: SparkSession, base: str, day: int = D.DAY, t1: int = D.T1,
                      t2: int = D.T2) -> DataFrame:
     """Documents (source id and start) that entered or left the day's known picture."""
-    day_risk = filters.filter_valuation_date(risk_leaves(spark, base), day)
-
-    def ids(at: int, side: int) -> DataFrame:
-        return versioning.snapshot_at(day_risk, at).select(
-            F.col("riskSource.sourceIdentifier").alias("source_id"),
-            F.col("validFrom").alias("valid_from"),
-            F.lit(side).alias("_side"),
-        )
-
-    sides = ids(t1, 1).unionByName(ids(t2, 2)).groupBy("source_id", "valid_from").agg(
-        F.max(F.col("_side") == 1).alias("_in1"), F.max(F.col("_side") == 2).alias("_in2")
-    )
+    known = _known_at_either(filters.filter_valuation_date(risk_leaves(spark, base), day), t1, t2)
+    sides = known.groupBy(
+        F.col("riskSource.sourceIdentifier").alias("source_id"), F.col("validFrom").alias("valid_from")
+    ).agg(F.max("_in1").alias("_in1"), F.max("_in2").alias("_in2"))
     return sides.where(F.col("_in1") != F.col("_in2")).select(
         "source_id", "valid_from", F.when(F.col("_in1"), "removed").otherwise("added").alias("change")
     )

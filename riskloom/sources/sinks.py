@@ -3,8 +3,9 @@
 The history is Parquet partitioned by ``valuationDate``.  A new version only
 ever closes versions of its own business day (the day is part of the version
 key), so every update rewrites just the days a batch touches, using dynamic
-partition overwrite.  Updates are staged first and copied over the touched
-days only once the staged write has succeeded.
+partition overwrite.  Updates are staged beside the target first and copied
+over the touched days only once the staged write has succeeded.  If a copy is
+interrupted, the next load finishes it before it reads the target.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schema import MEASURE_NAME, RECORD_FIELDS, TRADE_ID, VALUATION_DATE
-from riskloom.session import checkpoint_root
 
 PARTITION = VALUATION_DATE
 
+# Parts in which each bucket of the trade layout is written.
+PARTS = 4
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,6 +35,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, oldest first; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return [f.getPath().getName() for f in sorted(found, key=lambda f: f.getModificationTime())]
+
+
+def has_history(spark: SparkSession, target: str) -> bool:
+    """Whether a load has stored any business day; a folder that a failed first write left has none."""
+    return any(name.startswith(f"{PARTITION}=") for name in _children(spark, target))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _fs(spark, path)
@@ -92,17 +107,38 @@ def overwrite_days(df: DataFrame, target: str) -> None:
 
 
 def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """Write ``df`` to a staging folder, then replace its business days in ``target``.
+    """Write ``df`` to a staging folder beside ``target``, then replace its business days there.
 
-    The staged copy is kept until the overwrite has succeeded, so a failure
-    in between leaves a complete copy of the new days to recover from.
+    The staged copy is kept until the overwrite has succeeded.  Callers that
+    read ``target`` first call :func:`finish_replacements` before they do.
     """
-    staging = f"{checkpoint_root(spark)}/riskloom/staging/{uuid.uuid4().hex}"
+    staging = f"{_staging_root(target)}/{uuid.uuid4().hex}"
     cluster_by_day(df).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-    overwrite_days(read_history(spark, staging).select(*df.columns), target)
+    if has_history(spark, staging):
+        overwrite_days(read_history(spark, staging).select(*df.columns), target)
     remove_own_folder(spark, staging)
 
 
+def _staging_root(target: str) -> str:
+    return target.rstrip("/") + ".staged"
+
+
+def finish_replacements(spark: SparkSession, target: str) -> None:
+    """Copy the staged days of interrupted replacements over ``target`` (again).
+
+    A staged copy counts once its write has succeeded; repeating a
+    replacement gives the same days.  Finished copies are marked, not removed.
+    """
+    for name in _children(spark, _staging_root(target)):
+        staging = f"{_staging_root(target)}/{name}"
+        inside = _children(spark, staging)
+        if "_SUCCESS" in inside and "_REPLACED" not in inside:
+            if has_history(spark, staging):
+                overwrite_days(read_history(spark, staging), target)
+            fs, marker = _fs(spark, f"{staging}/_REPLACED")
+            fs.create(marker).close()
+
+
 def export_json_lines(df: DataFrame, path: str, fields: Sequence[str] = RECORD_FIELDS) -> None:
     """Write each row's record fields as one JSON object per text line.
 
@@ -118,9 +154,13 @@ def write_bucketed_by_trade(df: DataFrame, table: str, path: str, buckets: int =
 
     Bucketing needs a top-level column, so ``trade_id`` copies
     ``riskSource.tradeId`` (nulls kept).  Joins and lookups on ``trade_id``
-    then read one bucket and need no shuffle of this side.
+    then read one bucket and need no shuffle of this side.  Rows are dealt to
+    their buckets before the write, each bucket in ``PARTS`` parts that split
+    a heavy trade, so the number of files does not grow with the input's tasks.
     """
+    part = F.pmod(F.xxhash64("riskSource.sourceIdentifier", "validFrom", "scenario.name"), F.lit(PARTS))
     (df.withColumn("trade_id", F.col(TRADE_ID))
+       .repartition(buckets * PARTS, F.pmod(F.hash("trade_id"), F.lit(buckets)), part)
        .write.mode("overwrite").format("parquet").option("path", path)
        .bucketBy(buckets, "trade_id").sortBy("trade_id")
        .saveAsTable(table))

@@ -43,11 +43,16 @@ EVERY_15_MINUTES = "15 minutes"
 
 def drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet", schema: str = DROP_DDL,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of delivered documents from files landing under ``landing``."""
+    """A stream of delivered documents from files landing under ``landing``.
+
+    Documents that carry no drop day get the date of the folder their file landed in.
+    """
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8})/[^/]*$", 1)
+    day = F.coalesce(F.col(DROP_DAY), F.when(folder != "", folder).cast("int"))
+    return reader.load(landing).withColumn(DROP_DAY, day)
 
 
 def raw_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -89,7 +94,8 @@ class VersionedLoader:
             if not days:
                 return days
             merged = rows
-            if sinks.path_exists(spark, self.target):
+            sinks.finish_replacements(spark, self.target)
+            if sinks.has_history(spark, self.target):
                 stored = (
                     sinks.read_history(spark, self.target)
                     .where(sinks.days_filter(days))
@@ -133,7 +139,7 @@ class ScenarioTotalsUpdater(VersionedLoader):
             F.col("measure.name").alias("measure_name"),
         ).agg(
             F.count(F.lit(1)).alias("n_documents"),
-            A.exact_sum(A.document_point_total()).alias("total_value"),
+            F.sum(A.document_point_total()).alias("total_value"),
         )
         markers = spark.createDataFrame([(d,) for d in days], f"{VALUATION_DATE} int").select(
             VALUATION_DATE,
@@ -173,6 +179,11 @@ class RawLineTriage:
             judged.unpersist()
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Quarantined lines with their reasons; empty when every line was good."""
+    return spark.read.schema(f"{RAW_LINE_DDL}, reason string, {LOAD_ID} string").parquet(quarantine)
+
+
 def start(stream: DataFrame, writer, checkpoint: str, name: str | None = None,
           trigger: str = EVERY_15_MINUTES, available_now: bool = False) -> StreamingQuery:
     """Start a ``foreachBatch`` query; ``available_now`` drains what has landed and stops."""

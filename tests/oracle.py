@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("risk_drops", "trade_index", "trade_id_lists", "raw_lines", "books")
+TABLES = ("risk_drops", "trade_index", "trade_id_lists", "raw_lines", "books", "book_limits")
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
