@@ -145,6 +145,13 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int = PERCENT, words: i
     return both.filter(similar("set_a", "set_b")).select("a", "b")
 
 
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that their bitmaps allow to be similar."""
+    x, y = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
+    both = pairs.join(x, "a").join(y, "b")
+    return both.filter(_may_be_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
+
+
 def _first_partners(shared: DataFrame) -> DataFrame:
     """For each document, the typical document that it shares most prefix shingles with."""
     counted = shared.filter(F.col("id") != F.col("pivot")).groupBy("id", "pivot").agg(F.count("*").alias("n"))
@@ -167,14 +174,16 @@ def _open_pairs(shared: DataFrame, joined: DataFrame, sets: DataFrame, percent:
         .filter("mixed").withColumn("guest", F.col("component") != F.col("home"))
         .select("token", "id", "n", "shared", "inner", "component", "guest")
     )
-    rows = staged(rows, "jaccard_open").join(sets, "id")
+    # Rows are many, so only small sets carry their bitmap here; pairs of larger ones are compared afterwards.
+    short = F.when(F.size("set.bits") <= LEAST_BITS // 64, F.col("set.bits")).alias("bits")
+    rows = staged(rows, "jaccard_open").join(sets.select("id", F.struct("set.n", short).alias("set")), "id")
     x, y = rows.filter("guest").alias("x"), rows.alias("y")
     small_first = F.struct("x.n", "x.id") < F.struct("y.n", "y.id")
     pick = lambda c: F.when(small_first, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                    & (~F.col("y.guest") | (F.col("x.id") < F.col("y.id"))) & pick("inner")
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                   & _may_be_similar(F.col("x.set"), F.col("y.set"), percent))
+                   & F.coalesce(_may_be_similar(F.col("x.set"), F.col("y.set"), percent), F.lit(True)))
     return (
         pairs.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .agg(F.count("*").alias("found"), F.min(F.least("x.shared", "y.shared")).alias("asked"))
@@ -214,11 +223,9 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percen
     shared = staged(shared, "jaccard_shared")
 
     sets = sizes.select("id", F.struct("n", "bits").alias("set"))
-    partners = staged(_first_partners(shared), "jaccard_partners")
-    x, y = (sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    partners = partners.join(x, "a").join(y, "b").filter(_may_be_similar(F.col("set_a"), F.col("set_b"), percent))
-    joined = connect(verified(texts, staged(partners.select("a", "b"), "jaccard_partners"), percent, words))
-    pairs = staged(_open_pairs(shared, joined, sets, percent), "jaccard_pairs")
+    partners = staged(_likely(_first_partners(shared), sets, percent), "jaccard_partners")
+    joined = connect(verified(texts, partners, percent, words))
+    pairs = staged(_likely(_open_pairs(shared, joined, sets, percent), sets, percent), "jaccard_pairs")
     rest = verified(texts, pairs, percent, words)
     near = joined.select(F.col("component").alias("a"), F.col("id").alias("b"))
     components = connect(rest.union(near).union(copies))
