@@ -80,7 +80,7 @@ def raw_lines_quarantine(spark: SparkSession, base: str, target: str | None = No
         bad.write.mode("append").partitionBy("drop_day").parquet(f"{target}/quarantine")
     finally:
         judged.unpersist()
-    return spark.read.schema("line_id bigint, reason string").parquet(f"{target}/quarantine")
+    return spark.read.schema("line_id bigint, reason string").parquet(f"{target}/quarantine").select("line_id", "reason")
 
 
 RAW_LINES_QUARANTINE_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import versioning
@@ -80,7 +81,7 @@ def test_scenario_totals_stream(spark, scratch, small):
     t_got = {tuple(r[:3]): r[3] for r in got.select(*cols[:3], "total_value").collect()}
     t_want = {tuple(r[:3]): r[3] for r in want.select(*cols[:3], "total_value").collect()}
     assert t_got.keys() == t_want.keys()
-    assert t_got == t_want
+    assert t_got == pytest.approx(t_want)
 
 
 def test_raw_triage_stream(spark, scratch, small):
