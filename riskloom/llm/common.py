@@ -13,6 +13,9 @@ from riskloom.session import work_path
 #: Byte size up to which a side of a join may be broadcast.
 BROADCAST_BYTES = 32 << 20
 
+#: Rows that Python workers take at once while a table is staged; texts and shingle sets are large values.
+BATCH_ROWS = 1000
+
 _CHUNK = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 
@@ -36,9 +39,14 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
     It cuts the lineage: a lost executor costs the tasks it ran, not the steps before.
     """
-    path = work_path(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path, rows = df.sparkSession, work_path(df.sparkSession, job), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(rows, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:

@@ -42,7 +42,7 @@ class Space:
         other = 27 + low % (SYMBOLS - 27)
         ascii_letter = (low >= 97) & (low <= 122)
         self.symbol = np.where(letters, np.where(ascii_letter, low - 96, other), 0).astype(np.int32)
-        signs = np.random.default_rng(20).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+        signs = np.random.default_rng(20).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
         first, second = np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1)
         pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
         self.trigram = (pairs * signs[None]).reshape(-1, DIMENSIONS)
@@ -63,7 +63,11 @@ class Space:
     def profile(self, text: str) -> np.ndarray | None:
         """The text's bundled vector; None without letters."""
         used, weight = self.weights(text)
-        return weight @ self.trigram[used] if len(used) else None
+        return self.bundled(used, weight) if len(used) else None
+
+    def bundled(self, used: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Sum of the vectors of the trigrams ``used``, each times its weight."""
+        return weight.astype(np.float32) @ self.trigram[used].astype(np.float32)
 
 
 _space: list[Space] = []
@@ -89,7 +93,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict
                 used, weight = space().weights(text)
                 total[lang][used] += weight / max(np.linalg.norm(weight), 1e-9)
         if total:
-            yield pd.DataFrame({"lang": list(total), "vector": [(v @ space().trigram).tolist() for v in total.values()]})
+            vectors = [space().bundled(np.flatnonzero(v), v[v != 0]).tolist() for v in total.values()]
+            yield pd.DataFrame({"lang": list(total), "vector": vectors})
 
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     parts = known.mapInPandas(sums, "lang string, vector array<double>")
