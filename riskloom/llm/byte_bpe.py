@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Encodings of pre-tokens that a worker remembers, and the longest pre-token among them.
-_REMEMBERED, _LONGEST = 400_000, 40
+_REMEMBERED, _LONGEST = 200_000, 40
 
 #: One printable character per byte, none of them white space or sentencepiece's own mark.
 _CHARS = [chr(0x100 + b) for b in range(256)]
@@ -74,10 +74,9 @@ def model_bytes(tokens: list[bytes]) -> bytes:
 
 
 class Codec:
-    """Encodes and decodes single texts; one per Python worker."""
+    """Encodes single texts; one per Python worker."""
 
     def __init__(self, tokens: list[bytes]) -> None:
-        self.tokens = tokens
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
         self.split = regex.compile(PATTERN).findall
         # A pre-token that is itself in the vocabulary is that one token.
@@ -105,8 +104,9 @@ class Codec:
                 del self.known[p]
         return out
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decoded(ids: bytes, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 _codecs: dict[int, Codec] = {}
@@ -138,9 +138,8 @@ def decode(docs: DataFrame, tokens: list[bytes], ids_col: str = "ids", bytes_col
 
     @F.pandas_udf("binary")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
         for ids in batches:
-            yield pd.Series([codec.decode(i) for i in ids], dtype=object)
+            yield pd.Series([decoded(i, shared.value) for i in ids], dtype=object)
 
     return docs.withColumn(bytes_col, texts(F.coalesce(F.col(ids_col), F.lit(b""))))
 
