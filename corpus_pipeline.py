@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import byte_bpe, decontamination, jaccard_join, language_id, secret_scan
-from riskloom.llm.common import staged, table
+from riskloom.llm.common import staged, table, utf8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +38,18 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, lang, source, the token ids (little-endian unsigned 32-bit), their number, and whether they decode
-    to the very text."""
+    to the very text.
+
+    The ids are written before they are decoded, so that a task runs one Python worker at a time.
+    """
     vocabulary = byte_bpe.vocabulary()
-    both = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    digest = F.sha2(utf8("text"), 256).alias("digest")
+    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    encoded = staged(encoded.select("doc_id", "lang", "source", "ids", digest), "pipeline_ids")
+    exact = F.sha2("decoded", 256) == F.col("digest")
     count = F.expr("cast(length(ids) div 4 as bigint)")
-    return both.select("doc_id", "lang", "source", "ids", count.alias("n_tokens"), exact.alias("exact"))
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id", "lang", "source", "ids", count.alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [

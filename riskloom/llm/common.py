@@ -13,8 +13,8 @@ from riskloom.session import work_path
 #: Byte size up to which a side of a join may be broadcast.
 BROADCAST_BYTES = 32 << 20
 
-#: Rows that Python workers take at once while a table is staged; texts and shingle sets are large values.
-BATCH_ROWS = 1000
+#: Rows and bytes that Python workers take at once while a table is staged; texts and shingle sets are large values.
+BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
 
 _CHUNK = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
@@ -39,13 +39,16 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
     It cuts the lineage: a lost executor costs the tasks it ran, not the steps before.
     """
-    spark, path, rows = df.sparkSession, work_path(df.sparkSession, job), "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(rows)
-    spark.conf.set(rows, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    spark, path = df.sparkSession, work_path(df.sparkSession, job)
+    limits = {"maxRecordsPerBatch": BATCH_ROWS, "maxBytesPerBatch": BATCH_BYTES}
+    before = {f"spark.sql.execution.arrow.{k}": spark.conf.get(f"spark.sql.execution.arrow.{k}") for k in limits}
+    for key, limit in zip(before, limits.values(), strict=True):
+        spark.conf.set(key, limit)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(rows, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

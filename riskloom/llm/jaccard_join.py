@@ -122,19 +122,9 @@ def _prefixes(percent: int, words: int, counts: np.ndarray):
 def verified(docs: DataFrame, pairs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """The ``pairs`` (a, b) of ids whose whole shingle sets are similar.  ``docs`` has id and text."""
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t, words).tobytes() for t in texts], dtype=object)
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def check(x: bytes, y: bytes) -> bool:
-            both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-            both.sort()
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            return 100 * common >= percent * (len(both) - common)
-
-        return pd.Series([check(x, y) for x, y in zip(left, right, strict=True)], dtype=bool)
+        return pd.Series([shingle_hashes(t, words).view(np.int64) for t in texts], dtype=object)
 
     def sets(side: str) -> DataFrame:
         wanted = pairs.select(F.col(side).alias("id")).distinct()
@@ -142,7 +132,8 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int = PERCENT, words: i
             F.col("id").alias(side), shingles("text").alias(f"set_{side}"))
 
     both = pairs.join(sets("b"), "b").join(sets("a"), "a")
-    return both.filter(similar("set_a", "set_b")).select("a", "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.filter((100 + percent) * common >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
