@@ -29,7 +29,8 @@ DIMENSIONS, SYMBOLS = 768, 32
 #: A text of this many characters whose best cosine is lower is in none of the known languages.
 MIN_CHARS, MIN_SCORE = 200, 0.15
 
-_PIECE = 1 << 20
+#: Characters read at once, and trigram vectors bundled at once.
+_PIECE, _BLOCK = 1 << 18, 1024
 
 
 class Space:
@@ -67,7 +68,10 @@ class Space:
 
     def bundled(self, used: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Sum of the vectors of the trigrams ``used``, each times its weight."""
-        return weight.astype(np.float32) @ self.trigram[used].astype(np.float32)
+        weight, total = weight.astype(np.float32), np.zeros(DIMENSIONS, np.float32)
+        for i in range(0, len(used), _BLOCK):
+            total += weight[i : i + _BLOCK] @ self.trigram[used[i : i + _BLOCK]].astype(np.float32)
+        return total
 
 
 _space: list[Space] = []
