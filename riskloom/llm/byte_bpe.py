@@ -74,7 +74,7 @@ def model_bytes(tokens: list[bytes]) -> bytes:
 
 
 class Codec:
-    """Encodes single texts; one per Python worker."""
+    """Encodes single texts; each task makes its own."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
@@ -109,23 +109,13 @@ def decoded(ids: bytes, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(tokens: list[bytes]) -> Codec:
-    key = hash(tuple(tokens[-2000:])) ^ len(tokens)
-    if key not in _codecs:
-        _codecs[key] = Codec(tokens)
-    return _codecs[key]
-
-
 def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add ``ids_col``: the text's token ids.  Null and empty texts have no ids."""
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        codec = Codec(shared.value)  # gone after the task, as workers are many and live long
         for texts in batches:
             yield pd.Series([codec.encode(t) for t in texts], dtype=object)
 
