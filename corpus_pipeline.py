@@ -7,6 +7,8 @@
 5. tokens: encode the texts, and decode them again to prove that nothing is lost.
 
 Every stage takes ``(spark, docs, folder of the tables)``; all but the last return the columns of documents.
+Stages that return texts from Python workers limit the session's Arrow batches, as the limit must still hold
+when the caller writes the result.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import byte_bpe, decontamination, jaccard_join, language_id, secret_scan
-from riskloom.llm.common import staged, table, utf8
+from riskloom.llm.common import small_batches, staged, table, utf8
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return language_id.in_known_language(docs)
 
 
@@ -32,6 +35,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with credentials replaced; n_chars follows the new text."""
+    small_batches(spark)
     clean = secret_scan.redact(docs)
     return clean.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
 
@@ -42,6 +46,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The ids are written before they are decoded, so that a task runs one Python worker at a time.
     """
+    small_batches(spark)
     vocabulary = byte_bpe.vocabulary()
     digest = F.sha2(utf8("text"), 256).alias("digest")
     encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)

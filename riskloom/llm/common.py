@@ -34,6 +34,12 @@ def utf8(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit("")).cast("binary")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand few texts at once to Python workers, in all that the session runs from now on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

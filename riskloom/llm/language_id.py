@@ -34,7 +34,7 @@ _PIECE, _BLOCK = 1 << 18, 1024
 
 
 class Space:
-    """Letter symbols and trigram vectors; every worker makes the same ones."""
+    """Letter symbols and trigram vectors; every task makes the same ones, and frees them when it ends."""
 
     def __init__(self) -> None:
         points = range(0x40000)
@@ -74,15 +74,6 @@ class Space:
         return total
 
 
-_space: list[Space] = []
-
-
-def space() -> Space:
-    if not _space:
-        _space.append(Space())
-    return _space[0]
-
-
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """A prototype for each language, from all rows that have a text and a language.
 
@@ -91,13 +82,13 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict
     """
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(SYMBOLS**3))
+        space, total = Space(), defaultdict(lambda: np.zeros(SYMBOLS**3))
         for rows in batches:
             for text, lang in zip(rows["text"], rows["lang"], strict=True):
-                used, weight = space().weights(text)
+                used, weight = space.weights(text)
                 total[lang][used] += weight / max(np.linalg.norm(weight), 1e-9)
         if total:
-            vectors = [space().bundled(np.flatnonzero(v), v[v != 0]).tolist() for v in total.values()]
+            vectors = [space.bundled(np.flatnonzero(v), v[v != 0]).tolist() for v in total.values()]
             yield pd.DataFrame({"lang": list(total), "vector": vectors})
 
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
@@ -116,10 +107,11 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
 
     @F.pandas_udf("lang string, score double")
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        space = Space()
         for texts in batches:
             which, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             for i, text in enumerate(texts):
-                if len(matrix) and (p := space().profile(text)) is not None:
+                if len(matrix) and (p := space.profile(text)) is not None:
                     cosine = matrix @ p / max(np.linalg.norm(p), 1e-9)
                     which[i] = cosine.argmax()
                     score[i] = min(1.0, max(0.0, cosine[which[i]]))
