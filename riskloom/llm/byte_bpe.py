@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Encodings of pre-tokens that a worker remembers, and the longest pre-token among them.
-_REMEMBERED, _LONGEST = 200_000, 40
+_REMEMBERED, _LONGEST = 100_000, 40
 
 #: One printable character per byte, none of them white space or sentencepiece's own mark.
 _CHARS = [chr(0x100 + b) for b in range(256)]

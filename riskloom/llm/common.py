@@ -14,9 +14,9 @@ from riskloom.session import work_path
 BROADCAST_BYTES = 32 << 20
 
 #: Rows and bytes that Python workers take at once while a table is staged; texts and shingle sets are large values.
-BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
+BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20
 
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 
 
