@@ -4,6 +4,10 @@
     python -m riskloom run whole_day_fetch --base /data/risk --param day=20240315 \\
         --param at=20240315200000 --out /shared/reports/day --format parquet
     spark-submit riskloom/cli.py run book_risk_as_of --base /data/risk --param book_ids=0300,300
+    python -m riskloom stream --landing /data/drops --history /data/history --checkpoint /shared/checkpoints/drops
+
+``stream`` loads new JSON files from dated folders into a versioned history every 15 minutes until it is stopped;
+with ``--once`` it loads what has landed and ends.
 
 Parameters take the type of the job's default: integers stay integers, lists
 are comma-separated, and text is passed as is (so book ``0300`` stays
@@ -20,6 +24,7 @@ import sys
 from collections.abc import Callable
 
 from riskloom.plans import books, loads, monitoring, raw_drops, sensitivities, snapshots
+from riskloom.streaming.loads import EVERY_15_MINUTES, json_folder_stream
 
 MODULES = (snapshots, books, sensitivities, monitoring, loads, raw_drops)
 
@@ -66,6 +71,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--param", action="append", default=[], help="name=value, repeatable")
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", help="output format (default parquet)")
+    stream = sub.add_parser("stream", help="load new JSON files from dated folders as they land")
+    stream.add_argument("--landing", required=True, help="folder of the dated folders (yyyymmdd)")
+    stream.add_argument("--history", required=True, help="folder of the versioned history")
+    stream.add_argument("--checkpoint", required=True, help="folder that keeps the stream's progress")
+    stream.add_argument("--every", default=EVERY_15_MINUTES, help="time between loads")
+    stream.add_argument("--once", action="store_true", help="load what has landed, then end")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -74,6 +85,12 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(available[name]) or "").splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
+    if args.command == "stream":
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.builder.appName("riskloom-stream").getOrCreate()
+        json_folder_stream(spark, args.landing, args.history, args.checkpoint, args.every, args.once).awaitTermination()
+        return 0
     if args.job not in available:
         raise SystemExit(f"unknown job {args.job!r}; see 'riskloom list'")
 

@@ -16,7 +16,7 @@ from riskloom.operators import aggregates as A
 from riskloom.operators import filters, joins, versioning
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import BOOK_MEMBERS_CTE, HISTORY_CTE, SUMMARY_COLUMNS
-from riskloom.schema import TRADE_ID, summary_columns
+from riskloom.schema import DROP_DAY, TRADE_ID, summary_columns
 from riskloom.sources.tables import books, read_table, risk_drops, risk_leaves, trade_index
 
 
@@ -469,3 +469,93 @@ SELECT desk, measure_name, valuation_date, total_value,
        lag(total_value) OVER (PARTITION BY desk, measure_name ORDER BY valuation_date) AS previous_value,
        total_value - previous_value AS change
 FROM d"""
+
+
+def day_restatement_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per day, book and measure: the current risk delivered by the end of that day beside its final figures.
+
+    Each side is totalled per trade before books are joined, so a trade in several books is added up once.
+    Counts are 0 and values null where a side has nothing.
+    """
+    risk = risk_leaves(spark, base, points=("measureValue",), keep=(DROP_DAY,)).where(F.col("valuationDate").isNotNull())
+
+    def side(docs: DataFrame, name: str) -> DataFrame:
+        return versioning.current_versions(docs).groupBy(
+            F.col(TRADE_ID).alias("trade_id"), F.col("valuationDate").alias("valuation_date"),
+            F.col("measure.name").alias("measure_name"),
+        ).agg(F.count(F.lit(1)).alias(f"n_{name}"), F.sum(A.document_point_total()).alias(f"{name}_value"))
+
+    on_time = side(risk.where(F.col(DROP_DAY) <= F.col("valuationDate")), "first")
+    both = on_time.unionByName(side(risk, "final"), allowMissingColumns=True)
+    return both.join(A.trade_books(trade_index(spark, base)), "trade_id").groupBy(
+        "valuation_date", "book_id", "measure_name"
+    ).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in ("n_first", "n_final")],
+        *[F.sum(v).alias(v) for v in ("first_value", "final_value")],
+    )
+
+
+_ALL_BOOK_MEMBERS = """
+m AS (SELECT DISTINCT "index".tradeId AS t, "index".bookId AS book_id FROM trade_index
+      WHERE "index".tradeId IS NOT NULL AND "index".bookId IS NOT NULL)"""
+
+DAY_RESTATEMENT_REPORT_SQL = f"""
+WITH on_time AS (SELECT * FROM risk_drops WHERE drop_day <= valuationDate),
+{HISTORY_CTE.replace("risk_drops", "on_time").replace("h AS", "f AS", 1)},
+{HISTORY_CTE},
+{_ALL_BOOK_MEMBERS},
+u AS (
+  SELECT *, {_DOC_TOTAL_SQL} AS v, true AS early FROM f WHERE h_valid_to = 99991231235959
+  UNION ALL
+  SELECT *, {_DOC_TOTAL_SQL} AS v, false AS early FROM h WHERE h_valid_to = 99991231235959
+)
+SELECT valuationDate AS valuation_date, book_id, measure.name AS measure_name,
+       count(*) FILTER (early) AS n_first, count(*) FILTER (NOT early) AS n_final,
+       CAST(sum(v) FILTER (early) AS DOUBLE) AS first_value, CAST(sum(v) FILTER (NOT early) AS DOUBLE) AS final_value
+FROM u JOIN m ON m.t = u.riskSource.tradeId
+WHERE valuationDate IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+
+def book_stress_losses(spark: SparkSession, base: str, measure: str = "PV") -> DataFrame:
+    """Per day and book, what each scenario changes in present value against the base case, worst first.
+
+    A document without a scenario belongs to the base case.  The difference is taken per version key, and only
+    where both sides have a value.
+    """
+    risk = risk_leaves(spark, base, points=("measureValue",)).where(
+        (F.col("measure.name") == measure) & F.col("valuationDate").isNotNull())
+    key = ("trade_id", "valuation_date", "description")
+    values = versioning.current_versions(risk).groupBy(
+        F.col(TRADE_ID).alias("trade_id"), F.col("valuationDate").alias("valuation_date"),
+        F.col("valuationContext.description").alias("description"),
+        F.coalesce("scenario.name", F.lit("BASE")).alias("scenario_name"),
+    ).agg(F.sum(A.document_point_total()).alias("value"))
+    unstressed = F.max(F.when(F.col("scenario_name") == "BASE", F.col("value"))).over(Window.partitionBy(*key))
+    impacts = values.withColumn("impact", F.col("value") - unstressed).where(
+        (F.col("scenario_name") != "BASE") & F.col("impact").isNotNull())
+    totals = impacts.join(A.trade_books(trade_index(spark, base)), "trade_id").groupBy(
+        "valuation_date", "book_id", "scenario_name"
+    ).agg(F.count(F.lit(1)).alias("n_keys"), F.sum("impact").alias("total_impact"))
+    worst_first = Window.partitionBy("valuation_date", "book_id").orderBy("total_impact", "scenario_name")
+    return totals.withColumn("loss_rank", F.row_number().over(worst_first))
+
+
+BOOK_STRESS_LOSSES_SQL = f"""
+WITH {HISTORY_CTE},
+{_ALL_BOOK_MEMBERS},
+s AS (
+  SELECT riskSource.tradeId AS t, valuationDate AS d, valuationContext.description AS c,
+         coalesce(scenario.name, 'BASE') AS scenario_name, sum({_DOC_TOTAL_SQL}) AS v
+  FROM h WHERE h_valid_to = 99991231235959 AND measure.name = 'PV' AND valuationDate IS NOT NULL GROUP BY ALL
+),
+i AS (
+  SELECT s.t, s.d, s.scenario_name, s.v - b.v AS impact
+  FROM s JOIN s b ON b.t = s.t AND b.d = s.d AND b.c IS NOT DISTINCT FROM s.c AND b.scenario_name = 'BASE'
+  WHERE s.scenario_name <> 'BASE' AND s.v - b.v IS NOT NULL
+),
+g AS (
+  SELECT d AS valuation_date, book_id, scenario_name, count(*) AS n_keys, CAST(sum(impact) AS DOUBLE) AS total_impact
+  FROM i JOIN m ON m.t = i.t GROUP BY 1, 2, 3
+)
+SELECT *, row_number() OVER (PARTITION BY valuation_date, book_id ORDER BY total_impact, scenario_name) AS loss_rank FROM g"""

@@ -40,3 +40,8 @@ RANGE_LAST_DAY = 20240402
 # Sampling fraction and seed of the manual-check sample.
 SAMPLE_FRACTION = 0.001
 SAMPLE_SEED = 42
+# Run times of the batches to take back out of the history (half-open).
+FAULTY_START = 20240318190000
+FAULTY_END = 20240320190000
+# Standard hedging tenors, in years.
+PILLARS = (1, 5, 10, 30)

@@ -32,6 +32,10 @@ from riskloom.sources.raw import parse_lines
 from riskloom.sources.tables import risk_drops, trade_id_lists, trade_index
 
 
+#: Column of a stored history that keeps each document's end as delivered.
+DELIVERED_TO = "delivered_to"
+
+
 def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None) -> None:
     """Close the stored open versions of the batch's keys, then append the batch.
 
@@ -192,6 +196,42 @@ def history_day_snapshot(spark: SparkSession, history: str, day: int, at: int) -
     return stored.where(known_at(at)).select(*summary_columns())
 
 
+def withdraw_batches(spark: SparkSession, target: str, start: int, end: int) -> None:
+    """Take the documents of batches run in ``[start, end)`` out of a stored history that keeps ``delivered_to``.
+
+    The versions that they had closed open again, or end where the next remaining one starts.  Only the business
+    days that held such documents are rewritten; repeating a withdrawal changes nothing, also after an interruption.
+    """
+    sinks.finish_replacements(spark, target)
+    stored = sinks.read_history(spark, target)
+    ran = F.col("valuationContext.batcTimestamp")
+    faulty = F.coalesce((ran >= start) & (ran < end), F.lit(False))
+    held = stored.groupBy(VALUATION_DATE).agg(F.max(faulty).alias("faulty"), F.min(faulty).alias("only_faulty"))
+    days = held.where("faulty").collect()
+    if not days:
+        return
+    remaining = stored.where(sinks.days_filter([d[0] for d in days]) & ~faulty)
+    remaining = remaining.withColumn(VALID_TO, F.col(DELIVERED_TO))
+    sinks.staged_overwrite_days(spark, versioning.rebuild_history(remaining), target)
+    for day in days:
+        if day["only_faulty"]:
+            sinks.empty_day(stored, target, day[0])
+
+
+def withdraw_faulty_batches(spark: SparkSession, base: str, target: str | None = None, start: int = D.FAULTY_START,
+                            end: int = D.FAULTY_END) -> DataFrame:
+    """Withdraw faulty batch runs from the stored history and reopen the versions that they had closed.
+
+    The history is stored first, with the delivered ends beside the computed ones, when ``target`` holds none.
+    """
+    target = target or work_path(spark, "withdraw_faulty_batches")
+    if not sinks.has_history(spark, target):
+        drops = conform(risk_drops(spark, base), extra=[DROP_DAY]).withColumn(DELIVERED_TO, F.col(VALID_TO))
+        sinks.replace_collection(versioning.rebuild_history(drops), target)
+    withdraw_batches(spark, target, start, end)
+    return sinks.read_history(spark, target).select(*summary_columns())
+
+
 def collection_reset_reload(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Discard the stored history entirely and reload every delivered document."""
     target = target or work_path(spark, "collection_reset_reload")
@@ -270,6 +310,15 @@ BUCKETED_TRADE_LOOKUP_SQL = delivered_report(
 
 ACCESS_PATH_LAYOUT_SQL = delivered_report("true")
 
+_KEPT_BATCHES = """
+kept AS (SELECT * FROM risk_drops WHERE NOT coalesce(
+  valuationContext.batcTimestamp >= 20240318190000 AND valuationContext.batcTimestamp < 20240320190000, false))"""
+
+WITHDRAW_FAULTY_BATCHES_SQL = (
+    f"WITH {_KEPT_BATCHES},\n{HISTORY_CTE.replace('risk_drops', 'kept')}\n"
+    f"SELECT {SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h"
+)
+
 # A row delivered open ends at the smallest start of its key in the earliest
 # later drop day that holds the key; every other row keeps its delivered end.
 DROP_VERSIONED_LOAD_SQL = DROP_REPLAY_LOAD_SQL = f"""

@@ -6,7 +6,10 @@ grids are exploded only where a report groups by a point attribute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.validity import known_at
@@ -258,3 +261,57 @@ GROUP BY 1, 2"""
 def measure_value_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
     """Day-over-day moves of each trade's end-of-day sensitivities that break its usual pattern."""
     return anomalies.flag_day_over_day_anomalies(risk_leaves(spark, base, points=["measureValue"]))
+
+
+def rebucket_curve_risk(spark: SparkSession, base: str, pillars: Sequence[int] = D.PILLARS) -> DataFrame:
+    """Current curve sensitivities restated on a few standard tenors, by day, curve and measure.
+
+    A point between two pillars is split in proportion to its distance from each; one outside of them, or on
+    one, goes wholly to the nearest.  Points whose tenor is no number of years keep a null pillar, so that a
+    group's pillars add up to its total.
+    """
+    risk = risk_leaves(spark, base, extra=("riskFactor1.curveId",), points=("xAxisPoints.value", "measureValue"))
+    points = versioning.current_versions(risk).select(
+        F.col("valuationDate").alias("valuation_date"), F.col("riskFactor1.curveId").alias("curve_id"),
+        F.col("measure.name").alias("measure_name"), F.explode(A.valued_points()).alias("p"),
+    )
+    tenor = F.trim("p.xAxisPoints.value")
+    number = tenor.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    points = points.withColumn("x", F.when(number, tenor.try_cast("double"))).withColumn("v", F.col("p.measureValue"))
+    x, v = F.col("x"), F.col("v")
+
+    def share(pillar: int | None, value: Column) -> Column:
+        return F.struct(F.lit(pillar).cast("int").alias("pillar_years"), value.alias("value"))
+
+    shares = F.when(x.isNull(), F.array(share(None, v))).when(x <= pillars[0], F.array(share(pillars[0], v)))
+    for a, b in pairwise(pillars):
+        near = v * (b - x) / (b - a)
+        shares = shares.when(x == b, F.array(share(b, v))).when(x < b, F.array(share(a, near), share(b, v - near)))
+    shares = shares.otherwise(F.array(share(pillars[-1], v)))
+    return (
+        points.select("valuation_date", "curve_id", "measure_name", F.inline(shares))
+        .groupBy("valuation_date", "curve_id", "measure_name", "pillar_years").agg(F.sum("value").alias("total_value"))
+    )
+
+
+REBUCKET_CURVE_RISK_SQL = f"""
+WITH {HISTORY_CTE},
+p AS (
+  SELECT valuationDate AS valuation_date, riskFactor1.curveId AS curve_id, measure.name AS measure_name,
+         unnest(axisDetails.axisPoints) AS p
+  FROM h WHERE h_valid_to = 99991231235959
+),
+q AS (
+  SELECT * EXCLUDE (p), p.measureValue AS v, greatest(1, least(30, TRY_CAST(p.xAxisPoints.value AS DOUBLE))) AS x,
+         TRY_CAST(p.xAxisPoints.value AS DOUBLE) IS NULL AS unknown
+  FROM p WHERE p.measureValue IS NOT NULL
+),
+w AS (
+  SELECT q.*, t.pillar AS pillar_years,
+         CASE WHEN x = t.pillar THEN 1 WHEN x > t.below AND x < t.pillar THEN (x - t.below) / (t.pillar - t.below)
+              WHEN x > t.pillar AND x < t.above THEN (t.above - x) / (t.above - t.pillar) END AS share
+  FROM q, (VALUES (1, NULL, 5), (5, 1, 10), (10, 5, 30), (30, 10, NULL)) t(pillar, below, above) WHERE NOT unknown
+  UNION ALL SELECT q.*, NULL, 1 FROM q WHERE unknown
+)
+SELECT valuation_date, curve_id, measure_name, pillar_years, CAST(sum(v * share) AS DOUBLE) AS total_value
+FROM w WHERE share IS NOT NULL GROUP BY 1, 2, 3, 4"""

@@ -106,6 +106,12 @@ def overwrite_days(df: DataFrame, target: str) -> None:
        .partitionBy(PARTITION).parquet(target))
 
 
+def empty_day(stored: DataFrame, target: str, day: int | None) -> None:
+    """Replace one business day by no rows, which a write of the remaining rows cannot do."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+    stored.limit(0).drop(PARTITION).write.mode("overwrite").parquet(f"{target}/{PARTITION}={folder}")
+
+
 def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Write ``df`` to a staging folder beside ``target``, then replace its business days there.
 

@@ -203,6 +203,22 @@ def incremental_load(spark: SparkSession, landing: str, target: str, checkpoint:
     return start(stream, writer, checkpoint, trigger=trigger, available_now=available_now)
 
 
+def json_folder_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                       trigger: str = EVERY_15_MINUTES, available_now: bool = False,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep a versioned history up to date from JSON-lines files that land in ``landing``'s dated folders.
+
+    Each line that is one complete JSON object gives one document, whose drop day is the folder's date.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    day = F.regexp_extract("_metadata.file_path", r"/(\d{8})/[^/]*$", 1).cast("int")
+    lines = reader.text(landing.rstrip("/") + "/" + "[0-9]" * 8).select(day.alias(DROP_DAY), F.col("value").alias("line"))
+    documents = parse_lines(lines, keep=(DROP_DAY,)).where("well_formed")
+    return start(documents, VersionedLoader(target, checkpoint), checkpoint, trigger=trigger, available_now=available_now)
+
+
 def scenario_totals_stream(spark: SparkSession, landing: str, history: str, totals: str, checkpoint: str,
                            trigger: str = EVERY_15_MINUTES, available_now: bool = False,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -54,6 +54,15 @@ def spark_rows(df, columns=None) -> list:
     return rows(pdf, columns or list(pdf.columns))
 
 
+def _close(a, b) -> bool:
+    """Whether two normalised values are equal; rounded totals may fall on either side of the last digit."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-12, abs_tol=1.01e-4)
+    return a == b
+
+
 def assert_same(df, base: str, sql: str) -> int:
     """Assert equal multisets of rows; return the row count."""
     got_pdf = df.toPandas()
@@ -61,7 +70,7 @@ def assert_same(df, base: str, sql: str) -> int:
     want_pdf = duck(base, sql)
     assert list(want_pdf.columns) == cols, (list(want_pdf.columns), cols)
     got, want = rows(got_pdf, cols), rows(want_pdf, cols)
-    if got != want:
+    if got != want and not _close(tuple(got), tuple(want)):
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}")
