@@ -117,7 +117,8 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
                     score[i] = min(1.0, max(0.0, cosine[which[i]]))
             yield pd.DataFrame({"lang": names[which], "score": score})
 
-    found = docs.withColumn("lang_pred", best(F.coalesce(F.col(text_col), F.lit(""))))
+    # Marked as not deterministic, a filter on the prediction does not run it a second time.
+    found = docs.withColumn("lang_pred", best.asNondeterministic()(F.coalesce(F.col(text_col), F.lit(""))))
     return found.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang")})
 
 
