@@ -16,7 +16,8 @@ BROADCAST_BYTES = 32 << 20
 #: Rows and bytes that Python workers take at once while a table is staged; texts and shingle sets are large values.
 BATCH_ROWS, BATCH_BYTES = 1000, 4 << 20
 
-_CHUNK = 1 << 18
+#: Bytes hashed at once; the tables of powers are that long.
+CHUNK = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -67,7 +68,7 @@ def broadcast_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES
 
 
 def _powers(base: int) -> np.ndarray:
-    p = np.full(_CHUNK + 1, base, np.uint64)
+    p = np.full(CHUNK + 1, base, np.uint64)
     p[0] = 1
     return np.multiply.accumulate(p)
 
@@ -105,8 +106,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _pieces(a: np.ndarray, space: np.ndarray) -> Iterator[np.ndarray]:
     """Cut a long text behind white space, so that temporary arrays stay small."""
     at = 0
-    while len(a) - at > _CHUNK:
-        blanks = np.flatnonzero(space[a[at : at + _CHUNK]])
+    while len(a) - at > CHUNK:
+        blanks = np.flatnonzero(space[a[at : at + CHUNK]])
         if not len(blanks):
             break
         yield a[at : at + blanks[-1] + 1]
@@ -120,7 +121,7 @@ def word_hashes(text: bytes, fold: bool = True) -> np.ndarray:
     byte = t.folded if fold else t.byte
     out = []
     for a in _pieces(np.frombuffer(text, np.uint8), t.space):
-        if len(a) > _CHUNK:  # one word longer than a chunk
+        if len(a) > CHUNK:  # one word longer than a chunk
             out += [np.array([_long_word(w, byte)], np.uint64) for w in a.tobytes().split()]
             continue
         edge = np.flatnonzero(np.diff(t.space[a], prepend=True, append=True))
@@ -134,10 +135,10 @@ def word_hashes(text: bytes, fold: bool = True) -> np.ndarray:
 def _long_word(word: bytes, byte: np.ndarray) -> int:
     t = tables()
     a, value, at = np.frombuffer(word, np.uint8), 0, 1
-    for i in range(0, len(a), _CHUNK):
-        part = byte[a[i : i + _CHUNK]]
+    for i in range(0, len(a), CHUNK):
+        part = byte[a[i : i + CHUNK]]
         value = (value + at * int((part * t.power[: len(part)]).sum())) % (1 << 64)
-        at = at * int(t.power[_CHUNK]) % (1 << 64)
+        at = at * int(t.power[CHUNK]) % (1 << 64)
     return int(mix(np.array([value], np.uint64))[0])
 
 

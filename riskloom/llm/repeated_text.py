@@ -27,13 +27,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import BROADCAST_BYTES, broadcast_within, mix, staged, table, tables, utf8
+from riskloom.llm.common import BROADCAST_BYTES, CHUNK, broadcast_within, mix, staged, table, tables, utf8
 
 #: Length of a repeated string, and of the q-grams of each round.
 LENGTH, GRAMS = 200, (50, 130, 180, 200)
 
-#: Bytes handled at once, and the bits of a key that hold a position among them.
-_PIECE, _AT = 1 << 18, np.uint64((1 << 20) - 1)
+#: Windows in a run at most.  Runs are handled together until they pass this size, so with the last one they fit a chunk.
+_PIECE = (CHUNK - LENGTH) // 2
+
+#: The bits of a key that hold a position in a chunk.
+_AT = np.uint64((1 << 20) - 1)
 
 
 class Strings:
