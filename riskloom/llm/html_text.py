@@ -4,9 +4,9 @@ Pages of one host share their layout.  Their element trees are merged by style p
 the body down).  For every node of the merged tree two entropies over the host's pages are computed: of its
 presentation (the elements in it) and of its content (the text in it).  A branch that looks and reads the
 same on nearly every page is of low importance and is removed from each page.  So are elements that say what
-they are: menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles.  What
-stands in ``article`` or ``main`` is never removed for being common, and if a page has such an element, its
-text is the page's text.
+they are: menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles.  A place
+in ``article`` or ``main`` adds to a branch's importance, but text there can be removed, and text elsewhere
+can stay.
 
 Null and empty pages have an empty text.
 """
@@ -28,6 +28,9 @@ from riskloom.llm.url_filter import host_of
 #: Importance, 0 to 1, below which a branch is removed, and distinct pages needed to judge it.
 MIN_IMPORTANCE, MIN_PAGES = 0.2, 8
 
+#: Importance that a branch gains by its place in an article or main element.
+MAIN_IMPORTANCE = 0.1
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -56,7 +59,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         #: Open elements: tag, path, whether its text is dropped, whether it lies in the main element.
         self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.blocks: list[tuple[str, str, bool]] = []
+        self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
         self.children: dict[str, list[str]] = {}
         self.feed(html)
@@ -66,9 +69,9 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
-            _, path, dropped, main = self.block_at
+            _, path, dropped, _ = self.block_at
             if text and not dropped:
-                self.blocks.append((path, text, main))
+                self.blocks.append((path, text))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,10 +115,10 @@ class Page(HTMLParser):
         self.text.append(data)
 
     def nodes(self) -> Iterator[tuple[str, int, int]]:
-        """Style path, presentation and content of each branch outside the main element."""
+        """Style path, presentation and content of each branch."""
         texts: dict[str, list[str]] = {}
-        for path, text, main in self.blocks:
-            while path and not main:
+        for path, text in self.blocks:
+            while path:
                 texts.setdefault(path, []).append(text)
                 path = path.rpartition("/")[0]
         for path, parts in texts.items():
@@ -129,14 +132,14 @@ def _digest(text: str) -> int:
 
 def _read(html: str) -> tuple:
     page = Page(html)
-    blocks = list(zip(*page.blocks, strict=True)) or [(), (), ()]
+    blocks = list(zip(*page.blocks, strict=True)) or [(), ()]
     nodes = list(zip(*page.nodes(), strict=True)) or [(), (), ()]
     return *blocks, *nodes, _digest("\n".join(blocks[1]))
 
 
-#: Blocks of text with their style paths, branches outside the main element, and a digest of the whole text.
-_PARTS = ("paths array<string>, texts array<string>, main array<boolean>, branches array<string>, "
-          "presentations array<long>, contents array<long>, page long")
+#: Blocks of text with their style paths, branches, and a digest of the whole text.
+_PARTS = ("paths array<string>, texts array<string>, branches array<string>, presentations array<long>, "
+          "contents array<long>, page long")
 
 
 def unimportant_branches(parts: DataFrame) -> DataFrame:
@@ -152,7 +155,9 @@ def unimportant_branches(parts: DataFrame) -> DataFrame:
     counts = values.groupBy(*key, "value").agg(F.count("*").alias("n"))
     entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")) / F.log(F.sum("n"))
     by_kind = counts.groupBy(*key).agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
-    return (by_kind.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "path").agg(F.max("entropy").alias("importance"))
+    place = F.when(F.col("path").rlike("/(article|main)([./]|$)"), MAIN_IMPORTANCE).otherwise(0.0)
+    importance = (F.max("entropy") + F.first(place)).alias("importance")
+    return (by_kind.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "path").agg(importance)
             .filter(F.col("importance") < MIN_IMPORTANCE).select("host", "path"))
 
 
@@ -162,7 +167,7 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
     @F.pandas_udf(_PARTS)
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for html in batches:
-            yield pd.DataFrame([_read(h) for h in html], columns=range(7))
+            yield pd.DataFrame([_read(h) for h in html], columns=range(6))
 
     kept = F.struct(*(c for c in pages.columns if c != html_col)).alias("kept")
     parts = pages.select(kept, host_of(F.col(url_col)).alias("host"), read(F.coalesce(F.col(html_col), F.lit(""))).alias("parts"))
@@ -170,12 +175,10 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
     low = unimportant_branches(parts).groupBy("host").agg(F.collect_set("path").alias("low"))
     low = broadcast_within(staged(low, "style_trees"), 4096)
 
-    blocks = F.arrays_zip("parts.paths", "parts.texts", "parts.main")
+    blocks = F.arrays_zip("parts.paths", "parts.texts")
     removed = lambda b: F.exists("low", lambda p: F.startswith(F.concat(b["paths"], F.lit("/")), F.concat(p, F.lit("/"))))
-    important = F.when(F.col("low").isNull(), blocks).otherwise(F.filter(blocks, lambda b: b["main"] | ~removed(b)))
-    main = F.filter("blocks", lambda b: b["main"])
-    chosen = F.when(F.size(main) > 0, main).otherwise(F.col("blocks"))
-    text = F.array_join(F.transform(chosen, lambda b: b["texts"]), "\n\n")
+    important = F.when(F.col("low").isNull(), blocks).otherwise(F.filter(blocks, lambda b: ~removed(b)))
+    text = F.array_join(F.transform("blocks", lambda b: b["texts"]), "\n\n")
     return parts.join(low, "host", "left").withColumn("blocks", important).select("kept.*", text.alias(text_col))
 
 
