@@ -6,7 +6,7 @@ presentation (the elements in it) and of its content (the text in it).  A branch
 same on nearly every page is of low importance and is removed from each page.  So are elements that say what
 they are: menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles.  A place
 in ``article`` or ``main`` adds to a branch's importance, but text there can be removed, and text elsewhere
-can stay.
+can stay.  Names of classes and ids count as a whole, and never remove the page's main element.
 
 Null and empty pages have an empty text.
 """
@@ -52,26 +52,48 @@ _HOLDERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"
             "p": {"article", "aside", "blockquote", "body", "div", "footer", "li", "main", "section", "td"}}
 
 
+def _says_dropped(names: str) -> bool:
+    """Whether a class or id consists of listed words only, as in ``cookie-notice``, but not ``with-sidebar``."""
+    words = (re.findall("(?<![a-z0-9])[a-z]+", name) for name in names.lower().split())
+    return any(w and DROPPED_NAMES.issuperset(w) for w in words)
+
+
 class Page(HTMLParser):
     """Reads a page into blocks of text, each with its style path, and notes what each path holds."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, path, whether its text is dropped, whether it lies in the main element.
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.blocks: list[tuple[str, str]] = []
+        #: Open elements: tag, path, whether its text is dropped, the article or main element around it (0: none),
+        #: and the elements around it, itself included, whose names say that they are dropped.
+        self.open: list[tuple[str, str, bool, int, frozenset[int]]] = [("", "", False, 0, frozenset())]
+        self.found: list[tuple[str, str, int, frozenset[int]]] = []
+        #: Of each outermost article or main element: its tag, and the named elements around it.
+        self.mains: dict[int, tuple[str, frozenset[int]]] = {}
+        self.elements = 0
         self.text: list[str] = []
         self.children: dict[str, list[str]] = {}
         self.feed(html)
         self.close()
         self._end_block()
+        spared = self._around_main()
+        self.blocks = [(path, text) for path, text, _, named in self.found if named <= spared]
+
+    def _around_main(self) -> frozenset[int]:
+        """Named elements that hold the main element: ``main``, else an article outside named ones, else the longest."""
+        size = dict.fromkeys(self.mains, 0)
+        for _, text, main, _ in self.found:
+            if main:
+                size[main] += len(text)
+        rank = lambda m: (self.mains[m][0] == "main", not self.mains[m][1], size[m])
+        best = max((m for m in size if size[m]), key=rank, default=0)
+        return self.mains[best][1] if best else frozenset()
 
     def _end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
-            _, path, dropped, _ = self.block_at
+            _, path, dropped, main, named = self.block_at
             if text and not dropped:
-                self.blocks.append((path, text))
+                self.found.append((path, text, main, named))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,16 +111,21 @@ class Page(HTMLParser):
                     break
                 if self.open[i][0] in _HOLDERS.get(tag, ()):
                     break
-        _, path, dropped, main = self.open[-1]
+        _, path, dropped, main, named = self.open[-1]
+        self.elements += 1
         a = {k: v or "" for k, v in attrs}
-        names = re.findall("[a-z]+", f"{a.get('class', '')} {a.get('id', '')}".lower())
         self.children.setdefault(path, []).append(tag)
         path = f"{path}/{tag}" + "".join("." + c for c in sorted(a.get("class", "").split()))
         dropped = (
             dropped or tag in DROPPED or tag == "header" and not main or "hidden" in a
-            or a.get("role", "") in DROPPED_ROLES or tag not in ("html", "body") and not DROPPED_NAMES.isdisjoint(names)
+            or a.get("role", "") in DROPPED_ROLES
         )
-        self.open.append((tag, path, dropped, main or tag in ("article", "main")))
+        if tag not in ("html", "body") and _says_dropped(f"{a.get('class', '')} {a.get('id', '')}"):
+            named |= {self.elements}
+        if not main and tag in ("article", "main"):
+            main = self.elements
+            self.mains[main] = tag, named
+        self.open.append((tag, path, dropped, main, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
