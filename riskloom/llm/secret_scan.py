@@ -3,13 +3,15 @@
 Three patterns find assigned secrets, access keys and long hexadecimal strings.  Further candidates are
 long strings of letters and digits on a line that speaks of credentials.  Each is compressed behind the
 text around it, with a zstandard dictionary of common identifiers.  Names and words repeat what is there
-already and add few bytes; a random string adds nearly its own length, and is reported as ``novel``.
+already and add few bytes.  A string that adds nearly as much as a random one of its length and
+characters is reported as ``novel``.
 
 Spans are written ``kind:start:end`` in code points, end exclusive.  Null texts read as empty ones.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -37,7 +39,7 @@ _CONTEXT_HINTS = tuple(CONTEXT.pattern.removeprefix("(?ai)").encode().split(b"|"
 #: Characters before a candidate that may name it, and on either side that it is compressed with.
 NEAR, AROUND = 60, 200
 
-#: Share of its length that a candidate must add to the compressed text.
+#: What a candidate must add to the compressed text, as a share of what a random string would add.
 NOVELTY = 0.8
 
 IDENTIFIERS = (
@@ -52,7 +54,7 @@ IDENTIFIERS = (
 
 
 class Novelty:
-    """Measures the bytes that a string adds to its compressed surroundings."""
+    """Measures the bytes that a string adds to its compressed surroundings, against a random string."""
 
     def __init__(self, identifiers: str = IDENTIFIERS) -> None:
         words = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -60,8 +62,10 @@ class Novelty:
 
     def share(self, text: str, start: int, end: int) -> float:
         before, after = text[max(0, start - AROUND) : start].encode(), text[end : end + AROUND].encode()
-        value = text[start:end].encode()
-        return (self.size(after + b"\n" + before + value) - self.size(after + b"\n" + before)) / len(value)
+        value, around = text[start:end].encode(), after + b"\n" + before
+        chance = bytes(random.Random(len(value)).choices(sorted(set(value)), k=len(value)))
+        alone = self.size(around)
+        return (self.size(around + value) - alone) / max(1, self.size(around + chance) - alone)
 
 
 def spans(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
