@@ -1,8 +1,8 @@
 """Find credentials in texts by pattern and by how little they compress.
 
 Three patterns find assigned secrets, access keys and long hexadecimal strings.  Further candidates are
-long strings of letters and digits on a line that speaks of credentials.  Each is compressed behind the
-text around it, with a zstandard dictionary of common identifiers.  Names and words repeat what is there
+long strings of letters and digits near words that speak of credentials, or directly behind another finding,
+as the lines of a private key are.  Each is compressed behind the text around it, with a zstandard dictionary of common identifiers.  Names and words repeat what is there
 already and add few bytes.  A string that adds nearly as much as a random one of its length and
 characters is reported as ``novel``.
 
@@ -33,11 +33,13 @@ KINDS = ("assign", "access", "hex", "novel")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 CONTEXT = re.compile(r"(?ai)key|pass|pwd|secret|token|auth|bearer|credential|private|signature|session")
+#: What may stand between parts of one credential.
+GAP = re.compile(r"\W*+")
 _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 _CONTEXT_HINTS = tuple(CONTEXT.pattern.removeprefix("(?ai)").encode().split(b"|"))
 
-#: Characters before a candidate that may name it, and on either side that it is compressed with.
-NEAR, AROUND = 60, 200
+#: Characters on either side of a candidate that may name it, and that it is compressed with.
+AROUND = 200
 
 #: What a candidate must add to the compressed text, as a share of what a random string would add.
 NOVELTY = 0.8
@@ -76,21 +78,30 @@ def spans(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    if any(k in low for k in _CONTEXT_HINTS):
+    if found or any(k in low for k in _CONTEXT_HINTS):
         taken = sorted(found)
-        at = 0
+        at, last = 0, None  # last: where the latest credential ends
+
+        def sensitive(start: int, end: int) -> bool:
+            return bool(
+                last is not None and GAP.fullmatch(text, last, start)
+                or CONTEXT.search(text, max(0, start - AROUND), start) or CONTEXT.search(text, end, end + AROUND))
+
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             while at < len(taken) and taken[at][1] <= start:
+                a, b, kind = taken[at]
+                if kind != "hex" or sensitive(a, b):  # a plain number in hexadecimal says nothing about what follows
+                    last = b
                 at += 1
             if at < len(taken) and taken[at][0] < end:
                 continue
             value = m[0]
             if not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
                 continue
-            line = text[max(0, start - NEAR) : start].rpartition("\n")[2]
-            if CONTEXT.search(line) and novelty.share(text, start, end) >= NOVELTY:
+            if sensitive(start, end) and novelty.share(text, start, end) >= NOVELTY:
                 found.append((start, end, "novel"))
+                last = end
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
