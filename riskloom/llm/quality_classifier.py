@@ -22,8 +22,8 @@ from riskloom.llm.common import fold, table, utf8
 #: Bytes in a passage.
 PASSAGE = 768
 
-#: Labelled documents that a model is fitted on, and passages of each that are drawn for it.
-SAMPLE, SAMPLE_PASSAGES = 5000, 24
+#: Labelled documents that a model is fitted on at most, and passages that they may have together.
+SAMPLE, SAMPLE_PASSAGES = 5000, 120_000
 
 #: Score from which a document is predicted to be good.
 THRESHOLD = 0.3
@@ -133,24 +133,25 @@ class AttentionModel:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "quality", sample: int = SAMPLE) -> AttentionModel:
-    """Fit on at most ``sample`` labelled documents, drawn by a hash of their id.
+    """Fit on at most ``sample`` labelled documents, drawn by a hash of their id, with all their passages.
 
+    Where documents are long, fewer are drawn, so that their passages fit in memory.
     Without any labelled document the model stays untrained and scores near one half.
     """
-    drawn = (labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("y"))
-             .orderBy(F.xxhash64(id_col, F.lit(1)), id_col).limit(sample))
+    place = F.xxhash64(id_col, F.lit(1)).alias("place")
+    drawn = (labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("y"), place)
+             .orderBy("place", id_col).limit(sample))
+    texts = docs.select(id_col, utf8(text_col).alias("text")).join(F.broadcast(drawn), id_col)
+    sizes = texts.select("place", F.length("text").alias("size")).orderBy("place").collect()
+    total = np.cumsum([r.size // PASSAGE + 1 for r in sizes])
+    fitting = max(1, int(np.searchsorted(total, SAMPLE_PASSAGES, "right")))
 
     @F.pandas_udf("binary")
-    def drawn_passages(texts: pd.Series) -> pd.Series:
-        def some(text: bytes) -> bytes:
-            x = passages(text)
-            keep = np.random.default_rng(len(text)).permutation(len(x))[:SAMPLE_PASSAGES]
-            return x[np.sort(keep)].astype(np.float16).tobytes()
+    def encoded(texts: pd.Series) -> pd.Series:
+        return pd.Series([passages(t).astype(np.float16).tobytes() for t in texts], dtype=object)
 
-        return pd.Series([some(t) for t in texts], dtype=object)
-
-    bags = (docs.select(id_col, utf8(text_col).alias("text")).join(F.broadcast(drawn), id_col)
-            .select(id_col, "y", drawn_passages("text").alias("x")).orderBy(id_col).collect())
+    bags = (texts.filter(F.col("place") <= sizes[:fitting][-1].place).select(id_col, "y", encoded("text").alias("x"))
+            .orderBy(id_col).collect()) if sizes else []
     model = AttentionModel(FEATURES)
     if bags:
         parts = [np.frombuffer(r.x, np.float16).reshape(-1, FEATURES) for r in bags]
