@@ -208,6 +208,11 @@ def expire_superseded(stored: DataFrame, batch: DataFrame, buckets: int = SALT_B
     return untouched.unionByName(closed)
 
 
+def append_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows after the batch's keys were closed, and the batch as delivered: last load wins."""
+    return expire_superseded(stored, batch).unionByName(batch)
+
+
 def stamp_validity(records: DataFrame, at: int) -> DataFrame:
     """Replace the validity of freshly read documents: ``[at, OPEN)``.
 

@@ -45,3 +45,8 @@ FAULTY_START = 20240318190000
 FAULTY_END = 20240320190000
 # Standard hedging tenors, in years.
 PILLARS = (1, 5, 10, 30)
+# Versions that ended by then go to the archive.
+ARCHIVE_CUTOFF = 20240401000000
+# Measure of the evening rerun, and the time of day (HHmmss) from which its batches ran.
+RERUN_MEASURE = "VEGA"
+RERUN_FROM = 193000

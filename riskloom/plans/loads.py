@@ -7,9 +7,10 @@ result read back, so what is returned is what a later reader sees.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import versioning
@@ -23,7 +24,7 @@ from riskloom.operators.joins import (
 )
 from riskloom.plans import books
 from riskloom.plans import defaults as D
-from riskloom.plans.sql_common import HISTORY_CTE, OPEN_SQL, SUMMARY_COLUMNS, delivered_report
+from riskloom.plans.sql_common import HISTORY_CTE, OPEN_SQL, SUMMARY_COLUMNS, delivered_report, history_report
 from riskloom.schema import DROP_DAY, MEASURE_NAME, TRADE_ID, VALID_FROM, VALID_TO, VALUATION_DATE, summary_columns
 from riskloom.session import work_path
 from riskloom.sources import sinks
@@ -36,35 +37,54 @@ from riskloom.sources.tables import risk_drops, trade_id_lists, trade_index
 DELIVERED_TO = "delivered_to"
 
 
-def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None) -> None:
+def versioned_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None,
+                   by: Sequence[str] = sinks.BY_DAY) -> None:
     """Close the stored open versions of the batch's keys, then append the batch.
 
-    Only the business days the batch touches are read and rewritten (the day
-    is part of the version key, so no other day can change); the update is
-    staged and then replaces those days.  Keys absent from the batch stay
+    Only the partitions that the batch touches are read and rewritten (business
+    day and measure are part of the version key, so no other can change); the
+    update is staged and then replaces them.  Keys absent from the batch stay
     open.  A late batch still closes newer stored versions: last load wins.
 
     ``load_col`` names a column identifying the batch (one value per batch,
     such as its drop day).  Stored rows carrying the batch's value are
     dropped first, so applying a batch again after a failure replaces its own
-    rows instead of duplicating them; closing is idempotent.
+    rows instead of duplicating them; closing is idempotent.  ``by`` is the
+    layout where nothing is stored yet.
     """
+    _update(spark, batch, target, versioning.append_batch, load_col, by)
+
+
+def merge_load(spark: SparkSession, batch: DataFrame, target: str, load_col: str | None = None,
+               by: Sequence[str] = sinks.BY_DAY) -> list[tuple]:
+    """Add a batch to a stored history so that every version ends where the next one starts, whatever came first.
+
+    Late documents may thus be closed on arrival.  Only the partitions that the batch touches are read and
+    rewritten; they are returned.  ``load_col`` and ``by`` are those of :func:`versioned_load`.
+    """
+    return _update(spark, batch, target, lambda stored, new: versioning.rebuild_history(stored.unionByName(new)), load_col, by)
+
+
+def _update(spark: SparkSession, batch: DataFrame, target: str, merged: Callable[[DataFrame, DataFrame], DataFrame],
+            load_col: str | None, by: Sequence[str]) -> list[tuple]:
+    """Replace the partitions that the batch touches by ``merged(stored rows, batch)``."""
     sinks.finish_replacements(spark, target)
-    if not sinks.has_history(spark, target):
-        sinks.bulk_append(batch, target)
-        return
-    # The batch is read several times (its days, its key starts, the append).
+    known = sinks.has_history(spark, target)
+    by = sinks.stored_by(spark, target) if known else by
+    # The batch is read several times (its partitions, its key starts, the append).
     batch = batch.persist()
     try:
-        days = [r[0] for r in batch.select(VALUATION_DATE).distinct().collect()]
-        if not days:
-            return
-        stored = sinks.read_history(spark, target).where(sinks.days_filter(days)).select(*batch.columns)
-        if load_col is not None:
-            own = batch.select(load_col).distinct()
-            stored = stored.join(own, stored[load_col].eqNullSafe(own[load_col]), "left_anti")
-        updated = versioning.expire_superseded(stored, batch).unionByName(batch)
-        sinks.staged_overwrite_days(spark, updated, target)
+        touched = sinks.touched_partitions(batch, by)
+        if touched:
+            stored = batch.limit(0)
+            if known:
+                stored = sinks.read_history(spark, target).where(sinks.partitions_filter(touched)).select(*batch.columns)
+            if load_col is not None:
+                own = [r[0] for r in batch.select(load_col).distinct().collect()]
+                for value in own:
+                    stored = stored.where(~F.col(load_col).eqNullSafe(F.lit(value)))
+            sinks.staged_overwrite_days(spark, merged(stored, batch), target, by=by)
+        return touched
     finally:
         batch.unpersist()
 
@@ -196,26 +216,26 @@ def history_day_snapshot(spark: SparkSession, history: str, day: int, at: int) -
     return stored.where(known_at(at)).select(*summary_columns())
 
 
+def _partitions_holding(stored: DataFrame, chosen: Column, by: Sequence[str]) -> tuple[list[tuple], list[tuple]]:
+    """The partitions with rows that ``chosen`` (never null) selects, and those of them that hold no others."""
+    held = stored.groupBy(*by).agg(F.max(chosen).alias("some"), F.min(chosen).alias("all")).where("some").collect()
+    return [tuple(r)[: len(by)] for r in held], [tuple(r)[: len(by)] for r in held if r["all"]]
+
+
 def withdraw_batches(spark: SparkSession, target: str, start: int, end: int) -> None:
     """Take the documents of batches run in ``[start, end)`` out of a stored history that keeps ``delivered_to``.
 
-    The versions that they had closed open again, or end where the next remaining one starts.  Only the business
-    days that held such documents are rewritten; repeating a withdrawal changes nothing, also after an interruption.
+    The versions that they had closed open again, or end where the next remaining one starts.  Only the partitions
+    that held such documents are rewritten; repeating a withdrawal changes nothing, also after an interruption.
     """
     sinks.finish_replacements(spark, target)
     stored = sinks.read_history(spark, target)
     ran = F.col("valuationContext.batcTimestamp")
     faulty = F.coalesce((ran >= start) & (ran < end), F.lit(False))
-    held = stored.groupBy(VALUATION_DATE).agg(F.max(faulty).alias("faulty"), F.min(faulty).alias("only_faulty"))
-    days = held.where("faulty").collect()
-    if not days:
-        return
-    remaining = stored.where(sinks.days_filter([d[0] for d in days]) & ~faulty)
-    remaining = remaining.withColumn(VALID_TO, F.col(DELIVERED_TO))
-    sinks.staged_overwrite_days(spark, versioning.rebuild_history(remaining), target)
-    for day in days:
-        if day["only_faulty"]:
-            sinks.empty_day(stored, target, day[0])
+    touched, emptied = _partitions_holding(stored, faulty, sinks.stored_by(spark, target))
+    if touched:
+        remaining = stored.where(sinks.partitions_filter(touched) & ~faulty).withColumn(VALID_TO, F.col(DELIVERED_TO))
+        sinks.staged_overwrite_days(spark, versioning.rebuild_history(remaining), target, emptied)
 
 
 def withdraw_faulty_batches(spark: SparkSession, base: str, target: str | None = None, start: int = D.FAULTY_START,
@@ -232,6 +252,78 @@ def withdraw_faulty_batches(spark: SparkSession, base: str, target: str | None =
     return sinks.read_history(spark, target).select(*summary_columns())
 
 
+def archive_superseded(spark: SparkSession, store: str, archive: str, cutoff: int) -> None:
+    """Move the documents of a stored history that ended at or before ``cutoff`` to an archive.
+
+    No snapshot at or after the cutoff changes.  The documents are written to a
+    part of the archive of their own before they leave the store, and the part
+    counts only once a record says that they have left it.  So a document is
+    always in one of the two: an interrupted move that had not begun to change
+    the store is void, and any other is completed by the next load or move.
+
+    Load late versions that started before the cutoff first; afterwards they
+    find no archived version to end at.  A store that is reloaded as a whole
+    needs a new archive.
+    """
+    sinks.finish_replacements(spark, store)
+    stored, by = sinks.read_history(spark, store), sinks.stored_by(spark, store)
+    ended = F.coalesce(F.col(VALID_TO) <= cutoff, F.lit(False))
+    touched, emptied = _partitions_holding(stored, ended, by)
+    if touched:
+        part = uuid4().hex
+        held = stored.where(sinks.partitions_filter(touched))
+        sinks.clustered(held.where(ended), by).write.partitionBy(*by).parquet(f"{archive}/{MOVE}={part}")
+        sinks.staged_overwrite_days(spark, held.where(~ended), store, emptied, record=f"{archive}/{MOVES}/{part}")
+
+
+#: Folder of the records of finished moves in an archive, and the column that numbers its parts.
+MOVES, MOVE = "_moves", "move"
+
+
+def read_archive(spark: SparkSession, store: str, archive: str) -> DataFrame:
+    """The archived documents, after completing a move that was interrupted."""
+    sinks.finish_replacements(spark, store)
+    parts = sinks.children(spark, f"{archive}/{MOVES}")
+    if not parts:
+        return sinks.read_history(spark, store).limit(0)
+    return sinks.read_history(spark, archive, [f"{MOVE}={part}" for part in parts]).drop(MOVE)
+
+
+def history_archive_superseded(spark: SparkSession, base: str, store: str | None = None, archive: str | None = None,
+                               cutoff: int = D.ARCHIVE_CUTOFF) -> DataFrame:
+    """Archive what was superseded by ``cutoff``; returns every document with the location where it now lies.
+
+    The history is stored first when ``store`` holds none.
+    """
+    store = store or work_path(spark, "history_archive_superseded")
+    _ensure_history(spark, base, store)
+    archive = archive or f"{store}.archive"
+    archive_superseded(spark, store, archive, cutoff)
+    moved = read_archive(spark, store, archive).select(F.lit("archive").alias("location"), *summary_columns())
+    return moved.union(sinks.read_history(spark, store).select(F.lit("store").alias("location"), *summary_columns()))
+
+
+def measure_rerun_load(spark: SparkSession, base: str, target: str | None = None, measure: str = D.RERUN_MEASURE,
+                       ran_from: int = D.RERUN_FROM) -> DataFrame:
+    """Load the evening rerun of one measure into the stored history, without touching any other measure.
+
+    The rerun is what batches run at or after the time of day ``ran_from`` (HHmmss) delivered of the measure.  The
+    history of all other documents is stored first, by day and measure, when ``target`` holds none.
+    """
+    target = target or work_path(spark, "measure_rerun_load")
+    drops = conform(risk_drops(spark, base), extra=[DROP_DAY])
+    rerun = (F.col(MEASURE_NAME) == measure) & (F.col("valuationContext.batcTimestamp") % 1_000_000 >= ran_from)
+    drops = drops.withColumn(RERUN, F.coalesce(rerun, F.lit(False)))
+    if not sinks.has_history(spark, target):
+        sinks.replace_collection(versioning.rebuild_history(drops.where(~F.col(RERUN))), target, sinks.BY_DAY_AND_MEASURE)
+    merge_load(spark, drops.where(RERUN), target, load_col=RERUN)
+    return sinks.read_history(spark, target).select(*summary_columns())
+
+
+#: Column of a stored history that marks what the rerun delivered, so that loading it again replaces its own rows.
+RERUN = "rerun"
+
+
 def collection_reset_reload(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Discard the stored history entirely and reload every delivered document."""
     target = target or work_path(spark, "collection_reset_reload")
@@ -296,6 +388,13 @@ STORED_DAY_SNAPSHOT_SQL = (
     "WHERE valuationDate = 20240315 AND validFrom <= 20240315200000 AND h_valid_to > 20240315200000"
 )
 
+MEASURE_RERUN_LOAD_SQL = history_report("true")
+
+HISTORY_ARCHIVE_SUPERSEDED_SQL = (
+    f"WITH {HISTORY_CTE}\nSELECT CASE WHEN h_valid_to <= 20240401000000 THEN 'archive' ELSE 'store' END AS location,"
+    f"{SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h"
+)
+
 DROP_BULK_LOAD_SQL = delivered_report("drop_day BETWEEN 20240329 AND 20240402", ", drop_day")
 
 COLLECTION_RESET_RELOAD_SQL = delivered_report("true", ", drop_day")

@@ -1,25 +1,36 @@
 """Writers for the risk history and its exports.
 
-The history is Parquet partitioned by ``valuationDate``.  A new version only
-ever closes versions of its own business day (the day is part of the version
-key), so every update rewrites just the days a batch touches, using dynamic
-partition overwrite.  Updates are staged beside the target first and copied
-over the touched days only once the staged write has succeeded.  If a copy is
-interrupted, the next load finishes it before it reads the target.
+The history is Parquet partitioned by ``valuationDate``, or by day and measure
+name.  Both are part of the version key, so a new version only ever closes
+versions in its own partition, and every update rewrites just the partitions
+that a batch touches.  Updates are staged beside the target first and copied
+over the touched partitions only once the staged write has succeeded.  If a
+copy is interrupted, the next load or append finishes it before it does
+anything else; a write that replaces the whole collection discards it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.schema import MEASURE_NAME, RECORD_FIELDS, TRADE_ID, VALUATION_DATE
 
 PARTITION = VALUATION_DATE
 
+# Top-level copy of the measure name; a folder cannot tell an empty name from none.
+MEASURE_PARTITION = "measureName"
+
+# The layouts of a stored history.
+BY_DAY = (PARTITION,)
+BY_DAY_AND_MEASURE = (PARTITION, MEASURE_PARTITION)
+
 # Parts in which each bucket of the trade layout is written.
 PARTS = 4
 
@@ -35,7 +46,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, oldest first; none if it does not exist."""
     fs, p = _fs(spark, path)
     found = fs.listStatus(p) if fs.exists(p) else []
@@ -44,105 +55,195 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 
 def has_history(spark: SparkSession, target: str) -> bool:
     """Whether a load has stored any business day; a folder that a failed first write left has none."""
-    return any(name.startswith(f"{PARTITION}=") for name in _children(spark, target))
+    return any(name.startswith(f"{PARTITION}=") for name in children(spark, target))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
+    """Delete a folder or file this library created earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
 
-def read_history(spark: SparkSession, target: str) -> DataFrame:
-    """Read a stored history; the day partition comes back as an int column."""
-    df = spark.read.option("basePath", target).parquet(target)
+def stored_by(spark: SparkSession, target: str) -> tuple[str, ...]:
+    """The partition columns of a stored history; by day where none is stored yet."""
+    days = [name for name in children(spark, target) if name.startswith(f"{PARTITION}=")]
+    inside = children(spark, f"{target}/{days[0]}") if days else []
+    return BY_DAY_AND_MEASURE if any(name.startswith(f"{MEASURE_PARTITION}=") for name in inside) else BY_DAY
+
+
+def read_history(spark: SparkSession, target: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """Read a stored history, or some folders of it.
+
+    The day partition comes back as an int column, measure names as text.
+    """
+    reader, paths = spark.read.option("basePath", target), [f"{target}/{f}" for f in folders]
+    df = reader.parquet(*paths)
+    if MEASURE_PARTITION in df.columns and df.schema[MEASURE_PARTITION].dataType != T.StringType():
+        as_text = [T.StructField(f.name, T.StringType()) if f.name == MEASURE_PARTITION else f for f in df.schema]
+        df = reader.schema(T.StructType(as_text)).parquet(*paths)
     return df.withColumn(PARTITION, F.col(PARTITION).cast("int"))
 
 
-def days_filter(days: list) -> Column:
-    """Rows of the listed business days; a ``None`` in the list selects the null day."""
-    known = [d for d in days if d is not None]
-    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(PARTITION).isNull()
-    return cond
+def _laid_out(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` with the top-level columns that the layout needs."""
+    if MEASURE_PARTITION not in by:
+        return df.drop(MEASURE_PARTITION)
+    return df.withColumn(MEASURE_PARTITION, F.when(F.col(MEASURE_NAME) != "", F.col(MEASURE_NAME)))
+
+
+def touched_partitions(df: DataFrame, by: Sequence[str]) -> list[tuple]:
+    """The partitions that the rows of ``df`` belong to (days, or days and measures: few, however many rows)."""
+    return [tuple(r) for r in _laid_out(df, by).select(*by).distinct().collect()]
 
 
-def cluster_by_day(df: DataFrame) -> DataFrame:
-    """Group rows by business day into evenly sized tasks, sorted by trade id within each.
+def partitions_filter(partitions: Sequence[tuple]) -> Column:
+    """Rows of the listed partitions of a stored history; ``None`` selects the null day or measure."""
 
-    The ``rebalance`` hint shuffles by day and lets adaptive execution split
-    a day that is too large for one task and merge small ones, with no
-    sampling pass.  Each task then writes one file per day it holds, and
+    def one_of(column: str, values: set) -> Column:
+        known = F.col(column).isin([v for v in values if v is not None])
+        return known | F.col(column).isNull() if None in values else known
+
+    measures: dict = {}
+    for day, *measure in partitions:
+        measures.setdefault(day, set()).update(measure)
+    days: dict = {}
+    for day, names in measures.items():
+        days.setdefault(frozenset(names), set()).add(day)
+    chosen = [one_of(PARTITION, group) & one_of(MEASURE_PARTITION, names) if names else one_of(PARTITION, group)
+              for names, group in days.items()]
+    return reduce(Column.__or__, chosen, F.lit(False))
+
+
+def clustered(df: DataFrame, by: Sequence[str] = BY_DAY) -> DataFrame:
+    """Group rows by partition into evenly sized tasks, sorted by trade id within each.
+
+    The ``rebalance`` hint shuffles by partition and lets adaptive execution
+    split one that is too large for one task and merge small ones, with no
+    sampling pass.  Each task then writes one file per partition it holds, and
     every file is ordered by trade id, so Parquet row-group statistics let
     trade-id lookups skip most of a day.
     """
-    cols = [F.col(PARTITION)]
+    cols = [F.col(c) for c in by]
     if "riskSource" in df.columns:
         cols.append(F.col(TRADE_ID))
-    return df.hint("rebalance", PARTITION).sortWithinPartitions(*cols)
+    return df.hint("rebalance", *by).sortWithinPartitions(*cols)
 
 
-def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Append every row, partitioned by business day, with no expiry or de-duplication."""
+def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None,
+                by: Sequence[str] = BY_DAY) -> None:
+    """Append every row, in the layout of ``target``, with no expiry or de-duplication.
+
+    ``by`` is the layout where nothing is stored yet.
+    """
     if fmt == "parquet":
-        df.write.mode("append").options(**(options or {})).partitionBy(PARTITION).parquet(target)
+        spark = df.sparkSession
+        finish_replacements(spark, target)
+        by = stored_by(spark, target) if has_history(spark, target) else by
+        _laid_out(df, by).write.mode("append").options(**(options or {})).partitionBy(*by).parquet(target)
     else:
         df.write.mode("append").format(fmt).options(**(options or {})).save(target)
 
 
-def replace_collection(df: DataFrame, target: str) -> None:
+def replace_collection(df: DataFrame, target: str, by: Sequence[str] = BY_DAY) -> None:
     """Discard everything stored at ``target`` and write ``df`` in its place.
 
     Static overwrite: partitions the new data does not touch are removed too.
     """
-    (cluster_by_day(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(PARTITION).parquet(target))
+    discard_replacements(df.sparkSession, target)
+    (clustered(_laid_out(df, by), by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*by).parquet(target))
 
 
 def overwrite_days(df: DataFrame, target: str) -> None:
-    """Replace exactly the business days present in ``df`` (dynamic overwrite)."""
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+    by = [c for c in BY_DAY_AND_MEASURE if c in df.columns]
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(PARTITION).parquet(target))
+       .partitionBy(*by).parquet(target))
 
 
-def empty_day(stored: DataFrame, target: str, day: int | None) -> None:
-    """Replace one business day by no rows, which a write of the remaining rows cannot do."""
-    folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-    stored.limit(0).drop(PARTITION).write.mode("overwrite").parquet(f"{target}/{PARTITION}={folder}")
+def _empty(spark: SparkSession, target: str, partition: Sequence) -> None:
+    """Replace one partition by no rows, which a write of the remaining rows cannot do."""
+    folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    inside = "/".join(folder(c, None if v is None else str(v)) for c, v in zip(BY_DAY_AND_MEASURE, partition))
+    stored = read_history(spark, target)
+    stored.limit(0).drop(*BY_DAY_AND_MEASURE[: len(partition)]).write.mode("overwrite").parquet(f"{target}/{inside}")
 
 
-def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """Write ``df`` to a staging folder beside ``target``, then replace its business days there.
+def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str, emptied: Sequence[tuple] = (),
+                          record: str | None = None, by: Sequence[str] = BY_DAY) -> None:
+    """Write ``df`` to a staging folder beside ``target``, then replace its partitions there.
+
+    The partitions listed in ``emptied`` are left without rows.  ``record``
+    names a file that is created once the replacement is complete, also if a
+    later load has to finish it; other tables can rely on it.  ``by`` is the
+    layout where nothing is stored yet.
 
     The staged copy is kept until the overwrite has succeeded.  Callers that
     read ``target`` first call :func:`finish_replacements` before they do.
     """
+    by = stored_by(spark, target) if has_history(spark, target) else by
     staging = f"{_staging_root(target)}/{uuid.uuid4().hex}"
-    cluster_by_day(df).write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-    if has_history(spark, staging):
-        overwrite_days(read_history(spark, staging).select(*df.columns), target)
+    if emptied or record:
+        _create(spark, f"{staging}{_STEPS}", json.dumps({"emptied": list(emptied), "record": record}))
+    clustered(_laid_out(df, by), by).write.mode("errorifexists").partitionBy(*by).parquet(staging)
+    _replace(spark, staging, target)
     remove_own_folder(spark, staging)
+    remove_own_folder(spark, f"{staging}{_STEPS}")
+
+
+# Suffix of the file that says what else belongs to a staged replacement.
+_STEPS = ".steps.json"
+
+
+def _create(spark: SparkSession, path: str, text: str = "") -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _replace(spark: SparkSession, staging: str, target: str) -> None:
+    """Carry out a staged replacement; doing so again changes nothing."""
+    if has_history(spark, staging):
+        overwrite_days(read_history(spark, staging), target)
+    if path_exists(spark, f"{staging}{_STEPS}"):
+        steps = json.loads(spark.read.text(f"{staging}{_STEPS}", wholetext=True).first()[0])
+        for partition in steps["emptied"]:
+            _empty(spark, target, partition)
+        if steps["record"]:
+            _create(spark, steps["record"])
 
 
 def _staging_root(target: str) -> str:
     return target.rstrip("/") + ".staged"
 
 
+def _unfinished(spark: SparkSession, target: str) -> list[str]:
+    """Staged copies that are complete but may not have reached ``target``."""
+    found = []
+    for name in children(spark, _staging_root(target)):
+        staging = f"{_staging_root(target)}/{name}"
+        inside = [] if name.endswith(_STEPS) else children(spark, staging)
+        if "_SUCCESS" in inside and "_REPLACED" not in inside:
+            found.append(staging)
+    return found
+
+
 def finish_replacements(spark: SparkSession, target: str) -> None:
-    """Copy the staged days of interrupted replacements over ``target`` (again).
+    """Copy what interrupted replacements have staged over ``target`` (again).
 
     A staged copy counts once its write has succeeded; repeating a
-    replacement gives the same days.  Finished copies are marked, not removed.
+    replacement gives the same partitions.  Finished copies are marked, not removed.
     """
-    for name in _children(spark, _staging_root(target)):
-        staging = f"{_staging_root(target)}/{name}"
-        inside = _children(spark, staging)
-        if "_SUCCESS" in inside and "_REPLACED" not in inside:
-            if has_history(spark, staging):
-                overwrite_days(read_history(spark, staging), target)
-            fs, marker = _fs(spark, f"{staging}/_REPLACED")
-            fs.create(marker).close()
+    for staging in _unfinished(spark, target):
+        _replace(spark, staging, target)
+        _create(spark, f"{staging}/_REPLACED")
+
+
+def discard_replacements(spark: SparkSession, target: str) -> None:
+    """Mark what interrupted replacements have staged as done, because ``target`` is about to be replaced as a whole."""
+    for staging in _unfinished(spark, target):
+        _create(spark, f"{staging}/_REPLACED")
 
 
 def export_json_lines(df: DataFrame, path: str, fields: Sequence[str] = RECORD_FIELDS) -> None:
@@ -173,13 +274,15 @@ def write_bucketed_by_trade(df: DataFrame, table: str, path: str, buckets: int =
 
 
 def write_clustered(df: DataFrame, target: str, sort_by: Sequence[Column | str] = (TRADE_ID, MEASURE_NAME),
-                    partition_by: str = PARTITION) -> None:
+                    partition_by: Sequence[str] = BY_DAY) -> None:
     """Rewrite a table clustered for one access path.
 
-    Rows are rebalanced by day (adaptive execution splits a large day over
-    several tasks) and each task sorts its rows, so every written file is
-    ordered by ``sort_by`` inside its day partition.
+    Rows are rebalanced by partition (adaptive execution splits a large one
+    over several tasks) and each task sorts its rows, so every written file is
+    ordered by ``sort_by`` inside its partition.
     """
+    discard_replacements(df.sparkSession, target)
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in sort_by]
-    clustered = df.hint("rebalance", partition_by).sortWithinPartitions(F.col(partition_by), *sort_cols)
-    clustered.write.mode("overwrite").partitionBy(partition_by).parquet(target)
+    rows = _laid_out(df, partition_by).hint("rebalance", *partition_by)
+    rows = rows.sortWithinPartitions(*map(F.col, partition_by), *sort_cols)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(target)

@@ -11,10 +11,10 @@ whatever rows its own earlier attempt left.
 * Append loading writes each micro-batch into its own ``load_id``
   sub-partition of each business day, so a retry overwrites exactly its own
   files and nothing else.
-* Versioned loading keeps the history itself as the state: for the business
-  days a micro-batch touches it reads the stored rows (minus the batch's own
-  earlier attempt), adds the batch, rebuilds the versions of those days and
-  replaces just those days.  The rebuild is order-free and idempotent, so
+* Versioned loading keeps the history itself as the state: for the partitions
+  a micro-batch touches it reads the stored rows (minus the batch's own
+  earlier attempt), adds the batch, rebuilds the versions there and replaces
+  just those partitions.  The rebuild is order-free and idempotent, so
   late files, retries and restarts all converge to the same history.  No
   watermark is used: late corrections must be applied, never dropped.
 """
@@ -22,6 +22,7 @@ whatever rows its own earlier attempt left.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.validity import is_open
 from riskloom.operators import aggregates as A
-from riskloom.operators import versioning
+from riskloom.plans.loads import merge_load
 from riskloom.schema import DROP_DAY, RECORD_DDL, VALUATION_DATE
 from riskloom.sources import sinks
 from riskloom.sources.drops import conform
@@ -79,34 +80,18 @@ class AppendLoader:
 
 
 class VersionedLoader:
-    """``foreachBatch`` writer merging each micro-batch into a versioned history."""
+    """``foreachBatch`` writer merging each micro-batch into a versioned history.
 
-    def __init__(self, target: str, checkpoint: str):
-        self.target, self.checkpoint = target, checkpoint
+    ``by`` is the layout of a history that is not stored yet.
+    """
+
+    def __init__(self, target: str, checkpoint: str, by: Sequence[str] = sinks.BY_DAY):
+        self.target, self.checkpoint, self.by = target, checkpoint, by
 
     def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> list:
-        """Rebuild and replace the days the batch touches; return those days."""
-        lid = load_id(self.checkpoint, batch_id)
-        # The micro-batch is read several times (its days, the rebuild, the write).
-        rows = conform(batch, extra=[DROP_DAY]).withColumn(LOAD_ID, F.lit(lid)).persist()
-        try:
-            days = [r[0] for r in rows.select(VALUATION_DATE).distinct().collect()]
-            if not days:
-                return days
-            merged = rows
-            sinks.finish_replacements(spark, self.target)
-            if sinks.has_history(spark, self.target):
-                stored = (
-                    sinks.read_history(spark, self.target)
-                    .where(sinks.days_filter(days))
-                    .where(~F.col(LOAD_ID).eqNullSafe(F.lit(lid)))
-                    .select(*rows.columns)
-                )
-                merged = stored.unionByName(rows)
-            sinks.staged_overwrite_days(spark, versioning.rebuild_history(merged), self.target)
-            return days
-        finally:
-            rows.unpersist()
+        """Rebuild and replace the partitions the batch touches; return their days."""
+        rows = conform(batch, extra=[DROP_DAY]).withColumn(LOAD_ID, F.lit(load_id(self.checkpoint, batch_id)))
+        return list({day for day, *_ in merge_load(spark, rows, self.target, LOAD_ID, self.by)})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch.sparkSession, batch, batch_id)
@@ -131,7 +116,7 @@ class ScenarioTotalsUpdater(VersionedLoader):
         days = self.merge(spark, batch, batch_id)
         if not days:
             return
-        current = sinks.read_history(spark, self.target).where(sinks.days_filter(days))
+        current = sinks.read_history(spark, self.target).where(sinks.partitions_filter([(d,) for d in days]))
         current = current.where(is_open())
         totals = current.groupBy(
             F.col(VALUATION_DATE),
@@ -196,10 +181,15 @@ def start(stream: DataFrame, writer, checkpoint: str, name: str | None = None,
 
 def incremental_load(spark: SparkSession, landing: str, target: str, checkpoint: str, versioned: bool = False,
                      trigger: str = EVERY_15_MINUTES, available_now: bool = False,
-                     max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Load new drop files into the history, as delivered or versioned."""
+                     max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                     by: Sequence[str] = sinks.BY_DAY) -> StreamingQuery:
+    """Load new drop files into the history, as delivered or versioned.
+
+    With ``by=BY_DAY_AND_MEASURE``, a versioned load of a new history stores each measure of a day by itself, so
+    that later batches rewrite only the measures that they deliver.
+    """
     stream = drop_stream(spark, landing, fmt, max_files_per_trigger=max_files_per_trigger)
-    writer = VersionedLoader(target, checkpoint) if versioned else AppendLoader(target, checkpoint)
+    writer = VersionedLoader(target, checkpoint, by) if versioned else AppendLoader(target, checkpoint)
     return start(stream, writer, checkpoint, trigger=trigger, available_now=available_now)
 
 
