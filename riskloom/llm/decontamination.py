@@ -5,6 +5,8 @@ into k + 1 pieces, of which at least one must occur unchanged.  All pieces are l
 document, and every hit is verified with Myers' bit-parallel edit distance.
 
 Texts and items are compared in lower case with single spaces.  Null and empty texts and items match nothing.
+Items of fewer than ``LEAST`` characters, such as "Yes", stand in many texts that never saw the benchmark; they are
+not looked for, and ``too_short`` lists them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ from riskloom.llm.common import broadcast_within, staged, table
 #: Edits allowed, as a share of an item's length.
 EDITS = 0.08
 
+#: Fewest characters of an item, with single spaces, whose presence says something about a document.
+LEAST = 40
+
 #: Characters of items that are looked for at once; more items take more passes over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -111,12 +116,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         part = [(r.item, normal(r.text)) for r in items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()]
-        part = [(i, t) for i, t in part if t]
+        part = [(i, t) for i, t in part if len(t) >= LEAST]
         if part:
             found = found.union(texts.mapInPandas(_search(part, id_col, item_col), schema))
     return found
 
 
+def too_short(benchmark: DataFrame, item_text_col: str = "text") -> DataFrame:
+    """The items that :func:`leaks` cannot judge, null ones included."""
+    text = F.trim(F.regexp_replace(F.coalesce(F.col(item_text_col), F.lit("")), r"\s+", " "))
+    return benchmark.where(F.length(text) < LEAST)
+
+
 def _search(items: list, id_col: str, item_col: str):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = Finder(items)

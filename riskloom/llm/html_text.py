@@ -6,7 +6,8 @@ presentation (the elements in it) and of its content (the text in it).  A branch
 same on nearly every page is of low importance and is removed from each page.  So are elements that say what
 they are: menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles.  A place
 in ``article`` or ``main`` adds to a branch's importance, but text there can be removed, and text elsewhere
-can stay.  Names of classes and ids count as a whole, and never remove the page's main element.
+can stay.  Names of classes and ids count as a whole.  Where such an element holds the page's main element, as a form
+around the whole page or a menu that is never closed, the text of article and main elements in it stays.
 
 Null and empty pages have an empty text.
 """
@@ -36,10 +37,9 @@ INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
-DROPPED = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
-    "textarea".split()
-)
+DROPPED = frozenset("button canvas head iframe noscript object script select style svg template textarea".split())
+#: Dropped as well, unless they hold the page's main element.
+DROPPED_AROUND = frozenset("aside dialog footer form header menu nav".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
@@ -64,7 +64,7 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         #: Open elements: tag, path, whether its text is dropped, the article or main element around it (0: none),
-        #: and the elements around it, itself included, whose names say that they are dropped.
+        #: and the elements around it, itself included, whose tag, role or names say that they are dropped.
         self.open: list[tuple[str, str, bool, int, frozenset[int]]] = [("", "", False, 0, frozenset())]
         self.found: list[tuple[str, str, int, frozenset[int]]] = []
         #: Of each outermost article or main element: its tag, and the named elements around it.
@@ -76,7 +76,7 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
         spared = self._around_main()
-        self.blocks = [(path, text) for path, text, _, named in self.found if named <= spared]
+        self.blocks = [(path, text) for path, text, main, named in self.found if not named or main and named <= spared]
 
     def _around_main(self) -> frozenset[int]:
         """Named elements that hold the main element: ``main``, else an article outside named ones, else the longest."""
@@ -116,11 +116,9 @@ class Page(HTMLParser):
         a = {k: v or "" for k, v in attrs}
         self.children.setdefault(path, []).append(tag)
         path = f"{path}/{tag}" + "".join("." + c for c in sorted(a.get("class", "").split()))
-        dropped = (
-            dropped or tag in DROPPED or tag == "header" and not main or "hidden" in a
-            or a.get("role", "") in DROPPED_ROLES
-        )
-        if tag not in ("html", "body") and _says_dropped(f"{a.get('class', '')} {a.get('id', '')}"):
+        dropped = dropped or tag in DROPPED or "hidden" in a
+        says = tag in DROPPED_AROUND and not (tag == "header" and main) or a.get("role", "") in DROPPED_ROLES
+        if says or tag not in ("html", "body") and _says_dropped(f"{a.get('class', '')} {a.get('id', '')}"):
             named |= {self.elements}
         if not main and tag in ("article", "main"):
             main = self.elements

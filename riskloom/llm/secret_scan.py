@@ -32,11 +32,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-CONTEXT = re.compile(r"(?ai)key|pass|pwd|secret|token|auth|bearer|credential|private|signature|session")
+_WORDS = ("(?:api)?key|pass(?:word|wd|phrase)?|pwd|secret|token|auth(?:orization|entication)?|bearer|credential|"
+          "private|signature|session(?:id)?")
+#: A word that speaks of credentials, also as a part of an identifier such as ``accessKey`` or ``AUTH_TOKEN``.
+CONTEXT = re.compile(f"(?a)(?:(?<![A-Za-z])(?i:{_WORDS})|(?<=[a-z])(?=[A-Z])(?i:{_WORDS}))s?(?![a-z])")
 #: What may stand between parts of one credential.
 GAP = re.compile(r"\W*+")
 _ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
-_CONTEXT_HINTS = tuple(CONTEXT.pattern.removeprefix("(?ai)").encode().split(b"|"))
+_CONTEXT_HINTS = (b"key", b"pass", b"pwd", b"secret", b"token", b"auth", b"bearer", b"credential", b"private", b"signature", b"session")
 
 #: Characters on either side of a candidate that may name it, and that it is compressed with.
 AROUND = 200
