@@ -53,6 +53,12 @@ def document_point_count(points: Column | str = POINTS) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(valued_points(c)))
 
 
+def number(text: Column) -> Column:
+    """The number that a text spells out in digits; null for labels such as ``30D``."""
+    text = F.trim(text)
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def explode_points(docs: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per grid point with its 0-based position; empty and null grids give none."""
     return docs.select(*keep, F.posexplode(F.col(POINTS)).alias("point_index", "point"))
@@ -120,20 +126,6 @@ def sum_by_curve_tenor(docs: DataFrame) -> DataFrame:
     )
 
 
-def payload_size(nested: DataFrame, *extra: Column) -> DataFrame:
-    """Total UTF-8 JSON size of every row of ``nested``, in bytes and MiB (one row).
-
-    The size is of plain JSON with nulls omitted, as the rows would be sent
-    to a client; ``extra`` aggregates are computed in the same pass.
-    """
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in nested.columns])))
-    return nested.agg(
-        F.count(F.lit(1)).alias("n_trades"),
-        *extra,
-        F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("total_bytes"),
-    ).withColumn("total_mib", F.col("total_bytes") / F.lit(1024.0 * 1024.0))
-
-
 def count_by_key(records: DataFrame) -> DataFrame:
     """Per version key: versions, documents, and first and last starts."""
     return records.groupBy(*key_columns()).agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import aggregates as A
@@ -559,3 +559,140 @@ g AS (
   FROM i JOIN m ON m.t = i.t GROUP BY 1, 2, 3
 )
 SELECT *, row_number() OVER (PARTITION BY valuation_date, book_id ORDER BY total_impact, scenario_name) AS loss_rank FROM g"""
+
+
+
+def risk_rollup_report(spark: SparkSession, base: str) -> DataFrame:
+    """Final risk of each day at four levels: the whole day, desks, books, and scenarios within a book.
+
+    Risk is added up by trade first.  Each trade then counts once in every group that it belongs to, also if it is in
+    several books of a desk.  Trades in no known book are left out.
+    """
+    current = versioning.current_versions(risk_leaves(spark, base, points=["measureValue"]))
+    per_trade = current.where(F.col(TRADE_ID).isNotNull()).groupBy(
+        F.col(TRADE_ID).alias("trade_id"), F.col("valuationDate").alias("valuation_date"),
+        F.col("measure.name").alias("measure_name"), F.col("scenario.name").alias("scenario"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(A.document_point_total()).alias("value"))
+    held = A.trade_books(trade_index(spark, base)).join(books(spark, base).select("book_id", "desk"), "book_id")
+    none = F.lit(None).cast("string")
+
+    def level(name: str, desk: Column, book: Column) -> Column:
+        return F.struct(F.lit(name).alias("level"), desk.alias("desk"), book.alias("book_id"))
+
+    desk, book = F.col("desk"), F.col("book_id")
+    groups = held.select("trade_id", F.inline(F.array(
+        level("day", none, none), level("desk", desk, none), level("book", desk, book), level("scenario", desk, book)))).distinct()
+    scenario = F.when(F.col("level") == "scenario", F.col("scenario")).alias("scenario_name")
+    return per_trade.join(groups, "trade_id").groupBy(
+        "level", "valuation_date", "desk", "book_id", scenario, "measure_name"
+    ).agg(F.sum("n").alias("n_documents"), F.sum("value").alias("total_value"))
+
+
+_TRADE_BOOKS_SQL = """
+tb AS (SELECT DISTINCT "index".tradeId AS t, "index".bookId AS b FROM trade_index
+       WHERE "index".tradeId IS NOT NULL AND "index".bookId IS NOT NULL)"""
+
+RISK_ROLLUP_REPORT_SQL = f"""
+WITH {HISTORY_CTE}, {_TRADE_BOOKS_SQL},
+c AS (SELECT row_number() OVER () AS i, riskSource.tradeId AS t, valuationDate AS d, measure.name AS m, scenario.name AS s,
+             list_sum(list_filter(list_transform(axisDetails.axisPoints, lambda p: p.measureValue), lambda v: v IS NOT NULL)) AS v
+      FROM h WHERE h_valid_to = 99991231235959),
+j AS (SELECT c.*, books.desk AS desk, books.book_id AS b FROM c JOIN tb ON tb.t = c.t JOIN books ON books.book_id = tb.b),
+l AS (SELECT DISTINCT i, d, m, v, 'day' AS level, NULL::VARCHAR AS desk, NULL::VARCHAR AS b, NULL::VARCHAR AS s FROM j
+      UNION ALL SELECT DISTINCT i, d, m, v, 'desk', desk, NULL, NULL FROM j
+      UNION ALL SELECT DISTINCT i, d, m, v, 'book', desk, b, NULL FROM j
+      UNION ALL SELECT DISTINCT i, d, m, v, 'scenario', desk, b, s FROM j)
+SELECT level, d AS valuation_date, desk, b AS book_id, s AS scenario_name, m AS measure_name, count(*) AS n_documents,
+       CAST(sum(v) AS DOUBLE) AS total_value
+FROM l GROUP BY ALL"""
+
+
+def book_change_explain(spark: SparkSession, base: str) -> DataFrame:
+    """Why each book's final risk differs from the previous day's: new trades, trades gone, and moves of the others.
+
+    Each trade's value of a day is seen twice, as that day's and as the one before the next day's; one aggregation
+    brings the two together.
+    """
+    current = versioning.current_versions(risk_leaves(spark, base, points=["measureValue"]))
+    current = current.where(F.col(TRADE_ID).isNotNull() & F.col("valuationDate").isNotNull())
+    days = current.select(F.col("valuationDate").alias("day")).distinct()
+    days = days.withColumn("next_day", F.lead("day").over(Window.orderBy("day"))).withColumn("first", F.min("day").over(Window.partitionBy()))
+    values = current.groupBy(
+        F.col(TRADE_ID).alias("trade_id"), F.col("valuationDate").alias("day"), F.col("measure.name").alias("measure_name")
+    ).agg(F.sum(A.document_point_total()).alias("value")).where("value is not null").join(days, "day")
+    none = F.lit(None).cast("double")
+
+    def side(day: Column, new: Column, old: Column) -> Column:
+        return F.struct(day.alias("valuation_date"), new.alias("new"), old.alias("old"))
+
+    own = side(F.when(F.col("day") != F.col("first"), F.col("day")), F.col("value"), none)
+    sides = values.select("trade_id", "measure_name", F.inline(F.array(own, side(F.col("next_day"), none, F.col("value")))))
+    sides = sides.where("valuation_date is not null")
+    trades = sides.groupBy("trade_id", "measure_name", "valuation_date").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+
+    def total(which: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, value)), F.lit(0.0))
+
+    new, old = F.col("new"), F.col("old")
+    parts = trades.join(A.trade_books(trade_index(spark, base)), "trade_id").groupBy("valuation_date", "book_id", "measure_name").agg(
+        total(old.isNull(), new).alias("new_value"), total(new.isNull(), -old).alias("gone_value"),
+        total(new.isNotNull() & old.isNotNull(), new - old).alias("moved_value"))
+    return parts.withColumn("total_change", F.col("new_value") + F.col("gone_value") + F.col("moved_value"))
+
+
+BOOK_CHANGE_EXPLAIN_SQL = f"""
+WITH {HISTORY_CTE}, {_TRADE_BOOKS_SQL},
+c AS (SELECT riskSource.tradeId AS t, valuationDate AS d, measure.name AS m, unnest(coalesce(axisDetails.axisPoints, [NULL])).measureValue AS v
+      FROM h WHERE h_valid_to = 99991231235959 AND valuationDate IS NOT NULL AND riskSource.tradeId IS NOT NULL),
+n AS (SELECT d, lag(d) OVER (ORDER BY d) AS p FROM (SELECT DISTINCT valuationDate AS d FROM h
+      WHERE h_valid_to = 99991231235959 AND valuationDate IS NOT NULL AND riskSource.tradeId IS NOT NULL)),
+v AS (SELECT b, t, d, m, sum(v) AS v FROM c JOIN tb USING (t) WHERE v IS NOT NULL GROUP BY ALL),
+x AS (SELECT n.d, v.b, v.m, v.t, v.v AS new, NULL::DOUBLE AS old FROM v JOIN n ON n.d = v.d WHERE n.p IS NOT NULL
+      UNION ALL SELECT n.d, v.b, v.m, v.t, NULL, v.v FROM v JOIN n ON n.p = v.d),
+y AS (SELECT d, b, m, t, max(new) AS new, max(old) AS old FROM x GROUP BY ALL)
+SELECT d AS valuation_date, b AS book_id, m AS measure_name,
+       CAST(coalesce(sum(new) FILTER (WHERE old IS NULL), 0) AS DOUBLE) AS new_value,
+       CAST(coalesce(-sum(old) FILTER (WHERE new IS NULL), 0) AS DOUBLE) AS gone_value,
+       CAST(coalesce(sum(new - old), 0) AS DOUBLE) AS moved_value, new_value + gone_value + moved_value AS total_change
+FROM y GROUP BY ALL"""
+
+
+def curve_risk_charge(spark: SparkSession, base: str, measure: str = "DELTA", least: float = 0.4, decay: float = 0.03) -> DataFrame:
+    """Each book's risk on a curve as one figure, in which neighbouring tenors of opposite sign partly offset each other.
+
+    Two tenors offset the more, the nearer they are in proportion to the shorter one, and never less than ``least``.
+    Values are added up by tenor first, so a group holds one pair of numbers for each tenor of its curve.
+    """
+    risk = risk_leaves(spark, base, extra=("riskFactor1.curveId",), points=("xAxisPoints.value", "measureValue"))
+    current = versioning.current_versions(risk.where(F.col("measure.name") == measure))
+    points = current.where("valuationDate is not null and riskFactor1.curveId is not null").select(
+        F.col(TRADE_ID).alias("trade_id"), F.col("valuationDate").alias("valuation_date"),
+        F.col("riskFactor1.curveId").alias("curve_id"), F.inline(A.valued_points()))
+    years = A.number(F.col("xAxisPoints.value"))
+    by_trade = points.withColumn("x", years).where((F.col("x") > 0) & (F.col("x") < float("inf"))).groupBy(
+        "trade_id", "valuation_date", "curve_id", "x").agg(F.sum("measureValue").alias("s"))
+    by_tenor = by_trade.join(A.trade_books(trade_index(spark, base)), "trade_id").groupBy(
+        "valuation_date", "book_id", "curve_id", "x").agg(F.sum("s").alias("s"))
+    curves = by_tenor.groupBy("valuation_date", "book_id", "curve_id").agg(
+        F.array_sort(F.collect_list(F.struct("x", "s"))).alias("tenors"), F.sum(F.abs("s")).alias("gross_value"))
+
+    def shared(a: Column, b: Column) -> Column:
+        near = F.exp(-decay * F.abs(a["x"] - b["x"]) / F.least(a["x"], b["x"]))
+        return F.greatest(F.lit(least), near) * a["s"] * b["s"]
+
+    square = F.aggregate("tenors", F.lit(0.0), lambda total, a: total + F.aggregate(
+        "tenors", F.lit(0.0), lambda part, b: part + shared(a, b)))
+    return curves.select("valuation_date", "book_id", "curve_id", "gross_value", F.sqrt(F.greatest(square, F.lit(0.0))).alias("charge"))
+
+
+CURVE_RISK_CHARGE_SQL = f"""
+WITH {HISTORY_CTE}, {_TRADE_BOOKS_SQL},
+p AS (SELECT riskSource.tradeId AS t, valuationDate AS d, riskFactor1.curveId AS c, unnest(axisDetails.axisPoints) AS p
+      FROM h WHERE h_valid_to = 99991231235959 AND measure.name = 'DELTA' AND valuationDate IS NOT NULL AND riskFactor1.curveId IS NOT NULL),
+s AS (SELECT d, b, c, TRY_CAST(p.xAxisPoints.value AS DOUBLE) AS x, sum(p.measureValue) AS s
+      FROM p JOIN tb USING (t) WHERE p.measureValue IS NOT NULL AND TRY_CAST(p.xAxisPoints.value AS DOUBLE) > 0 GROUP BY ALL),
+g AS (SELECT d, b, c, sum(abs(s)) AS gross FROM s GROUP BY ALL),
+q AS (SELECT i.d, i.b, i.c, sum(greatest(0.4, exp(-0.03 * abs(i.x - j.x) / least(i.x, j.x))) * i.s * j.s) AS q
+      FROM s i JOIN s j ON i.d = j.d AND i.b = j.b AND i.c = j.c GROUP BY ALL)
+SELECT d AS valuation_date, b AS book_id, c AS curve_id, CAST(gross AS DOUBLE) AS gross_value, CAST(sqrt(greatest(q, 0)) AS DOUBLE) AS charge
+FROM g JOIN q USING (d, b, c)"""

@@ -275,9 +275,7 @@ def rebucket_curve_risk(spark: SparkSession, base: str, pillars: Sequence[int] =
         F.col("valuationDate").alias("valuation_date"), F.col("riskFactor1.curveId").alias("curve_id"),
         F.col("measure.name").alias("measure_name"), F.explode(A.valued_points()).alias("p"),
     )
-    tenor = F.trim("p.xAxisPoints.value")
-    number = tenor.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    points = points.withColumn("x", F.when(number, tenor.try_cast("double"))).withColumn("v", F.col("p.measureValue"))
+    points = points.withColumn("x", A.number(F.col("p.xAxisPoints.value"))).withColumn("v", F.col("p.measureValue"))
     x, v = F.col("x"), F.col("v")
 
     def share(pillar: int | None, value: Column) -> Column:

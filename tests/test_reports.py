@@ -12,7 +12,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ("snapshots", "books", "sensitivities", "monitoring", "loads", "raw_drops")
+MODULES = ("snapshots", "books", "sensitivities", "monitoring", "loads", "raw_drops", "timelines")
 SLOW = {"drop_versioned_load"}
 
 
