@@ -113,7 +113,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
-    found = docs.sparkSession.createDataFrame([], schema)
+    # No rows, and made without Python, which would keep workers of another kind alive on every executor.
+    found = docs.limit(0).select(F.col(id_col), F.lit(None).cast(kinds[1]).alias(item_col), F.lit(0).alias("edits"))
     for block in range(blocks):
         part = [(r.item, normal(r.text)) for r in items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()]
         part = [(i, t) for i, t in part if len(t) >= LEAST]

@@ -163,7 +163,7 @@ def _open_pairs(shared: DataFrame, joined: DataFrame, sets: DataFrame, percent:
         .withColumn("home", F.max(F.when(F.col("id") == F.col("pivot"), F.col("component"))).over(by_token))
         .withColumn("mixed", F.min("component").over(by_token) != F.max("component").over(by_token))
         .filter("mixed").withColumn("guest", F.col("component") != F.col("home"))
-        .select("token", "id", "n", "shared", "inner", "component", "guest")
+        .select("token", "id", "n", "pos", "shared", "inner", "component", "guest")
     )
     # Rows are many, so only small sets carry their bitmap here; pairs of larger ones are compared afterwards.
     short = F.when(F.size("set.bits") <= LEAST_BITS // 64, F.col("set.bits")).alias("bits")
@@ -171,9 +171,12 @@ def _open_pairs(shared: DataFrame, joined: DataFrame, sets: DataFrame, percent:
     x, y = rows.filter("guest").alias("x"), rows.alias("y")
     small_first = F.struct("x.n", "x.id") < F.struct("y.n", "y.id")
     pick = lambda c: F.when(small_first, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
+    # Shingles stand in one order, so a pair shares at most those from here on, and those that it was asked for before.
+    most = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) + F.least("x.shared", "y.shared") - 1
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                    & (~F.col("y.guest") | (F.col("x.id") < F.col("y.id"))) & pick("inner")
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                   & ((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n")))
                    & F.coalesce(_may_be_similar(F.col("x.set"), F.col("y.set"), percent), F.lit(True)))
     return (
         pairs.groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
@@ -209,7 +212,7 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percen
         .withColumn("inner", F.col("pos") < F.col("inner"))
         .withColumn("pivot", F.max(F.struct("typical", "id")).over(by_token)["id"])
         .withColumn("useful", (F.count("*").over(by_token) > 1) & F.max("inner").over(by_token))
-        .filter("useful").select("token", "id", "n", "shared", "inner", "pivot")
+        .filter("useful").select("token", "id", "n", "pos", "shared", "inner", "pivot")
     )
     shared = staged(shared, "jaccard_shared")
 
