@@ -23,10 +23,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from riskloom.plans import books, loads, monitoring, raw_drops, sensitivities, snapshots, timelines
+from riskloom.plans import books, formats, loads, monitoring, raw_drops, sensitivities, snapshots, timelines
 from riskloom.streaming.loads import EVERY_15_MINUTES, json_folder_stream
 
-MODULES = (snapshots, books, sensitivities, monitoring, loads, raw_drops, timelines)
+MODULES = (snapshots, books, sensitivities, monitoring, loads, raw_drops, timelines, formats)
 
 
 def jobs() -> dict[str, Callable]:

@@ -8,6 +8,7 @@ result read back, so what is returned is what a later reader sees.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -324,6 +325,26 @@ def measure_rerun_load(spark: SparkSession, base: str, target: str | None = None
 RERUN = "rerun"
 
 
+#: What the stored history is looked up by: batch time, trade and measure.
+ACCESS_PATHS = ("valuationContext.batcTimestamp", TRADE_ID, MEASURE_NAME)
+
+
+def one_store_lookups(spark: SparkSession, base: str, target: str | None = None, start: int = D.BATCH_START,
+                      end: int = D.BATCH_END, trade_ids: Sequence[str] = D.TRADE_IDS[1:], measure: str = "THETA") -> DataFrame:
+    """Risk by batch time, by trade and by measure, from one stored copy of the history.
+
+    The copy interleaves the order of all three (written first when ``target`` holds none), so each lookup skips most
+    of it.  A document that two lookups find is returned by both.
+    """
+    target = target or work_path(spark, "one_store_lookups")
+    if not sinks.path_exists(spark, f"{target}/_SUCCESS"):
+        sinks.write_interleaved(versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY])), target, ACCESS_PATHS)
+    stored, (batch, trade, name) = spark.read.parquet(target), map(F.col, ACCESS_PATHS)
+    lookups = {"batch": (batch >= start) & (batch < end), "trade": trade.isin(list(trade_ids)), "measure": name == measure}
+    found = [stored.where(wanted).select(F.lit(lookup).alias("lookup"), *summary_columns()) for lookup, wanted in lookups.items()]
+    return reduce(DataFrame.union, found)
+
+
 def collection_reset_reload(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Discard the stored history entirely and reload every delivered document."""
     target = target or work_path(spark, "collection_reset_reload")
@@ -395,6 +416,14 @@ HISTORY_ARCHIVE_SUPERSEDED_SQL = (
     f"{SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h"
 )
 
+ONE_STORE_LOOKUPS_SQL = f"WITH {HISTORY_CTE}\n" + " UNION ALL ".join(
+    f"SELECT '{lookup}' AS lookup,{SUMMARY_COLUMNS},\n  h_valid_to AS valid_to\nFROM h WHERE {wanted}"
+    for lookup, wanted in {
+        "batch": "valuationContext.batcTimestamp >= 20240310000000 AND valuationContext.batcTimestamp < 20240311000000",
+        "trade": "riskSource.tradeId IN ('TR0000000005', 'TR0100000003')",
+        "measure": "measure.name = 'THETA'",
+    }.items())
+
 DROP_BULK_LOAD_SQL = delivered_report("drop_day BETWEEN 20240329 AND 20240402", ", drop_day")
 
 COLLECTION_RESET_RELOAD_SQL = delivered_report("true", ", drop_day")

@@ -16,6 +16,8 @@ from riskloom.operators import versioning
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE
 from riskloom.schema import KEY_NAMES, OPEN, TRADE_ID, VALID_FROM, VALID_TO, key_columns, summary_columns
+from riskloom.session import work_path
+from riskloom.sources.sinks import path_exists
 from riskloom.sources.tables import risk_drops, risk_leaves
 
 
@@ -219,3 +221,37 @@ def sample_documents(spark: SparkSession, base: str, fraction: float = D.SAMPLE_
     place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     drawn = F.pmod(place, F.lit(1_000_000_000)) < F.lit(round(fraction * 1_000_000_000))
     return risk_drops(spark, base).where(drawn).select(*summary_columns())
+
+
+#: Size of the stored summaries, as a power of two; estimates are within 5 % of the exact count.
+SUMMARY_SIZE = 14
+
+
+def summarise_trades(risk: DataFrame, target: str) -> None:
+    """Append one small summary of its trades for each business day in ``risk``.
+
+    Summaries of a day can be merged, so late documents are summarised by themselves, and earlier days are not read.
+    """
+    known = risk.where("valuationDate is not null").groupBy(F.col("valuationDate").alias("day"))
+    known.agg(F.hll_sketch_agg(TRADE_ID, SUMMARY_SIZE).alias("trades")).write.mode("append").parquet(target)
+
+
+def trades_in_ranges(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct trades of every range of days, from the summaries alone.
+
+    For each first day, the summaries of the following days are merged one after the other.
+    """
+    days = summaries.groupBy("day").agg(F.hll_union_agg("trades").alias("trades"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    firsts = days.select("day", F.collect_list("day").over(so_far).alias("firsts")).select("day", F.explode("firsts").alias("first_day"))
+    from_first = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = firsts.join(days, "day").select("first_day", F.col("day").alias("last_day"), F.hll_union_agg("trades").over(from_first).alias("trades"))
+    return merged.select("first_day", "last_day", F.hll_sketch_estimate("trades").alias("n_trades"))
+
+
+def distinct_trades_any_range(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """How many different trades had risk in any range of days; the days are summarised first if ``target`` is new."""
+    target = target or work_path(spark, "distinct_trades_any_range")
+    if not path_exists(spark, target):
+        summarise_trades(risk_drops(spark, base), target)
+    return trades_in_ranges(spark.read.parquet(target))

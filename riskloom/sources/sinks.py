@@ -286,3 +286,35 @@ def write_clustered(df: DataFrame, target: str, sort_by: Sequence[Column | str]
     rows = _laid_out(df, partition_by).hint("rebalance", *partition_by)
     rows = rows.sortWithinPartitions(*map(F.col, partition_by), *sort_cols)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+
+
+def _cuts(df: DataFrame, column: str, parts: int) -> list:
+    """At most ``parts`` values that split the rows evenly, from Spark's own range partitioning."""
+    ranged = df.select(F.col(column).alias("v")).where("v is not null").repartitionByRange(parts, "v")
+    return sorted(r.v for r in ranged.groupBy(F.spark_partition_id().alias("part")).agg(F.min("v").alias("v")).collect())
+
+
+def write_interleaved(df: DataFrame, target: str, columns: Sequence[str], filtered: Sequence[str] = (TRADE_ID,), bits: int = 5,
+                      row_group_bytes: int = 8 << 20, page_rows: int = 500) -> None:
+    """Rewrite a table so that a filter on any one of ``columns`` reads little of it.
+
+    Each column's values are ranked into 2 ** ``bits`` even parts, and rows are ordered by the interleaved bits of
+    their ranks (a Z-order curve).  Rows that are near in all columns lie together, so row groups and pages span a small
+    part of each column.  Columns in ``filtered`` also get Bloom filters, which rule out row groups that span a
+    value without holding it.
+    """
+    discard_replacements(df.sparkSession, target)
+
+    def ranked(column: str) -> Column:
+        cuts = F.array(*map(F.lit, _cuts(df, column, 1 << bits)))
+        return F.size(F.filter(cuts, lambda cut: cut <= F.col(column)))
+
+    place = F.lit(0)
+    for i, rank in enumerate(map(ranked, columns)):
+        for bit in range(bits + 1):
+            place = place + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(columns) + i)
+    options = {"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": page_rows}
+    for column in filtered:
+        options |= {f"parquet.bloom.filter.enabled#{column}": "true", f"parquet.bloom.filter.expected.ndv#{column}": 10_000}
+    ordered = df.withColumn("_place", place).repartitionByRange("_place").sortWithinPartitions("_place", *columns)
+    ordered.drop("_place").write.mode("overwrite").options(**options).parquet(target)

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.functions.validity import is_open
 from riskloom.operators import aggregates as A
@@ -169,10 +169,11 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return spark.read.schema(f"{RAW_LINE_DDL}, reason string, {LOAD_ID} string").parquet(quarantine)
 
 
-def start(stream: DataFrame, writer, checkpoint: str, name: str | None = None,
+def start(stream: DataFrame | DataStreamWriter, writer, checkpoint: str, name: str | None = None,
           trigger: str = EVERY_15_MINUTES, available_now: bool = False) -> StreamingQuery:
     """Start a ``foreachBatch`` query; ``available_now`` drains what has landed and stops."""
-    w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    w = stream.writeStream if isinstance(stream, DataFrame) else stream
+    w = w.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
