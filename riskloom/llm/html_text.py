@@ -187,14 +187,17 @@ def unimportant_branches(parts: DataFrame) -> DataFrame:
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """The other columns of ``pages``, and ``text_col``, the main text of each page, instead of its html."""
+    """The other columns of ``pages``, and ``text_col``, the main text of each page, instead of its html.
+
+    A column of that name is replaced.
+    """
 
     @F.pandas_udf(_PARTS)
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for html in batches:
             yield pd.DataFrame([_read(h) for h in html], columns=range(6))
 
-    kept = F.struct(*(c for c in pages.columns if c != html_col)).alias("kept")
+    kept = F.struct(*(c for c in pages.columns if c not in (html_col, text_col))).alias("kept")
     parts = pages.select(kept, host_of(F.col(url_col)).alias("host"), read(F.coalesce(F.col(html_col), F.lit(""))).alias("parts"))
     parts = staged(parts, "page_parts")
     low = unimportant_branches(parts).groupBy("host").agg(F.collect_set("path").alias("low"))

@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Each letter has a random vector of +1 and -1.  A trigram's vector binds (multiplies) its letters' vectors,
+Each letter of any script has a random vector of +1 and -1, made from its code point.  A trigram's vector binds (multiplies) its letters' vectors,
 each permuted (rotated) by its place.  A text's profile bundles (adds) the vectors of its trigrams, a
 language's prototype bundles the profiles of its texts, and a text gets the language whose prototype has
 the largest cosine with its profile.
@@ -19,47 +19,59 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import fold, table
+from riskloom.llm.common import fold, mix, table
 
 UNKNOWN = "und"
 
-#: Length of the vectors, and number of letter symbols: 0 separates words, a to z are 1 to 26.
-DIMENSIONS, SYMBOLS = 768, 32
+#: Length of the vectors.
+DIMENSIONS = 768
 
-#: A text of this many characters whose best cosine is lower is in none of the known languages.
-MIN_CHARS, MIN_SCORE = 200, 0.15
+#: Best cosine that a long text in one of the known languages reaches at least.  Short texts bundle few trigrams, so they
+#: need less: half of it at ``HALF_CHARS`` characters.
+MIN_SCORE, HALF_CHARS = 0.15, 100
 
 #: Characters read at once, and trigram vectors bundled at once.
 _PIECE, _BLOCK = 1 << 18, 1024
 
+#: Bits that hold a code point in a trigram's number.
+_BITS = 21
+
 
 class Space:
-    """Letter symbols and trigram vectors; every task makes the same ones, and frees them when it ends."""
+    """Letters and their vectors; every task makes the same ones, and frees them when it ends."""
 
     def __init__(self) -> None:
         points = range(0x40000)
         letters = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
         low = np.fromiter((ord(chr(p).lower()[0]) for p in points), np.int64, len(points))
-        other = 27 + low % (SYMBOLS - 27)
-        ascii_letter = (low >= 97) & (low <= 122)
-        self.symbol = np.where(letters, np.where(ascii_letter, low - 96, other), 0).astype(np.int32)
-        signs = np.random.default_rng(20).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-        first, second = np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1)
-        pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
-        self.trigram = (pairs * signs[None]).reshape(-1, DIMENSIONS)
+        self.letter = np.where(letters, low, 0)  # 0 separates words
+        #: Row of each letter met so far in the vectors for the first, second and third place of a trigram.
+        self.row = np.full(len(points), -1, np.int32)
+        self.places = [np.zeros((0, DIMENSIONS), np.int8)] * 3
+
+    def _meet(self, letters: np.ndarray) -> None:
+        """Make the vectors of new letters."""
+        new = np.unique(letters[self.row[letters] < 0])
+        if len(new):
+            self.row[new] = len(self.places[0]) + np.arange(len(new))
+            seeds = new.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + np.arange(DIMENSIONS // 64, dtype=np.uint64)
+            signs = np.unpackbits(mix(mix(seeds + np.uint64(1))).view(np.uint8), axis=1).astype(np.int8) * 2 - 1
+            self.places = [np.concatenate([old, np.roll(signs, 2 - i, axis=1)]) for i, old in enumerate(self.places)]
 
     def weights(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's trigrams and how often each is bundled, damped by a square root; empty without letters."""
-        counts = np.zeros(len(self.trigram), np.int64)
+        found = []
         for i in range(0, len(text), _PIECE):
             piece = " " * (i == 0) + text[max(0, i - 2) : i + _PIECE] + " " * (i + _PIECE >= len(text))
             points = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), "<u4")
-            s = self.symbol[np.minimum(points, len(self.symbol) - 1)]
+            s = self.letter[np.minimum(points, len(self.letter) - 1)]
             s = s[np.append(True, (s[1:] > 0) | (s[:-1] > 0))]  # one separator between words
             if len(s) > 2:
-                counts += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=len(counts))
-        used = np.flatnonzero(counts)
-        return used, np.sqrt(counts[used]).astype(np.float32)
+                found.append(np.unique((s[:-2] << _BITS | s[1:-1]) << _BITS | s[2:], return_counts=True))
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0)
+        used, counts = found[0] if len(found) == 1 else _added(*map(np.concatenate, zip(*found, strict=True)))
+        return used, np.sqrt(counts)
 
     def profile(self, text: str) -> np.ndarray | None:
         """The text's bundled vector; None without letters."""
@@ -69,11 +81,22 @@ class Space:
     def bundled(self, used: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Sum of the vectors of the trigrams ``used``, each times its weight."""
         weight, total = weight.astype(np.float32), np.zeros(DIMENSIONS, np.float32)
+        letters = [used >> 2 * _BITS, used >> _BITS & (1 << _BITS) - 1, used & (1 << _BITS) - 1]
+        self._meet(np.concatenate(letters))
+        first, second, third = (self.row[x] for x in letters)
         for i in range(0, len(used), _BLOCK):
-            total += weight[i : i + _BLOCK] @ self.trigram[used[i : i + _BLOCK]].astype(np.float32)
+            part = slice(i, i + _BLOCK)
+            bound = self.places[0][first[part]] * self.places[1][second[part]] * self.places[2][third[part]]
+            total += weight[part] @ bound.astype(np.float32)
         return total
 
 
+def _added(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, and the sum of each one's amounts."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, amounts, len(distinct))
+
+
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """A prototype for each language, from all rows that have a text and a language.
 
@@ -82,14 +105,16 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict
     """
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        space, total = Space(), defaultdict(lambda: np.zeros(SYMBOLS**3))
+        space, total = Space(), defaultdict(lambda: np.zeros(DIMENSIONS))
         for rows in batches:
+            found = defaultdict(list)
             for text, lang in zip(rows["text"], rows["lang"], strict=True):
                 used, weight = space.weights(text)
-                total[lang][used] += weight / max(np.linalg.norm(weight), 1e-9)
+                found[lang].append((used, weight / max(np.linalg.norm(weight), 1e-9)))
+            for lang, parts in found.items():
+                total[lang] += space.bundled(*_added(*map(np.concatenate, zip(*parts, strict=True))))
         if total:
-            vectors = [space.bundled(np.flatnonzero(v), v[v != 0]).tolist() for v in total.values()]
-            yield pd.DataFrame({"lang": list(total), "vector": vectors})
+            yield pd.DataFrame({"lang": list(total), "vector": [v.tolist() for v in total.values()]})
 
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     parts = known.mapInPandas(sums, "lang string, vector array<double>")
@@ -101,7 +126,10 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict
 
 
 def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """Add lang_pred and score, the cosine with that language's prototype (0 where it is negative)."""
+    """Add lang_pred and score, the cosine with that language's prototype (0 where it is negative).
+
+    Columns of these names are replaced.
+    """
     names = np.array([*prototypes, UNKNOWN], dtype=object)
     matrix = np.array([v / max(np.linalg.norm(v), 1e-9) for v in prototypes.values()]).reshape(-1, DIMENSIONS)
 
@@ -125,10 +153,11 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
 def in_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without texts that have no letters or are in none of the languages that ``lang_col`` names.
 
-    Short texts are kept whatever their score.  A missing language is filled in.
+    The score that is asked for grows with the length of the text.  A missing language is filled in.
     """
     found = predict(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("_text")), fit(docs, text_col, lang_col), "_text")
-    known = (F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= MIN_SCORE) | (F.length("_text") < MIN_CHARS))
+    size = F.length("_text")
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE * size / (size + HALF_CHARS))
     lang = F.coalesce(F.col("row")[lang_col], F.col("lang_pred"))
     return found.filter(known).select(*(lang.alias(c) if c == lang_col else F.col("row")[c].alias(c) for c in docs.columns))
 

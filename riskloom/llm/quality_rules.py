@@ -1,7 +1,7 @@
 """Rule-based quality verdicts: length, repetition, and distance from how a language usually looks.
 
-Every text gets two histograms, of character classes and of common words.  References for each language
-are made the same way from the whole corpus.  A text fails if, even for the nearest language, the
+Every text gets two histograms, of character classes and of common words: the most frequent ones of each language in
+the corpus.  References for each language are made the same way from the whole corpus.  A text fails if, even for the nearest language, the
 Jensen-Shannon distance of its character classes, or of its common words, is too large.  Short texts have
 unsteady histograms, so each comparison waits for a minimum length.
 
@@ -10,13 +10,14 @@ Words are runs without ASCII white space.  Null and empty texts have no words an
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import table, utf8, word_hashes
@@ -24,20 +25,13 @@ from riskloom.llm.common import table, utf8, word_hashes
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 
-#: Frequent function words; the histogram's last bin holds all other words.
-COMMON_WORDS = (
-    "the of and to in is that for it as was with on by are "
-    "der die und das den von ist nicht ein zu mit sich auf des dem "
-    "le la les et des est que en un une pour dans du qui sur "
-    "el los las se por con una su al lo como del y no es"
-).encode().split()
+#: Most frequent words taken from each language; the histogram's last bin holds all other words.
+COMMON = 20
 
 #: Largest distances from the nearest reference, and words needed before each is judged.
 MAX_CLASS_DISTANCE, MIN_CLASS_WORDS = 0.30, 10
 MAX_WORD_DISTANCE, MIN_WORD_WORDS = 0.26, 150
 
-_WORD_BIN = {w: i for i, w in enumerate(dict.fromkeys(COMMON_WORDS))}
-_WORD_BINS = len(_WORD_BIN) + 1
 _CLASSES = ("lower", "upper", "digit", "space", "point", "symbol", "other")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -55,15 +49,16 @@ def _class_matrix() -> np.ndarray:
 _CLASS_OF_BYTE = _class_matrix()
 
 
-def histograms(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _lower_words(text: bytes) -> list[bytes]:
+    return text.translate(_LOWER).split()
+
+
+def histograms(text: bytes, common: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Counts by character class and by common word."""
     classes = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _CLASS_OF_BYTE
-    if text.isascii() and text.islower():
-        low = words
-    else:
-        low = text.translate(_LOWER).split()
-    bins = np.fromiter(map(_WORD_BIN.get, low, repeat(_WORD_BINS - 1)), np.int64, len(low))
-    return classes, np.bincount(bins, minlength=_WORD_BINS).astype(float)
+    low = _lower_words(text)
+    bins = np.fromiter(map(common.get, low, repeat(len(common))), np.int64, len(low))
+    return classes, np.bincount(bins, minlength=len(common) + 1).astype(float)
 
 
 def divergence(p: np.ndarray, references: np.ndarray) -> float:
@@ -101,54 +96,87 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> np.ndarray:
-    """One row of class and word counts for each language, over all rows with a text and a language."""
+@dataclass
+class References:
+    """The common words with their bins, and for each language a row of counts by class and one by common word."""
+
+    common: dict[bytes, int]
+    classes: np.ndarray
+    words: np.ndarray
+
+
+def common_words(known: DataFrame) -> dict[bytes, int]:
+    """The ``COMMON`` most frequent words of each language in ``known`` (text, lang), numbered.
+
+    Words are counted in each task and then by Spark; parts of a language are ranked before the language as a whole.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for lang, texts in rows.groupby("lang")["text"]:
+                counts = Counter(chain.from_iterable(map(_lower_words, texts)))
+                yield pd.DataFrame({"lang": lang, "word": list(counts), "n": list(counts.values())})
+
+    words = known.mapInPandas(counted, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    for part in (F.pmod(F.hash("word"), F.lit(64)), F.lit(0)):
+        rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(F.desc("n"), "word"))
+        words = words.withColumn("rank", rank).where(F.col("rank") <= COMMON)
+    return {w: i for i, w in enumerate(sorted({bytes(r.word) for r in words.select("word").collect()}))}
+
+
+def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
+    """What each language looks like, over all rows with a text and a language."""
+    known = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        utf8(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    common = common_words(known)
+    size = len(_CLASSES) + len(common) + 1
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(_CLASSES) + _WORD_BINS))
+        total: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size))
         for rows in batches:
             for text, lang in zip(rows["text"], rows["lang"], strict=True):
-                total[lang] += np.concatenate(histograms(text, text.split()))
+                total[lang] += np.concatenate(histograms(text, common))
         if total:
             yield pd.DataFrame({"lang": list(total), "counts": [v.tolist() for v in total.values()]})
 
-    known = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    parts = known.select(utf8(text_col).alias("text"), F.col(lang_col).alias("lang")).mapInPandas(
-        sums, "lang string, counts array<double>")
+    parts = known.mapInPandas(sums, "lang string, counts array<double>")
     sums_by_bin = parts.select("lang", F.posexplode("counts")).groupBy("lang", "pos").agg(F.sum("col").alias("n"))
     rows = sums_by_bin.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("pos", "n"))).alias("bins")).collect()
-    return np.array([[b.n for b in r.bins] for r in rows]).reshape(-1, len(_CLASSES) + _WORD_BINS)
+    counts = np.array([[b.n for b in r.bins] for r in rows]).reshape(-1, size)
+    return References(common, counts[:, : len(_CLASSES)], counts[:, len(_CLASSES) :])
+
 
+def measure(docs: DataFrame, known: References, text_col: str = "text") -> DataFrame:
+    """Add the counts, the distances (null where the text is too short to judge) and the verdicts.
 
-def measure(docs: DataFrame, by_language: np.ndarray, text_col: str = "text") -> DataFrame:
-    """Add the counts, the distances (null where the text is too short to judge) and the verdicts."""
+    Columns of these names are replaced.
+    """
     names = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    classes, common = by_language[:, : len(_CLASSES)], by_language[:, len(_CLASSES) :]
 
     @F.pandas_udf(f"{names}, class_distance double, word_distance double")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([_measures(t, classes, common) for t in texts], columns=range(7))
+            yield pd.DataFrame([_measures(t, known) for t in texts], columns=range(7))
 
-    m = docs.withColumn("measured", measured(utf8(text_col)))
+    kept = F.struct(*(c for c in docs.columns if c not in {*(n.split()[0] for n in names.split(", ")), "class_distance", "word_distance"}))
+    m = docs.select(kept.alias("kept"), measured(utf8(text_col)).alias("measured")).select("kept.*", "measured.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (
         F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
-    return m.select(*docs.columns, "measured.*").withColumns({"base_failed": failed, "kept": ~failed & ~far})
+    return m.withColumns({"base_failed": failed, "kept": ~failed & ~far})
 
 
-def _measures(text: bytes, classes: np.ndarray, common: np.ndarray) -> tuple:
-    words = text.split()
-    by_class, by_word = histograms(text, words)
-    judged = len(classes) > 0
+def _measures(text: bytes, known: References) -> tuple:
+    by_class, by_word = histograms(text, known.common)
+    n_words, judged = int(by_word.sum()), len(known.classes) > 0
     return (
-        len(words),
+        n_words,
         _code_points(text) - int(by_class[_CLASSES.index("space")]),
         len(text) - len(text.translate(None, SYMBOLS)),
         repeated_lines(text),
         repeated_words(text),
-        divergence(by_class, classes) if judged and len(words) >= MIN_CLASS_WORDS else None,
-        divergence(by_word, common) if judged and len(words) >= MIN_WORD_WORDS else None,
+        divergence(by_class, known.classes) if judged and n_words >= MIN_CLASS_WORDS else None,
+        divergence(by_word, known.words) if judged and n_words >= MIN_WORD_WORDS else None,
     )
 
 
