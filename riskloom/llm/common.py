@@ -67,6 +67,17 @@ def broadcast_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES
     return F.broadcast(df) if df.count() * row_bytes <= limit else df
 
 
+def smallest(df: DataFrame, place: str, n: int) -> DataFrame:
+    """A sample of ``df``: the ``n`` rows with the smallest ``place``, a 64-bit hash.
+
+    Only rows below a bound that about 2 n fall under are sorted, however many tasks read ``df``.
+    """
+    share = 2 * n / max(1, df.count())
+    if share < 1:
+        df = df.where(F.col(place) < int(share * 2**64) - 2**63)
+    return df.orderBy(place).limit(n)
+
+
 def _powers(base: int) -> np.ndarray:
     p = np.full(CHUNK + 1, base, np.uint64)
     p[0] = 1

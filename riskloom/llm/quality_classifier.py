@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import fold, table, utf8
+from riskloom.llm.common import fold, smallest, table, utf8
 
 #: Bytes in a passage.
 PASSAGE = 768
@@ -139,8 +139,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     Without any labelled document the model stays untrained and scores near one half.
     """
     place = F.xxhash64(id_col, F.lit(1)).alias("place")
-    drawn = (labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("y"), place)
-             .orderBy("place", id_col).limit(sample))
+    drawn = smallest(labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("double").alias("y"), place),
+                     "place", sample)
     texts = docs.select(id_col, utf8(text_col).alias("text")).join(F.broadcast(drawn), id_col)
     sizes = texts.select("place", F.length("text").alias("size")).orderBy("place").collect()
     total = np.cumsum([r.size // PASSAGE + 1 for r in sizes])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import table
+from riskloom.llm.common import smallest, table
 
 #: (verdict, host, path): a rule holds for the host and its subdomains, for paths that start with its path.
 RULES = [
@@ -90,10 +90,10 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
     spark = pages.sparkSession
     url = F.col(url_col)
     urls = pages.select(F.col(id_col).alias("row_id"), host_of(url).alias("host"), path_of(url).alias("path"),
-                        F.hex(F.xxhash64(id_col, url_col)).alias("spread"))
-    urls = urls.withColumn("key", F.concat_ws("\0", _reversed(F.col("host")), "path", "spread"))
+                        F.xxhash64(id_col, url_col).alias("place"))
+    urls = urls.withColumn("key", F.concat_ws("\0", _reversed(F.col("host")), "path", F.hex("place")))
     slots = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(r.key for r in urls.select("key", "spread").orderBy("spread").limit(_SAMPLED * slots).collect())
+    sample = sorted(r.key for r in smallest(urls.select("key", "place"), "place", _SAMPLED * slots).collect())
     cuts = np.array(sample[_SAMPLED // 2 :: _SAMPLED], dtype=object)
 
     @F.pandas_udf("int")
