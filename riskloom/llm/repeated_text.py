@@ -2,9 +2,9 @@
 
 Every string of ``LENGTH`` bytes that also starts elsewhere, in the same document or another, is removed with
 all the bytes that it covers.  As in suffix sorting by bucket-pointer refinement, starts are first put into
-buckets by a short string (q-gram); only buckets that hold different continuations are refined, by bucket
-numbers for what stands at later offsets, and what one round has told apart or found equal is used by the
-next.
+buckets by a short string (q-gram).  Longer strings are told apart by the bucket numbers at later offsets: a
+start's number for 100 bytes joins the numbers for 50 bytes of itself and of the offset 50 bytes on, and that for
+200 bytes joins two of those.  Only buckets that hold different continuations are refined.
 
 A corpus has too many starts to give each a row, so neighbours go together.  The q-gram with the smallest
 hash in a window of ``LENGTH`` bytes is the window's anchor.  It depends on the window's content alone, and
@@ -13,7 +13,9 @@ anchor, then by their whole text: runs of equal text repeat.  Where one anchor h
 run of each text goes on to the next round, with longer q-grams, which cut it into shorter runs.  In the last
 round the q-gram is the window itself.
 
-Buckets are numbered by 64-bit hashes and compared within their anchor's bucket, so two hashes must agree.
+Buckets are numbered by 64-bit hashes and compared within their anchor's bucket, so two hashes must agree.  Equal
+strings have equal numbers everywhere, so a later round works out the numbers of the few runs that are left where
+their text is, instead of storing eight bytes for each byte of text.
 Texts are UTF-8 bytes; null texts are empty.  Ids must be unique; a document without an id keeps its text.
 """
 
@@ -39,24 +41,32 @@ _PIECE = (CHUNK - LENGTH) // 2
 _AT = np.uint64((1 << 20) - 1)
 
 
-class Strings:
-    """Hashes of any substring of a text, from sums over its prefixes."""
+class Buckets:
+    """Bucket numbers of all offsets of a text, for strings of any length from the first q-gram's on."""
 
     def __init__(self, a: np.ndarray) -> None:
-        t = tables()
-        self.total = np.zeros(len(a) + 1, np.uint64)
-        np.cumsum(t.byte[a] * t.power[: len(a)], out=self.total[1:])
-
-    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.total[end] - self.total[start]) * tables().inverse[start])
-
-
-def _anchors(s: Strings, size: int, gram: int) -> np.ndarray:
+        t, q = tables(), GRAMS[0]
+        total = np.zeros(len(a) + 1, np.uint64)
+        np.cumsum(t.byte[a] * t.power[: len(a)], out=total[1:])
+        self.known = {q: mix((total[q:] - total[:-q]) * t.inverse[: len(a) - q + 1])}
+
+    def of(self, length: int) -> np.ndarray:
+        """Refine the buckets of a shorter length by their own numbers at a later offset."""
+        if length not in self.known:
+            shorter = GRAMS[0]
+            while 2 * shorter < length:
+                shorter *= 2
+            number = self.of(shorter)
+            later = number[length - shorter :]
+            self.known[length] = mix(number[: len(later)] + mix(later))
+        return self.known[length]
+
+
+def _anchors(buckets: Buckets, size: int, gram: int) -> np.ndarray:
     """For each window of a text of ``size`` bytes, where its q-gram of smallest hash starts (leftmost of equals)."""
     span, n, windows = LENGTH - gram + 1, size - gram + 1, size - LENGTH + 1
-    starts = np.arange(n)
     keys = np.full(-(-n // span) * span, ~np.uint64(0))
-    keys[:n] = s.hash(starts, starts + gram) & ~_AT | starts.astype(np.uint64)
+    keys[:n] = buckets.of(gram) & ~_AT | np.arange(n, dtype=np.uint64)
     blocks = keys.reshape(-1, span)
     # A window's q-grams are the end of one block and the beginning of the next.
     left = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -81,16 +91,17 @@ def runs(text: bytes, first: np.ndarray, last: np.ndarray, gram: int) -> np.ndar
             continue
         size = count + LENGTH - 1
         moved = f - _before(size)  # from a place in the joined runs to its place in the text
-        joined = Strings(a[np.arange(size.sum()) + np.repeat(moved, size)])
+        joined = Buckets(a[np.arange(size.sum()) + np.repeat(moved, size)])
         start = np.arange(count.sum()) + np.repeat(_before(size) - _before(count), count)
         anchor = _anchors(joined, int(size.sum()), gram)[start]
         edge = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(start) != 1)) + 1
         begin, end = np.append(0, edge), np.append(edge, len(start)) - 1
         p, s, e, back = anchor[begin], start[begin], start[end], np.repeat(moved, count)[begin]
         shape = ((p - s) * LENGTH + e - s).astype(np.uint64)
-        whole = mix(joined.hash(s, e + LENGTH) + mix(shape))
-        out.append(np.column_stack(
-            [s + back, e + back, joined.hash(p, p + gram).view(np.int64), whole.view(np.int64)]))
+        # Windows with one anchor overlap, so the first and the last hold all of the run's text.
+        window = joined.of(LENGTH)
+        whole = mix(window[s] + mix(window[e] + mix(shape)))
+        out.append(np.column_stack([s + back, e + back, joined.of(gram)[p].view(np.int64), whole.view(np.int64)]))
     return np.concatenate(out)
 
 
