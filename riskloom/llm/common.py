@@ -67,6 +67,12 @@ def broadcast_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES
     return F.broadcast(df) if df.count() * row_bytes <= limit else df
 
 
+def broadcast_arrays(df: DataFrame, of: str, item_bytes: int) -> DataFrame:
+    """Mark a stored table for broadcasting if the items of its arrays, counted in ``of``, take few enough bytes."""
+    size = df.agg(F.sum(F.size(of) * F.lit(item_bytes).cast("long") + 64)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def smallest(df: DataFrame, place: str, n: int) -> DataFrame:
     """A sample of ``df``: the ``n`` rows with the smallest ``place``, a 64-bit hash.
 

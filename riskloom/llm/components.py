@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from riskloom.llm.common import staged
 
 
+#: Tasks that the edges of one node are dealt to; a large component hangs on one node.
+SHARES = 8
+
+
 def _with_least(edges: DataFrame) -> DataFrame:
     """Add ``m``: the smallest of u and its neighbours."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(least, "u")
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select(
+        "u", F.least("u", "m").alias("m"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    return edges.withColumn("share", F.pmod(F.hash("v"), F.lit(SHARES))).join(least, ["u", "share"]).drop("share")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

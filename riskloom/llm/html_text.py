@@ -1,13 +1,15 @@
 """Main text of web pages, with the help of a style tree for each site.
 
 Pages of one host share their layout.  Their element trees are merged by style path (tags and classes from
-the body down).  For every node of the merged tree two entropies over the host's pages are computed: of its
-presentation (the elements in it) and of its content (the text in it).  A branch that looks and reads the
-same on nearly every page is of low importance and is removed from each page.  So are elements that say what
-they are: menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles.  A place
-in ``article`` or ``main`` adds to a branch's importance, but text there can be removed, and text elsewhere
-can stay.  Names of classes and ids count as a whole.  Where such an element holds the page's main element, as a form
-around the whole page or a menu that is never closed, the text of article and main elements in it stays.
+the body down).  An element also has nodes of its own, by its place among its parent's children from the start and
+from the end, so that a notice below an article's paragraphs is not mixed up with them.  For every node two
+entropies over the host's pages are computed: of its presentation (the elements in it) and of its content (the text
+in it).  A branch that looks and reads the same on nearly every page is of low importance and is removed from each
+page.  So are elements that say what they are: menus, headers, footers, sidebars, notices, adverts, forms,
+comments, scripts and styles.  A place in ``article`` or ``main`` adds to a branch's importance, but text there can
+be removed, and text elsewhere can stay.  Names of classes and ids count as a whole.  Where such an element holds the
+page's main element, as a form around the whole page or a menu that is never closed, the text of article and main
+elements in it stays.
 
 Null and empty pages have an empty text.
 """
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import broadcast_within, staged, table
+from riskloom.llm.common import broadcast_arrays, staged, table
 from riskloom.llm.url_filter import host_of
 
 #: Importance, 0 to 1, below which a branch is removed, and distinct pages needed to judge it.
@@ -46,6 +48,8 @@ DROPPED_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related share sidebar "
     "social sponsored subscribe toolbar widget".split()
 )
+#: Style paths of elements in an article or main element, itself included.
+_MAIN_PATH = re.compile("/(article|main)([./]|$)")
 #: Elements that end when one of the same group begins beside them.
 _ENDS = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for t in g}
 _HOLDERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"},
@@ -63,20 +67,20 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, path, whether its text is dropped, the article or main element around it (0: none),
+        #: Open elements: tag, number, whether its text is dropped, the article or main element around it (0: none),
         #: and the elements around it, itself included, whose tag, role or names say that they are dropped.
-        self.open: list[tuple[str, str, bool, int, frozenset[int]]] = [("", "", False, 0, frozenset())]
-        self.found: list[tuple[str, str, int, frozenset[int]]] = []
+        self.open: list[tuple[str, int, bool, int, frozenset[int]]] = [("", 0, False, 0, frozenset())]
+        #: Of each element by number: its parent, style path, place among the parent's children, and children's tags.
+        self.elements: list[tuple[int, str, int, list[str]]] = [(0, "", 0, [])]
+        self.found: list[tuple[int, str, int, frozenset[int]]] = []
         #: Of each outermost article or main element: its tag, and the named elements around it.
         self.mains: dict[int, tuple[str, frozenset[int]]] = {}
-        self.elements = 0
         self.text: list[str] = []
-        self.children: dict[str, list[str]] = {}
         self.feed(html)
         self.close()
         self._end_block()
         spared = self._around_main()
-        self.blocks = [(path, text) for path, text, main, named in self.found if not named or main and named <= spared]
+        self.blocks = [(element, text) for element, text, main, named in self.found if not named or main and named <= spared]
 
     def _around_main(self) -> frozenset[int]:
         """Named elements that hold the main element: ``main``, else an article outside named ones, else the longest."""
@@ -91,9 +95,9 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
-            _, path, dropped, main, named = self.block_at
+            _, element, dropped, main, named = self.block_at
             if text and not dropped:
-                self.found.append((path, text, main, named))
+                self.found.append((element, text, main, named))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,19 +115,21 @@ class Page(HTMLParser):
                     break
                 if self.open[i][0] in _HOLDERS.get(tag, ()):
                     break
-        _, path, dropped, main, named = self.open[-1]
-        self.elements += 1
+        _, parent, dropped, main, named = self.open[-1]
+        element = len(self.elements)
         a = {k: v or "" for k, v in attrs}
-        self.children.setdefault(path, []).append(tag)
+        _, path, _, siblings = self.elements[parent]
         path = f"{path}/{tag}" + "".join("." + c for c in sorted(a.get("class", "").split()))
+        self.elements.append((parent, path, len(siblings), []))
+        siblings.append(tag)
         dropped = dropped or tag in DROPPED or "hidden" in a
         says = tag in DROPPED_AROUND and not (tag == "header" and main) or a.get("role", "") in DROPPED_ROLES
         if says or tag not in ("html", "body") and _says_dropped(f"{a.get('class', '')} {a.get('id', '')}"):
-            named |= {self.elements}
+            named |= {element}
         if not main and tag in ("article", "main"):
-            main = self.elements
+            main = element
             self.mains[main] = tag, named
-        self.open.append((tag, path, dropped, main, named))
+        self.open.append((tag, element, dropped, main, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -139,16 +145,38 @@ class Page(HTMLParser):
             self.block_at = self.open[-1]
         self.text.append(data)
 
-    def nodes(self) -> Iterator[tuple[str, int, int]]:
-        """Style path, presentation and content of each branch."""
-        texts: dict[str, list[str]] = {}
-        for path, text in self.blocks:
-            while path:
-                texts.setdefault(path, []).append(text)
-                path = path.rpartition("/")[0]
-        for path, parts in texts.items():
-            if path.rpartition("/")[2].partition(".")[0] not in ("html", "body"):
-                yield path, _digest(" ".join(self.children.get(path, []))), _digest("\n".join(parts))
+    def _nodes_of(self, element: int) -> list[int]:
+        """The style tree's nodes for an element: by its path, and by its place from the start and from the end."""
+        parent, path, place, _ = self.elements[element]
+        if path.rpartition("/")[2].partition(".")[0] in ("html", "body"):
+            return []
+        behind = len(self.elements[parent][3]) - place
+        return [_digest(path), _digest(f"{path} {place}"), _digest(f"{path} -{behind}")]
+
+    def tree(self) -> tuple[list[list[int]], list[tuple[int, bool, int, int]]]:
+        """Nodes around each block, and each node with its place in a main element, presentation and content."""
+        around: dict[int, list[int]] = {0: []}
+        elements: dict[int, dict[int, None]] = {}
+        texts: dict[int, list[str]] = {}
+        for element, text in self.blocks:
+            chain = []
+            while element not in around:
+                chain.append(element)
+                element = self.elements[element][0]
+            for inner in reversed(chain):
+                nodes = self._nodes_of(inner)
+                around[inner] = around[element] + nodes
+                for node in nodes:
+                    elements.setdefault(node, {})[inner] = None
+                element = inner
+            for node in around[element]:
+                texts.setdefault(node, []).append(text)
+        branches = []
+        for node, parts in texts.items():
+            first = self.elements[next(iter(elements[node]))][1]
+            tags = " ".join(tag for e in elements[node] for tag in self.elements[e][3])
+            branches.append((node, bool(_MAIN_PATH.search(first)), _digest(tags), _digest("\n".join(parts))))
+        return [around[element] for element, _ in self.blocks], branches
 
 
 def _digest(text: str) -> int:
@@ -157,33 +185,32 @@ def _digest(text: str) -> int:
 
 def _read(html: str) -> tuple:
     page = Page(html)
-    blocks = list(zip(*page.blocks, strict=True)) or [(), ()]
-    nodes = list(zip(*page.nodes(), strict=True)) or [(), (), ()]
-    return *blocks, *nodes, _digest("\n".join(blocks[1]))
+    texts = [text for _, text in page.blocks]
+    around, branches = page.tree()
+    return texts, around, *(list(zip(*branches, strict=True)) or [()] * 4), _digest("\n".join(texts))
 
 
-#: Blocks of text with their style paths, branches, and a digest of the whole text.
-_PARTS = ("paths array<string>, texts array<string>, branches array<string>, presentations array<long>, "
-          "contents array<long>, page long")
+#: Blocks of text with the nodes around them, the page's nodes, and a digest of the whole text.
+_PARTS = ("texts array<string>, around array<array<long>>, nodes array<long>, main array<boolean>, "
+          "presentations array<long>, contents array<long>, page long")
 
 
 def unimportant_branches(parts: DataFrame) -> DataFrame:
-    """host and path of every branch whose presentation and content hardly vary over the host's pages.
+    """host and node of every branch whose presentation and content hardly vary over the host's pages.
 
     Equal pages count once.  Values are counted before they meet by host, so a busy host is no burden.
     """
-    branch = F.explode(F.arrays_zip("parts.branches", "parts.presentations", "parts.contents"))
+    branch = F.explode(F.arrays_zip("parts.nodes", "parts.main", "parts.presentations", "parts.contents"))
     nodes = parts.select("host", "parts.page", branch.alias("b")).distinct()
-    values = nodes.select("host", F.col("b.branches").alias("path"), F.expr(
+    values = nodes.select("host", F.col("b.nodes").alias("node"), F.col("b.main").alias("main"), F.expr(
         "stack(2, 'presentation', b.presentations, 'content', b.contents) as (kind, value)"))
-    key = ["host", "path", "kind"]
+    key = ["host", "node", "main", "kind"]
     counts = values.groupBy(*key, "value").agg(F.count("*").alias("n"))
     entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")) / F.log(F.sum("n"))
     by_kind = counts.groupBy(*key).agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
-    place = F.when(F.col("path").rlike("/(article|main)([./]|$)"), MAIN_IMPORTANCE).otherwise(0.0)
-    importance = (F.max("entropy") + F.first(place)).alias("importance")
-    return (by_kind.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "path").agg(importance)
-            .filter(F.col("importance") < MIN_IMPORTANCE).select("host", "path"))
+    importance = F.max("entropy") + F.when(F.col("main"), MAIN_IMPORTANCE).otherwise(0.0)
+    return (by_kind.filter(F.col("pages") >= MIN_PAGES).groupBy("host", "node", "main").agg(importance.alias("importance"))
+            .filter(F.col("importance") < MIN_IMPORTANCE).select("host", "node"))
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text_col: str = "text") -> DataFrame:
@@ -195,17 +222,17 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
     @F.pandas_udf(_PARTS)
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for html in batches:
-            yield pd.DataFrame([_read(h) for h in html], columns=range(6))
+            yield pd.DataFrame([_read(h) for h in html], columns=range(7))
 
     kept = F.struct(*(c for c in pages.columns if c not in (html_col, text_col))).alias("kept")
     parts = pages.select(kept, host_of(F.col(url_col)).alias("host"), read(F.coalesce(F.col(html_col), F.lit(""))).alias("parts"))
     parts = staged(parts, "page_parts")
-    low = unimportant_branches(parts).groupBy("host").agg(F.collect_set("path").alias("low"))
-    low = broadcast_within(staged(low, "style_trees"), 4096)
+    low = unimportant_branches(parts).groupBy("host").agg(F.collect_set("node").alias("low"))
+    low = broadcast_arrays(staged(low, "style_trees"), "low", 8)
 
-    blocks = F.arrays_zip("parts.paths", "parts.texts")
-    removed = lambda b: F.exists("low", lambda p: F.startswith(F.concat(b["paths"], F.lit("/")), F.concat(p, F.lit("/"))))
-    important = F.when(F.col("low").isNull(), blocks).otherwise(F.filter(blocks, lambda b: ~removed(b)))
+    blocks = F.arrays_zip("parts.texts", "parts.around")
+    important = F.when(F.col("low").isNull(), blocks).otherwise(
+        F.filter(blocks, lambda b: ~F.arrays_overlap(b["around"], F.col("low"))))
     text = F.array_join(F.transform("blocks", lambda b: b["texts"]), "\n\n")
     return parts.join(low, "host", "left").withColumn("blocks", important).select("kept.*", text.alias(text_col))
 

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import BROADCAST_BYTES, CHUNK, broadcast_within, mix, staged, table, tables, utf8
+from riskloom.llm.common import CHUNK, broadcast_arrays, broadcast_within, mix, staged, table, tables, utf8
 
 #: Length of a repeated string, and of the q-grams of each round.
 LENGTH, GRAMS = 200, (50, 130, 180, 200)
@@ -157,7 +157,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         spans.append(equal)
         by_id = staged(open_runs.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("r"))
                        .select("id", F.col("r.first"), F.col("r.last")), "text_open")
-        listed = texts.join(_small(by_id, "first"), "id").select("id", "text", "first", "last")
+        listed = texts.join(broadcast_arrays(by_id, "first", 8), "id").select("id", "text", "first", "last")
 
     @F.pandas_udf("starts array<int>, ends array<int>")
     def merged(spans: pd.Series) -> pd.DataFrame:
@@ -171,15 +171,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return by_id.select("id", merged("spans").alias("m")).select(F.col("id").alias(id_col), "m.starts", "m.ends")
 
 
-def _small(by_id: DataFrame, of: str) -> DataFrame:
-    """Mark a stored table of two integer arrays for broadcasting if it is small enough."""
-    size = by_id.agg(F.sum(F.size(of) * 8 + 64)).first()[0] or 0
-    return F.broadcast(by_id) if size <= BROADCAST_BYTES else by_id
-
-
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, n_bytes, n_removed, n_spans and kept (the remaining bytes) of every document."""
-    spans = _small(staged(repeated_spans(docs, id_col, text_col), "text_spans"), "starts")
+    spans = broadcast_arrays(staged(repeated_spans(docs, id_col, text_col), "text_spans"), "starts", 8)
 
     @F.pandas_udf("binary")
     def rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
