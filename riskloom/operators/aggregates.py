@@ -22,14 +22,9 @@ from riskloom.schema import KEY_NAMES, TRADE_ID, VALID_FROM, key_columns
 POINTS = "axisDetails.axisPoints"
 
 
-def ordered_sum(c: Column) -> Column:
-    """Sum of ``c`` in ascending order of value, so equal sets of values give the very same double.
-
-    It gathers the values of a group, so it suits small groups (one key, scenario and tenor); null when
-    all are null.
-    """
-    values = F.array_sort(F.collect_list(c))
-    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda total, v: total + v))
+def fingerprint(c: Column) -> Column:
+    """A sum over a group's non-null values that is equal for equal sets of values, in whatever order they are met."""
+    return F.coalesce(F.sum(F.when(c.isNotNull(), F.xxhash64(c).cast("decimal(20,0)"))), F.lit(0))
 
 
 def valued_points(points: Column | str = POINTS) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.validity import is_full_instant
 from riskloom.operators import aggregates as A
-from riskloom.operators import versioning
 from riskloom.plans import defaults as D
 from riskloom.plans.sql_common import HISTORY_CTE
 from riskloom.schema import KEY_NAMES, OPEN, TRADE_ID, VALID_FROM, VALID_TO, key_columns, summary_columns
@@ -25,31 +24,24 @@ def day_coverage_report(spark: SparkSession, base: str) -> DataFrame:
     """Per business day: documents, keys, versions and currently open documents.
 
     Counted in stages (documents per version, versions per key, keys per
-    day), each a partial-then-final aggregation, instead of several distinct
-    counts over the raw rows.
+    day), each a partial-then-final aggregation, in one read of the rows.
+    A document is open if it was delivered open and its version is the
+    newest of its key or has no start.
     """
-    risk = risk_leaves(spark, base)
-    per_version = risk.groupBy(*key_columns(), F.col(VALID_FROM).alias("valid_from")).agg(
-        F.count(F.lit(1)).alias("docs")
+    delivered_open = F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= OPEN)
+    per_version = risk_leaves(spark, base).groupBy(*key_columns(), F.col(VALID_FROM).alias("valid_from")).agg(
+        F.count("*").alias("docs"), F.count_if(delivered_open).alias("open")
     )
+    newest = F.coalesce(F.max_by("open", "valid_from"), F.lit(0))
+    unstarted = F.coalesce(F.sum(F.when(F.col("valid_from").isNull(), F.col("open"))), F.lit(0))
     per_key = per_version.groupBy(*KEY_NAMES).agg(
-        F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("versions")
+        F.sum("docs").alias("docs"), F.count("*").alias("versions"), (newest + unstarted).alias("open")
     )
-    per_day = per_key.groupBy("valuation_date").agg(
+    return per_key.groupBy("valuation_date").agg(
         F.sum("docs").alias("n_documents"),
-        F.count(F.lit(1)).alias("n_keys"),
+        F.count("*").alias("n_keys"),
         F.sum("versions").alias("n_versions"),
-    )
-    open_docs = versioning.current_versions(risk).groupBy(F.col("valuationDate").alias("open_day")).agg(
-        F.count(F.lit(1)).alias("n_open")
-    )
-    joined = per_day.join(open_docs, per_day["valuation_date"].eqNullSafe(open_docs["open_day"]), "left")
-    return joined.select(
-        "valuation_date",
-        F.col("n_documents").cast("long").alias("n_documents"),
-        "n_keys",
-        F.col("n_versions").cast("long").alias("n_versions"),
-        F.coalesce(F.col("n_open"), F.lit(0)).cast("long").alias("n_open"),
+        F.sum("open").alias("n_open"),
     )
 
 

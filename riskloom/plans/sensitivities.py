@@ -171,8 +171,9 @@ def measure_value_changes(spark: SparkSession, base: str, day: int = D.DAY, t1:
     """Per key, scenario and tenor, how one day's known sensitivity moved from ``t1`` to ``t2``.
 
     The day is versioned once and each document marked as known at either
-    instant; one aggregation totals both sides.  Values are added in order of
-    size, so a group whose values did not change has equal totals and is dropped.
+    instant; one aggregation totals both sides.  A group that holds the same
+    values at both instants is dropped, even if adding them in another order
+    gave another last digit.
     """
     day_risk = filters.filter_valuation_date(risk_leaves(spark, base, points=TENOR_POINTS), day)
     points = A.explode_points(
@@ -188,12 +189,12 @@ def measure_value_changes(spark: SparkSession, base: str, day: int = D.DAY, t1:
     out = points.groupBy(
         "trade_id", "description", "measure_name", "scenario_name", F.col("point.xAxisPoints.label").alias("tenor")
     ).agg(
-        A.ordered_sum(F.when(F.col("_in1"), value)).alias("value_t1"),
-        A.ordered_sum(F.when(F.col("_in2"), value)).alias("value_t2"),
-    )
-    return out.where(~F.col("value_t1").eqNullSafe(F.col("value_t2"))).withColumn(
-        "change", F.col("value_t2") - F.col("value_t1")
+        F.sum(F.when(F.col("_in1"), value)).alias("value_t1"),
+        F.sum(F.when(F.col("_in2"), value)).alias("value_t2"),
+        (A.fingerprint(F.when(F.col("_in1"), value)) == A.fingerprint(F.when(F.col("_in2"), value))).alias("_same"),
     )
+    changed = ~F.col("_same") & ~F.col("value_t1").eqNullSafe(F.col("value_t2"))
+    return out.where(changed).drop("_same").withColumn("change", F.col("value_t2") - F.col("value_t1"))
 
 
 MEASURE_VALUE_CHANGES_SQL = f"""
