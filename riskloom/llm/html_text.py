@@ -154,7 +154,7 @@ class Page(HTMLParser):
         return [_digest(path), _digest(f"{path} {place}"), _digest(f"{path} -{behind}")]
 
     def tree(self) -> tuple[list[list[int]], list[tuple[int, bool, int, int]]]:
-        """Nodes around each block, and each node with its place in a main element, presentation and content."""
+        """Each block's nodes, by their places in the second list: the nodes, whether in a main element, with both digests."""
         around: dict[int, list[int]] = {0: []}
         elements: dict[int, dict[int, None]] = {}
         texts: dict[int, list[str]] = {}
@@ -176,7 +176,8 @@ class Page(HTMLParser):
             first = self.elements[next(iter(elements[node]))][1]
             tags = " ".join(tag for e in elements[node] for tag in self.elements[e][3])
             branches.append((node, bool(_MAIN_PATH.search(first)), _digest(tags), _digest("\n".join(parts))))
-        return [around[element] for element, _ in self.blocks], branches
+        number = {node: i for i, node in enumerate(texts)}
+        return [[number[node] for node in around[element]] for element, _ in self.blocks], branches
 
 
 def _digest(text: str) -> int:
@@ -190,8 +191,8 @@ def _read(html: str) -> tuple:
     return texts, around, *(list(zip(*branches, strict=True)) or [()] * 4), _digest("\n".join(texts))
 
 
-#: Blocks of text with the nodes around them, the page's nodes, and a digest of the whole text.
-_PARTS = ("texts array<string>, around array<array<long>>, nodes array<long>, main array<boolean>, "
+#: Blocks of text with the places of the nodes around them, the page's nodes, and a digest of the whole text.
+_PARTS = ("texts array<string>, around array<array<int>>, nodes array<long>, main array<boolean>, "
           "presentations array<long>, contents array<long>, page long")
 
 
@@ -232,9 +233,10 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
 
     blocks = F.arrays_zip("parts.texts", "parts.around")
     important = F.when(F.col("low").isNull(), blocks).otherwise(
-        F.filter(blocks, lambda b: ~F.arrays_overlap(b["around"], F.col("low"))))
+        F.filter(blocks, lambda b: ~F.exists(b["around"], lambda i: F.get("gone", i))))
     text = F.array_join(F.transform("blocks", lambda b: b["texts"]), "\n\n")
-    return parts.join(low, "host", "left").withColumn("blocks", important).select("kept.*", text.alias(text_col))
+    gone = F.transform("parts.nodes", lambda node: F.array_contains("low", node))
+    return parts.join(low, "host", "left").withColumn("gone", gone).withColumn("blocks", important).select("kept.*", text.alias(text_col))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
