@@ -51,16 +51,33 @@ class Buckets:
         self.known = {q: mix((total[q:] - total[:-q]) * t.inverse[: len(a) - q + 1])}
 
     def of(self, length: int) -> np.ndarray:
-        """Refine the buckets of a shorter length by their own numbers at a later offset."""
+        """The numbers of all offsets: those of a shorter length, refined by their own numbers at a later offset."""
         if length not in self.known:
-            shorter = GRAMS[0]
-            while 2 * shorter < length:
-                shorter *= 2
+            shorter = _shorter(length)
             number = self.of(shorter)
             later = number[length - shorter :]
-            self.known[length] = mix(number[: len(later)] + mix(later))
+            self.known[length] = _refine(number[: len(later)], later)
         return self.known[length]
 
+    def at(self, start: np.ndarray, length: int) -> np.ndarray:
+        """The numbers of a few offsets."""
+        if length == GRAMS[0]:
+            return self.known[length][start]
+        shorter = _shorter(length)
+        return _refine(self.at(start, shorter), self.at(start + length - shorter, shorter))
+
+
+def _shorter(length: int) -> int:
+    """The longest doubling of the first q-gram's length below ``length``."""
+    shorter = GRAMS[0]
+    while 2 * shorter < length:
+        shorter *= 2
+    return shorter
+
+
+def _refine(number: np.ndarray, later: np.ndarray) -> np.ndarray:
+    return mix(number * np.uint64(3) + later)
+
 
 def _anchors(buckets: Buckets, size: int, gram: int) -> np.ndarray:
     """For each window of a text of ``size`` bytes, where its q-gram of smallest hash starts (leftmost of equals)."""
@@ -99,8 +116,7 @@ def runs(text: bytes, first: np.ndarray, last: np.ndarray, gram: int) -> np.ndar
         p, s, e, back = anchor[begin], start[begin], start[end], np.repeat(moved, count)[begin]
         shape = ((p - s) * LENGTH + e - s).astype(np.uint64)
         # Windows with one anchor overlap, so the first and the last hold all of the run's text.
-        window = joined.of(LENGTH)
-        whole = mix(window[s] + mix(window[e] + mix(shape)))
+        whole = mix(joined.at(s, LENGTH) + mix(joined.at(e, LENGTH) + mix(shape)))
         out.append(np.column_stack([s + back, e + back, joined.of(gram)[p].view(np.int64), whole.view(np.int64)]))
     return np.concatenate(out)
 
