@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import broadcast_within, staged, table
+from riskloom.llm.common import table
 
 #: Edits allowed, as a share of an item's length.
 EDITS = 0.08
@@ -109,18 +109,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     """
     kinds = dict(docs.dtypes)[id_col], dict(benchmark.dtypes)[item_col]
     schema = f"`{id_col}` {kinds[0]}, `{item_col}` {kinds[1]}, edits int"
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total // BLOCK_CHARS + 1
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
     # No rows, and made without Python, which would keep workers of another kind alive on every executor.
     found = docs.limit(0).select(F.col(id_col), F.lit(None).cast(kinds[1]).alias(item_col), F.lit(0).alias("edits"))
+    for part in _blocks(benchmark, item_col, item_text_col):
+        found = found.union(texts.mapInPandas(_search(part, id_col, item_col), schema))
+    return found
+
+
+def _blocks(benchmark: DataFrame, item_col: str, item_text_col: str) -> Iterator[list[tuple]]:
+    """Ids and normalised texts of the items that are long enough, a bounded number of characters at once."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna()
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     for block in range(blocks):
-        part = [(r.item, normal(r.text)) for r in items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()]
-        part = [(i, t) for i, t in part if len(t) >= LEAST]
+        part = items.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+        part = [(i, t) for i, t in ((r.item, normal(r.text)) for r in part.collect()) if len(t) >= LEAST]
         if part:
-            found = found.union(texts.mapInPandas(_search(part, id_col, item_col), schema))
-    return found
+            yield part
 
 
 def too_short(benchmark: DataFrame, item_text_col: str = "text") -> DataFrame:
@@ -139,10 +144,25 @@ def _search(items: list, id_col: str, item_col: str):
     return search
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaking = staged(leaks(docs, benchmark, id_col, text_col).select(id_col).distinct(), "benchmark_leaks")
-    return docs.join(broadcast_within(leaking, 16), id_col, "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item.
+
+    Each row is judged by its own text, so ids may be null or repeated.  Null texts stay.
+    """
+    for part in _blocks(benchmark, item_col, item_text_col):
+        docs = docs.filter(~_holds(part)(F.col(text_col)))
+    return docs
+
+
+def _holds(items: list[tuple]):
+    @F.pandas_udf("boolean")
+    def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = Finder(items)
+        for texts in batches:
+            yield pd.Series([bool(t) and bool(finder.find(normal(t))) for t in texts], dtype=bool)
+
+    return holds
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:
