@@ -7,7 +7,7 @@
 5. tokens: encode the texts, and decode them again to prove that nothing is lost.
 
 Every stage takes ``(spark, docs, folder of the tables)``; all but the last return the columns of documents.
-Stages that return texts from Python workers limit the session's Arrow batches, as the limit must still hold
+Stages that pass whole rows by Python workers limit the session's Arrow batches, as the limit must still hold
 when the caller writes the result.
 """
 
@@ -30,6 +30,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return decontamination.without_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
