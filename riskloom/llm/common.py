@@ -41,10 +41,11 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
-    It cuts the lineage: a lost executor costs the tasks it ran, not the steps before.
+    It cuts the lineage: a lost executor costs the tasks it ran, not the steps before.  Tables that hold mostly text
+    take a third less room with ``zstd``.
     """
     spark, path = df.sparkSession, work_path(df.sparkSession, job)
     limits = {"maxRecordsPerBatch": BATCH_ROWS, "maxBytesPerBatch": BATCH_BYTES}
@@ -52,7 +53,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     for key, limit in zip(before, limits.values(), strict=True):
         spark.conf.set(key, limit)
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)

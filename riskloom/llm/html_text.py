@@ -227,7 +227,7 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html", text
 
     kept = F.struct(*(c for c in pages.columns if c not in (html_col, text_col))).alias("kept")
     parts = pages.select(kept, host_of(F.col(url_col)).alias("host"), read(F.coalesce(F.col(html_col), F.lit(""))).alias("parts"))
-    parts = staged(parts, "page_parts")
+    parts = staged(parts, "page_parts", "zstd")
     low = unimportant_branches(parts).groupBy("host").agg(F.collect_set("node").alias("low"))
     low = broadcast_arrays(staged(low, "style_trees"), "low", 8)
 
