@@ -67,3 +67,24 @@ def test_reordered_values_are_no_change(spark, tmp_path):
         doc("a2", vf=at("10:00"), points=[("1Y", v) for v in reversed(values)]),
     ]).write.parquet(f"{tmp_path}/risk_drops.parquet")
     assert sensitivities.measure_value_changes(spark, str(tmp_path), DAY, at("08:30"), NOON).collect() == []
+
+
+def test_desk_changes_count_from_the_latest_earlier_day_of_the_range(spark, tmp_path):
+    frame(spark, [
+        doc("z", day=20240105, vf=at("08:00", 20240105), points=[("1Y", 100.0)]),  # before the range
+        doc("a1", day=20240108, vf=at("08:00", 20240108), points=[("1Y", 10.0)]),  # superseded
+        doc("a2", day=20240108, vf=at("10:00", 20240108), points=[("1Y", 4.0)]),
+        doc("b1", trade="T5", day=20240108, vf=at("08:00", 20240108), points=[("1Y", 2.0)]),
+        doc("b2", trade="T5", day=20240109, vf=at("08:00", 20240109), points=[("1Y", 5.0)]),
+        doc("a3", day=20240110, vf=at("08:00"), points=[("1Y", 6.5)]),
+        doc("c1", trade="T9", day=20240110, vf=at("08:00"), points=[("1Y", 9.0)]),  # in no book
+    ]).write.parquet(f"{tmp_path}/risk_drops.parquet")
+    trades = [(1, ("B1", "T1")), (2, ("B2", "T1")), (3, ("B3", "T5"))]
+    spark.createDataFrame(trades, "doc_id long, index struct<bookId string, tradeId string>").selectExpr(
+        "*", "1L as tradeVersion", "cast(null as timestamp) as updatedAt").write.parquet(f"{tmp_path}/trade_index.parquet")
+    spark.createDataFrame([("B1", "Rates"), ("B2", "Rates"), ("B3", "Credit")], "book_id string, desk string").write.parquet(
+        f"{tmp_path}/books.parquet")
+    found = books.desk_day_over_day_changes(spark, str(tmp_path), 20240108, 20240110)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("Credit", "DELTA", 20240108, 2.0, None, None), ("Credit", "DELTA", 20240109, 5.0, 2.0, 3.0),
+        ("Rates", "DELTA", 20240108, 4.0, None, None), ("Rates", "DELTA", 20240110, 6.5, 4.0, 2.5)]
