@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from builders import doc, frame
+from builders import at, doc, frame
 from riskloom.operators import aggregates, anomalies, joins, versioning
 from riskloom.plans import books, monitoring, snapshots
 from riskloom.sources.tables import risk_drops, trade_index
@@ -41,6 +41,12 @@ def test_approx_quantiles_rank_error(spark, medium):
             assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1, (m, q)
 
 
+def test_approx_quantiles_of_current_versions_only(spark, scratch):
+    docs = [doc("old", vf=at("09:00"), points=[("1Y", 900.0)]), doc("new", vf=at("10:00"), points=[("1Y", 1.0), ("2Y", 3.0), ("3Y", None)])]
+    frame(spark, docs).write.parquet(f"{scratch}/risk_drops.parquet")
+    assert [tuple(r) for r in monitoring.approx_measure_quantiles(spark, scratch).collect()] == [("DELTA", 2, 1.0, 1.0, 3.0)]
+
+
 def test_heavy_trades_bounds(spark, medium):
     got = {r[0]: r[1] for r in monitoring.approx_heavy_trades(spark, medium).collect()}
     counts = {r[0]: r[1] for r in risk_drops(spark, medium).groupBy("riskSource.tradeId").count().collect()}
