@@ -8,11 +8,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from builders import doc, frame
+from builders import at, doc, frame
 from riskloom.plans import formats, loads, monitoring
 from riskloom.schema import record_schema
 from riskloom.sources import sinks
-from riskloom.streaming.closings import PUBLICATION, closings_stream, read_closings
+from riskloom.streaming.closings import GROUPS, PUBLICATION, closings_stream, read_closings
 
 
 def rows_read(df):
@@ -109,3 +109,18 @@ def test_closings_are_published_once_and_corrected(spark, scratch):
     assert deliver(doc("late", vf=3)) == [("T1", 1, 3), ("T1", 3, 5)]
     got = read_closings(spark, target).collect()
     assert sorted((r.trade_id or "", r.valid_from, r.closed_at) for r in got) == [("", 2, 3), ("T1", 1, 3), ("T1", 3, 5), ("T1", 5, 9)]
+
+
+def test_closings_ask_python_once_for_many_keys(spark, scratch):
+    """Keys that differ only in a null, and a day without a date, keep their own closings."""
+    landing, target = f"{scratch}/landing", f"{scratch}/closings"
+    trades = [None, "", *(f"T{i}" for i in range(2000))]
+    for hour in ("09:00", "11:00", "10:00"):
+        docs = [doc("a", trade=t, day=day, desc=None, vf=at(hour)) for t in trades for day in (20240110, None)]
+        frame(spark, docs).coalesce(1).write.mode("append").parquet(landing)
+        closings_stream(spark, landing, target, f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    got = {tuple(r) for r in read_closings(spark, target).collect()}
+    assert got == {(t, day, None, "DELTA", at(a), at(b)) for t in trades for day in (20240110, None)
+                   for a, b in (("09:00", "10:00"), ("10:00", "11:00"))}
+    states = spark.read.format("statestore").load(f"{scratch}/checkpoint")
+    assert states.count() <= 2 * GROUPS
