@@ -162,3 +162,10 @@ def test_late_versions_tolerate_unknown_arrival(spark):
     docs = [doc("v1", vf=1, arrived_at=_hour(5)), doc("v2", vf=2, arrived_at=None), doc("v3", vf=3, arrived_at=_hour(4))]
     got = {r["valid_from"]: r["newer_count"] for r in aggregates.late_versions(frame(spark, docs)).collect()}
     assert got == {1: 1}
+
+
+def test_deliveries_are_told_apart_by_columns_that_are_not_kept(spark):
+    zero, minus, other = (doc("a", vf=1, points=[("1Y", v)]) for v in (0.0, -0.0, 1.0))
+    no_factor = {**doc("a", vf=1, points=[("1Y", 1.0)]), "riskFactor1": None}
+    docs = frame(spark, [zero, minus, other, other, no_factor])
+    assert aggregates.distinct_deliveries(docs, ["validFrom"]).collect() == [(1,)] * 3
