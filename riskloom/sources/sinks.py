@@ -31,8 +31,12 @@ MEASURE_PARTITION = "measureName"
 BY_DAY = (PARTITION,)
 BY_DAY_AND_MEASURE = (PARTITION, MEASURE_PARTITION)
 
-# Parts in which each bucket of the trade layout is written.
-PARTS = 4
+# Files that a task may write to at once.
+OPEN_FILES = 100
+
+# Parts in which each bucket of the trade layout is written.  With 64 buckets that makes fewer than 200 shuffle
+# partitions, up to which Spark writes rows straight to their partitions and need not buffer and spill them.
+PARTS = 3
 
 
 def _fs(spark: SparkSession, path: str):

@@ -259,3 +259,7 @@ def test_book_risk_export_round_trips_the_as_of_rows(spark, scratch, small):
     assert got == want and got
     assert all("drop_day" not in d and "arrived_at" not in d and "index" not in d for d in parsed)
     assert all(None not in d.values() for d in parsed)
+
+
+def test_trade_layout_is_dealt_without_buffering_documents():
+    assert 64 * sinks.PARTS <= 200  # Spark's default of spark.shuffle.sort.bypassMergeThreshold
