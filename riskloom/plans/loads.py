@@ -147,8 +147,8 @@ def history_backfill(spark: SparkSession, base: str, target: str | None = None)
     target, so rerunning the job leaves the same table.
     """
     target = target or work_path(spark, "history_backfill")
-    history = versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY]))
-    sinks.replace_collection(history, target)
+    history = versioning.rebuild_arranged(conform(risk_drops(spark, base), extra=[DROP_DAY]))
+    sinks.replace_collection(history, target, arranged=True)
     return sinks.read_history(spark, target).select(*summary_columns())
 
 

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +88,7 @@ def read_history(spark: SparkSession, target: str, folders: Sequence[str] = ("",
     return df.withColumn(PARTITION, F.col(PARTITION).cast("int"))
 
 
-def _laid_out(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def laid_out(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """``df`` with the top-level columns that the layout needs."""
     if MEASURE_PARTITION not in by:
         return df.drop(MEASURE_PARTITION)
@@ -97,7 +97,7 @@ def _laid_out(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def touched_partitions(df: DataFrame, by: Sequence[str]) -> list[tuple]:
     """The partitions that the rows of ``df`` belong to (days, or days and measures: few, however many rows)."""
-    return [tuple(r) for r in _laid_out(df, by).select(*by).distinct().collect()]
+    return [tuple(r) for r in laid_out(df, by).select(*by).distinct().collect()]
 
 
 def partitions_filter(partitions: Sequence[tuple]) -> Column:
@@ -133,6 +133,21 @@ def clustered(df: DataFrame, by: Sequence[str] = BY_DAY) -> DataFrame:
     return df.hint("rebalance", *by).sortWithinPartitions(*cols)
 
 
+def write_partitions(writer: DataFrameWriter, spark: SparkSession, path: str, by: Sequence[str]) -> None:
+    """Write rows into their partitions in the order in which they come.
+
+    A task keeps a file open for each partition that it meets, and sorts only what exceeds ``OPEN_FILES`` of them;
+    sorting whole documents by partition would take many times the memory of the file that they fill.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_FILES)
+    try:
+        writer.partitionBy(*by).parquet(path)
+    finally:
+        spark.conf.set(key, before)
+
+
 def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None,
                 by: Sequence[str] = BY_DAY) -> None:
     """Append every row, in the layout of ``target``, with no expiry or de-duplication.
@@ -143,26 +158,26 @@ def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict
         spark = df.sparkSession
         finish_replacements(spark, target)
         by = stored_by(spark, target) if has_history(spark, target) else by
-        _laid_out(df, by).write.mode("append").options(**(options or {})).partitionBy(*by).parquet(target)
+        write_partitions(laid_out(df, by).write.mode("append").options(**(options or {})), spark, target, by)
     else:
         df.write.mode("append").format(fmt).options(**(options or {})).save(target)
 
 
-def replace_collection(df: DataFrame, target: str, by: Sequence[str] = BY_DAY) -> None:
+def replace_collection(df: DataFrame, target: str, by: Sequence[str] = BY_DAY, arranged: bool = False) -> None:
     """Discard everything stored at ``target`` and write ``df`` in its place.
 
     Static overwrite: partitions the new data does not touch are removed too.
+    Rows that are ``arranged`` by day and trade already are written as they lie.
     """
     discard_replacements(df.sparkSession, target)
-    (clustered(_laid_out(df, by), by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-       .partitionBy(*by).parquet(target))
+    rows = laid_out(df, by) if arranged else clustered(laid_out(df, by), by)
+    write_partitions(rows.write.mode("overwrite").option("partitionOverwriteMode", "static"), df.sparkSession, target, by)
 
 
 def overwrite_days(df: DataFrame, target: str) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
     by = [c for c in BY_DAY_AND_MEASURE if c in df.columns]
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*by).parquet(target))
+    write_partitions(df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"), df.sparkSession, target, by)
 
 
 def _empty(spark: SparkSession, target: str, partition: Sequence) -> None:
@@ -174,13 +189,14 @@ def _empty(spark: SparkSession, target: str, partition: Sequence) -> None:
 
 
 def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str, emptied: Sequence[tuple] = (),
-                          record: str | None = None, by: Sequence[str] = BY_DAY) -> None:
+                          record: str | None = None, by: Sequence[str] = BY_DAY, arranged: bool = False) -> None:
     """Write ``df`` to a staging folder beside ``target``, then replace its partitions there.
 
     The partitions listed in ``emptied`` are left without rows.  ``record``
     names a file that is created once the replacement is complete, also if a
     later load has to finish it; other tables can rely on it.  ``by`` is the
-    layout where nothing is stored yet.
+    layout where nothing is stored yet.  Rows that are ``arranged`` by day and
+    trade already, such as those of the store itself, are written as they lie.
 
     The staged copy is kept until the overwrite has succeeded.  Callers that
     read ``target`` first call :func:`finish_replacements` before they do.
@@ -189,7 +205,8 @@ def staged_overwrite_days(spark: SparkSession, df: DataFrame, target: str, empti
     staging = f"{_staging_root(target)}/{uuid.uuid4().hex}"
     if emptied or record:
         _create(spark, f"{staging}{_STEPS}", json.dumps({"emptied": list(emptied), "record": record}))
-    clustered(_laid_out(df, by), by).write.mode("errorifexists").partitionBy(*by).parquet(staging)
+    rows = laid_out(df, by) if arranged else clustered(laid_out(df, by), by)
+    write_partitions(rows.write.mode("errorifexists"), spark, staging, by)
     _replace(spark, staging, target)
     remove_own_folder(spark, staging)
     remove_own_folder(spark, f"{staging}{_STEPS}")
@@ -287,7 +304,7 @@ def write_clustered(df: DataFrame, target: str, sort_by: Sequence[Column | str]
     """
     discard_replacements(df.sparkSession, target)
     sort_cols = [F.col(c) if isinstance(c, str) else c for c in sort_by]
-    rows = _laid_out(df, partition_by).hint("rebalance", *partition_by)
+    rows = laid_out(df, partition_by).hint("rebalance", *partition_by)
     rows = rows.sortWithinPartitions(*map(F.col, partition_by), *sort_cols)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
 

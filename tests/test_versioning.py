@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from builders import at, doc, frame
 from riskloom.operators import versioning
 from riskloom.operators.filters import filter_known_at
-from riskloom.schema import OPEN
+from riskloom.schema import OPEN, summary_columns
+from riskloom.sources.drops import conform
 from riskloom.sources.tables import risk_drops
 
 # Rows a..f arrive first, g and h later (all open); see each case below.
@@ -159,3 +160,23 @@ def test_hot_key_is_spread_and_fully_closed(spark):
     assert out.where(F.col("validTo") != at("10:00")).count() == 0
     salts = stored.select(versioning.row_salt(stored).alias("b")).groupBy("b").count().collect()
     assert len(salts) == versioning.SALT_BUCKETS and max(r["count"] for r in salts) < 400
+
+
+def shuffles(df):
+    """The exchanges in a plan that has not run yet."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_history_to_be_stored_is_shuffled_once(spark, odd):
+    drops = conform(risk_drops(spark, odd), extra=["drop_day"])
+    stored = versioning.rebuild_arranged(drops)
+    assert shuffles(stored) == 1 < shuffles(versioning.rebuild_history(drops))
+    got, want = (df.select(*summary_columns()) for df in (stored, versioning.rebuild_history(drops)))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_few_keys_close_stored_versions_without_a_shuffle_of_the_store(spark):
+    stored = frame(spark, [*FIRST, doc("nokey", trade=None, vf=at("08:00"))])
+    batch = frame(spark, [*SECOND, doc("late", trade=None, vf=None)])
+    closed = versioning.close_open_versions(stored, versioning.batch_start_per_key(batch))
+    assert ends(closed) == ends(versioning.expire_superseded(stored, batch))
