@@ -136,7 +136,7 @@ def drop_replay_load(spark: SparkSession, base: str, target: str | None = None)
     """
     target = target or work_path(spark, "drop_replay_load")
     replayed = versioning.replay_batches(conform(risk_drops(spark, base), extra=[DROP_DAY]), DROP_DAY)
-    sinks.replace_collection(replayed, target)
+    sinks.replace_collection(replayed, target, arranged=True)
     return sinks.read_history(spark, target).select(*summary_columns(), DROP_DAY)
 
 
