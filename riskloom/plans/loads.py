@@ -274,8 +274,8 @@ def archive_superseded(spark: SparkSession, store: str, archive: str, cutoff: in
     if touched:
         part = uuid4().hex
         held = stored.where(sinks.partitions_filter(touched))
-        sinks.clustered(held.where(ended), by).write.partitionBy(*by).parquet(f"{archive}/{MOVE}={part}")
-        sinks.staged_overwrite_days(spark, held.where(~ended), store, emptied, record=f"{archive}/{MOVES}/{part}")
+        sinks.write_partitions(held.where(ended).write, spark, f"{archive}/{MOVE}={part}", by)
+        sinks.staged_overwrite_days(spark, held.where(~ended), store, emptied, record=f"{archive}/{MOVES}/{part}", arranged=True)
 
 
 #: Folder of the records of finished moves in an archive, and the column that numbers its parts.
