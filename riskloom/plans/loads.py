@@ -237,7 +237,7 @@ def withdraw_batches(spark: SparkSession, target: str, start: int, end: int) ->
     touched, emptied = _partitions_holding(stored, faulty, sinks.stored_by(spark, target))
     if touched:
         remaining = stored.where(sinks.partitions_filter(touched) & ~faulty).withColumn(VALID_TO, F.col(DELIVERED_TO))
-        sinks.staged_overwrite_days(spark, versioning.rebuild_history(remaining), target, emptied)
+        sinks.staged_overwrite_days(spark, versioning.rebuild_arranged(remaining), target, emptied, arranged=True)
 
 
 def withdraw_faulty_batches(spark: SparkSession, base: str, target: str | None = None, start: int = D.FAULTY_START,
@@ -249,7 +249,7 @@ def withdraw_faulty_batches(spark: SparkSession, base: str, target: str | None =
     target = target or work_path(spark, "withdraw_faulty_batches")
     if not sinks.has_history(spark, target):
         drops = conform(risk_drops(spark, base), extra=[DROP_DAY]).withColumn(DELIVERED_TO, F.col(VALID_TO))
-        sinks.replace_collection(versioning.rebuild_history(drops), target)
+        sinks.replace_collection(versioning.rebuild_arranged(drops), target, arranged=True)
     withdraw_batches(spark, target, start, end)
     return sinks.read_history(spark, target).select(*summary_columns())
 
