@@ -317,7 +317,8 @@ def measure_rerun_load(spark: SparkSession, base: str, target: str | None = None
     rerun = (F.col(MEASURE_NAME) == measure) & (F.col("valuationContext.batcTimestamp") % 1_000_000 >= ran_from)
     drops = drops.withColumn(RERUN, F.coalesce(rerun, F.lit(False)))
     if not sinks.has_history(spark, target):
-        sinks.replace_collection(versioning.rebuild_history(drops.where(~F.col(RERUN))), target, sinks.BY_DAY_AND_MEASURE)
+        history = versioning.rebuild_arranged(drops.where(~F.col(RERUN)))
+        sinks.replace_collection(history, target, sinks.BY_DAY_AND_MEASURE, arranged=True)
     merge_load(spark, drops.where(RERUN), target, load_col=RERUN)
     return sinks.read_history(spark, target).select(*summary_columns())
 
