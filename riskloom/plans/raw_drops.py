@@ -106,8 +106,8 @@ def raw_drop_versioned_load(spark: SparkSession, base: str, target: str | None =
     """
     target = target or work_path(spark, "raw_drop_versioned_load")
     if not sinks.has_history(spark, target):
-        stored = versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY]))
-        sinks.replace_collection(stored, target)
+        stored = versioning.rebuild_arranged(conform(risk_drops(spark, base), extra=[DROP_DAY]))
+        sinks.replace_collection(stored, target, arranged=True)
     judged = triage(parse_lines(raw_lines(spark, base)))
     batch = judged.where(
         F.col("well_formed") & F.col("validFrom").isNotNull()
