@@ -31,8 +31,8 @@ MEASURE_PARTITION = "measureName"
 BY_DAY = (PARTITION,)
 BY_DAY_AND_MEASURE = (PARTITION, MEASURE_PARTITION)
 
-# Files that a task may write to at once.
-OPEN_FILES = 100
+# Files that a task may write to at once; each takes megabytes of memory for its columns.
+OPEN_FILES = 10
 
 # Parts in which each bucket of the trade layout is written.  With 64 buckets that makes fewer than 200 shuffle
 # partitions, up to which Spark writes rows straight to their partitions and need not buffer and spill them.

@@ -167,8 +167,9 @@ def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
-def test_history_to_be_stored_is_shuffled_once(spark, odd):
-    drops = conform(risk_drops(spark, odd), extra=["drop_day"])
+def test_history_to_be_stored_is_shuffled_once(spark):
+    unclear = [doc("n", vf=None), doc("o", trade=None, vf=at("08:00")), doc("p", trade=None, vf=at("09:00")), doc("q", day=None, vf=1)]
+    drops = conform(frame(spark, [*FIRST, *SECOND, *FIRST, *unclear]), extra=["drop_day"])
     stored = versioning.rebuild_arranged(drops)
     assert shuffles(stored) == 1 < shuffles(versioning.rebuild_history(drops))
     got, want = (df.select(*summary_columns()) for df in (stored, versioning.rebuild_history(drops)))
