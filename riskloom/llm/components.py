@@ -13,10 +13,14 @@ SHARES = 8
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Add ``m``: the smallest of u and its neighbours."""
+    """Add ``m``: the smallest of u and its neighbours.
+
+    The shares multiply the rows of the smaller side, which Spark doesn't foresee; the join is a shuffled one, so that
+    they are never gathered for a broadcast.
+    """
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
-    return edges.withColumn("share", F.pmod(F.hash("v"), F.lit(SHARES))).join(least, ["u", "share"]).drop("share")
+    return edges.withColumn("share", F.pmod(F.hash("v"), F.lit(SHARES))).join(least.hint("merge"), ["u", "share"]).drop("share")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
