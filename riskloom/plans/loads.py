@@ -359,7 +359,8 @@ def one_store_lookups(spark: SparkSession, base: str, target: str | None = None,
     """
     target = target or work_path(spark, "one_store_lookups")
     if not sinks.path_exists(spark, f"{target}/_SUCCESS"):
-        sinks.write_interleaved(versioning.rebuild_history(conform(risk_drops(spark, base), extra=[DROP_DAY])), target, ACCESS_PATHS)
+        history = versioning.rebuild_arranged(conform(risk_drops(spark, base), extra=[DROP_DAY]))
+        sinks.write_interleaved(history, target, ACCESS_PATHS, arranged=True)
     stored, (batch, trade, name) = spark.read.parquet(target), map(F.col, ACCESS_PATHS)
     lookups = {"batch": (batch >= start) & (batch < end), "trade": trade.isin(list(trade_ids)), "measure": name == measure}
     found = [stored.where(wanted).select(F.lit(lookup).alias("lookup"), *summary_columns()) for lookup, wanted in lookups.items()]

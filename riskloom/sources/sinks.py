@@ -316,13 +316,16 @@ def _cuts(df: DataFrame, column: str, parts: int) -> list:
 
 
 def write_interleaved(df: DataFrame, target: str, columns: Sequence[str], filtered: Sequence[str] = (TRADE_ID,), bits: int = 5,
-                      row_group_bytes: int = 8 << 20, page_rows: int = 500) -> None:
+                      row_group_bytes: int = 8 << 20, page_rows: int = 500, arranged: bool = False) -> None:
     """Rewrite a table so that a filter on any one of ``columns`` reads little of it.
 
     Each column's values are ranked into 2 ** ``bits`` even parts, and rows are ordered by the interleaved bits of
     their ranks (a Z-order curve).  Rows that are near in all columns lie together, so row groups and pages span a small
     part of each column.  Columns in ``filtered`` also get Bloom filters, which rule out row groups that span a
     value without holding it.
+
+    Rows that are ``arranged`` by day and trade already stay in their tasks, so that they need not be shuffled again;
+    the order is then interleaved within each file, and files span few days and trades.
     """
     discard_replacements(df.sparkSession, target)
 
@@ -337,5 +340,6 @@ def write_interleaved(df: DataFrame, target: str, columns: Sequence[str], filter
     options = {"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": page_rows}
     for column in filtered:
         options |= {f"parquet.bloom.filter.enabled#{column}": "true", f"parquet.bloom.filter.expected.ndv#{column}": 10_000}
-    ordered = df.withColumn("_place", place).repartitionByRange("_place").sortWithinPartitions("_place", *columns)
+    placed = df.withColumn("_place", place)
+    ordered = (placed if arranged else placed.repartitionByRange("_place")).sortWithinPartitions("_place", *columns)
     ordered.drop("_place").write.mode("overwrite").options(**options).parquet(target)

@@ -47,6 +47,18 @@ def test_one_layout_serves_three_lookups(spark, scratch, many):
         assert rows_read(spark.read.parquet(f"{scratch}/one").where(wanted)) > 2 * rows_read(spark.read.parquet(f"{scratch}/z").where(wanted))
 
 
+def test_arranged_rows_are_interleaved_within_their_tasks(spark, scratch, many):
+    by_trade = many.repartition(3, "riskSource.tradeId")
+    sinks.write_interleaved(by_trade, scratch, loads.ACCESS_PATHS, filtered=(), row_group_bytes=100_000, page_rows=200, arranged=True)
+    stored = spark.read.parquet(scratch)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, many.collect()))
+    places = stored.select("riskSource.tradeId", "_metadata.file_name").distinct()
+    assert places.count() == places.select("tradeId").distinct().count()
+    batch, trade, measure = map(F.col, loads.ACCESS_PATHS)
+    for wanted in (batch.between(5000, 6000), trade == "4200", measure == "m7"):
+        assert rows_read(stored.where(wanted)) < many.count() / 2
+
+
 def test_bloom_filters_rule_out_row_groups(spark, scratch, many):
     for name, filtered in {"with": ("riskSource.tradeId",), "without": ()}.items():
         sinks.write_interleaved(many, f"{scratch}/{name}", loads.ACCESS_PATHS[:1], filtered, row_group_bytes=100_000)
