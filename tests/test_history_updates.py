@@ -90,3 +90,13 @@ def test_stream_command_loads_dated_folders_once(spark, scratch):
     assert main(command) == main(command) == 0
     got = sinks.read_history(spark, f"{scratch}/history").select("validFrom", "validTo", "drop_day").collect()
     assert sorted(map(tuple, got)) == [(1, 3, 20240110), (3, OPEN, 20240111), (3, OPEN, 20240111)]
+
+
+def test_later_loads_run_code_that_is_compiled_already(spark, scratch):
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    new = []
+    for day in range(20240110, 20240115):
+        before = compiled.getCount()
+        loads.versioned_load(spark, frame(spark, [doc(f"a{day}", vf=day, drop_day=day)]), scratch, load_col="drop_day")
+        new.append(compiled.getCount() - before)
+    assert new[-2:] == [0, 0]
