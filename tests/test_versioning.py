@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from builders import at, doc, frame
 from riskloom.operators import versioning
 from riskloom.operators.filters import filter_known_at
+from riskloom.plans import loads
 from riskloom.schema import OPEN, summary_columns
+from riskloom.sources import sinks
 from riskloom.sources.drops import conform
 from riskloom.sources.tables import risk_drops
 
@@ -181,3 +183,20 @@ def test_few_keys_close_stored_versions_without_a_shuffle_of_the_store(spark):
     batch = frame(spark, [*SECOND, doc("late", trade=None, vf=None)])
     closed = versioning.close_open_versions(stored, versioning.batch_start_per_key(batch))
     assert ends(closed) == ends(versioning.expire_superseded(stored, batch))
+
+
+def test_large_batches_shuffle_only_what_they_close(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loads, "BROADCAST_KEY_LIMIT", 0)
+    others = [doc(f"o{i}", trade=f"O{i}", vf=at("09:00")) for i in range(300)]
+    sinks.replace_collection(frame(spark, [
+        doc("open", vf=at("09:00")), doc("ended", vf=at("08:00"), vt=at("09:00")), doc("short", vf=at("08:00"), vt=20240110),
+        doc("none", trade=None, vf=at("09:00")), doc("null end", vf=at("08:00"), vt=None), *others]), scratch)
+    batch = frame(spark, [doc("n1", vf=at("11:00")), doc("n2", vf=at("10:00")), doc("n3", trade=None), doc("n4", trade="N", vf=1)])
+    shuffled = []
+    monkeypatch.setattr(versioning, "_arranged", lambda rows, arranged=versioning._arranged: shuffled.append(rows.count()) or arranged(rows))
+    loads.versioned_load(spark, batch, scratch)
+    got = {r[0]: r[1] for r in sinks.read_history(spark, scratch).select("riskSource.sourceIdentifier", "validTo").collect()}
+    assert got == {
+        "open": at("10:00"), "ended": at("09:00"), "short": 20240110, "none": None, "null end": None,
+        "n1": OPEN, "n2": OPEN, "n3": OPEN, "n4": OPEN, **{f"o{i}": OPEN for i in range(300)}}
+    assert shuffled == [6]
