@@ -34,6 +34,10 @@ BY_DAY_AND_MEASURE = (PARTITION, MEASURE_PARTITION)
 # Files that a task may write to at once; each takes megabytes of memory for its columns.
 OPEN_FILES = 10
 
+# The same for documents that are appended as they come.  Their tasks meet most days, and sorting documents by day takes
+# many times the memory of the files that they fill.
+OPEN_FILES_APPENDED = 100
+
 # Parts in which each bucket of the trade layout is written.  With 64 buckets that makes fewer than 200 shuffle
 # partitions, up to which Spark writes rows straight to their partitions and need not buffer and spill them.
 PARTS = 3
@@ -133,15 +137,16 @@ def clustered(df: DataFrame, by: Sequence[str] = BY_DAY) -> DataFrame:
     return df.hint("rebalance", *by).sortWithinPartitions(*cols)
 
 
-def write_partitions(writer: DataFrameWriter, spark: SparkSession, path: str, by: Sequence[str]) -> None:
+def write_partitions(writer: DataFrameWriter, spark: SparkSession, path: str, by: Sequence[str],
+                     open_files: int = OPEN_FILES) -> None:
     """Write rows into their partitions in the order in which they come.
 
-    A task keeps a file open for each partition that it meets, and sorts only what exceeds ``OPEN_FILES`` of them;
+    A task keeps a file open for each partition that it meets, and sorts only what exceeds ``open_files`` of them;
     sorting whole documents by partition would take many times the memory of the file that they fill.
     """
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key)
-    spark.conf.set(key, OPEN_FILES)
+    spark.conf.set(key, open_files)
     try:
         writer.partitionBy(*by).parquet(path)
     finally:
@@ -158,7 +163,8 @@ def bulk_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict
         spark = df.sparkSession
         finish_replacements(spark, target)
         by = stored_by(spark, target) if has_history(spark, target) else by
-        write_partitions(laid_out(df, by).write.mode("append").options(**(options or {})), spark, target, by)
+        writer = laid_out(df, by).write.mode("append").options(**(options or {}))
+        write_partitions(writer, spark, target, by, OPEN_FILES_APPENDED)
     else:
         df.write.mode("append").format(fmt).options(**(options or {})).save(target)
 

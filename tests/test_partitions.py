@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from builders import at, doc, frame
 from oracle import assert_same
@@ -132,3 +133,19 @@ def test_archive_and_rerun_reports_match_their_sql(spark, medium, odd):
     for base in (medium, odd):
         assert_same(loads.history_archive_superseded(spark, base), base, loads.HISTORY_ARCHIVE_SUPERSEDED_SQL)
         assert_same(loads.measure_rerun_load(spark, base), base, loads.MEASURE_RERUN_LOAD_SQL)
+
+
+def test_appended_documents_are_not_sorted_by_day(spark, scratch, monkeypatch):
+    """Tasks keep the files of all their days open; else they would hold whole documents in memory to sort them."""
+    opened, write = [], DataFrameWriter.parquet
+
+    def parquet(writer, path, *args, **kwargs):
+        opened.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    days = [20240101 + i for i in range(31)] + [20240201 + i for i in range(29)]
+    rows = frame(spark, [doc(str(day), day=day, vf=1) for day in days]).coalesce(1)
+    sinks.bulk_append(rows, f"{scratch}/bulk")
+    assert len(opened) == 1 and min(opened) >= len(days)
+    assert sinks.read_history(spark, f"{scratch}/bulk").count() == len(days)
