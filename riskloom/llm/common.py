@@ -63,9 +63,10 @@ def staged(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
 def broadcast_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcasting if its rows take at most ``limit`` bytes; else it is shuffled.
 
+    Without a hint Spark would judge by the size of the files, which are many times smaller than the rows in memory.
     ``df`` is counted, so it should be a stored table.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+    return F.broadcast(df) if df.count() * row_bytes <= limit else df.hint("merge")
 
 
 def broadcast_arrays(df: DataFrame, of: str, item_bytes: int) -> DataFrame:
